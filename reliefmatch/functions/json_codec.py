@@ -3,7 +3,8 @@
 Decoding has to tell apart things ``from_json`` alone merges:
 
 * an absent key (the text field defaults to ``''``) versus an explicit JSON
-  null (the field stays null) -- ``json_object_keys`` lists the keys present;
+  null (the field stays null) -- a VARIANT field is SQL null when absent and
+  a variant null for JSON null;
 * a JSON string versus a number, boolean, object or array in the same field --
   each field is parsed as a VARIANT and ``schema_of_variant`` names its type.
 
@@ -45,21 +46,35 @@ def _absent_or_null(t: Column) -> Column:
     return t.isNull() | (t == "VOID")
 
 
-def decode_columns(side: Column, value: Column) -> dict[str, Column]:
-    """Column expressions turning ``(side, value)`` into a record plus a reject reason.
+def parse_stage(side: Column, value: Column) -> dict[str, Column]:
+    """First stage: validate UTF-8, check for one JSON object, and parse once.
 
-    ``reason`` is null for a usable record, else the first failing check:
-    ``bad_utf8``, ``bad_json`` (not exactly one JSON object), ``bad_key`` (a
-    match field absent, null or not a string) or ``bad_field`` (a text field
-    holding an object or array, a non-numeric coordinate, a non-integer
-    ``processed``).
+    ``from_json`` into VARIANT fields tells an absent key (SQL null) from an
+    explicit JSON null (a variant null) and keeps the last of repeated keys.
     """
     text = value.cast("string")
     utf8_ok = value.isNotNull() & F.call_function("is_valid_utf8", text)
-    keys = F.when(utf8_ok, F.call_function("json_object_keys", text))
-    parsed = F.when(keys.isNotNull(), F.from_json(text, PAYLOAD_DDL))
+    return {"__utf8_ok": utf8_ok,
+            "__is_object": utf8_ok & F.call_function("json_object_keys", text).isNotNull(),
+            "__parsed": F.when(utf8_ok, F.from_json(text, PAYLOAD_DDL))}
 
-    types = {f: F.call_function("schema_of_variant", parsed[f]) for f in PAYLOAD_FIELDS}
+
+def type_stage() -> dict[str, Column]:
+    """Second stage: the JSON type of each field (``VOID`` for null, null when absent)."""
+    parsed = F.col("__parsed")
+    return {f"__t_{f}": F.call_function("schema_of_variant", parsed[f]) for f in PAYLOAD_FIELDS}
+
+
+def value_stage(side: Column) -> dict[str, Column]:
+    """Third stage: the record fields and the reject ``reason`` (null when usable).
+
+    ``reason`` is the first failing check: ``bad_utf8``, ``bad_json`` (not
+    exactly one JSON object), ``bad_key`` (a match field absent, null or not a
+    string) or ``bad_field`` (a text field holding an object or array, a
+    non-numeric coordinate, a non-integer ``processed``).
+    """
+    parsed = F.col("__parsed")
+    types = {f: F.col(f"__t_{f}") for f in PAYLOAD_FIELDS}
 
     key_ok = F.lit(True)
     for f in S.KEY_FIELDS:
@@ -72,8 +87,8 @@ def decode_columns(side: Column, value: Column) -> dict[str, Column]:
         field_ok = field_ok & (_absent_or_null(types[f]) | _is_number(types[f]))
     field_ok = field_ok & (_absent_or_null(types["processed"]) | types["processed"].isin(*_INTEGER_TYPES))
 
-    reason = (F.when(~utf8_ok, "bad_utf8")
-              .when(keys.isNull(), "bad_json")
+    reason = (F.when(~F.col("__utf8_ok"), "bad_utf8")
+              .when(~F.col("__is_object"), "bad_json")
               .when(~key_ok, "bad_key")
               .when(~field_ok, "bad_field"))
 
@@ -81,7 +96,8 @@ def decode_columns(side: Column, value: Column) -> dict[str, Column]:
     cols["record_id"] = F.when(side == S.AFFECTED, _vget(parsed, "affected_id", "string")).otherwise(
         _vget(parsed, "volunteer_id", "string"))
     for f in S.TEXT_FIELDS:
-        cols[f] = F.when(~F.array_contains(keys, f), F.lit("")).otherwise(_vget(parsed, f, "string"))
+        # An absent key is a SQL null field; an explicit JSON null is a variant null.
+        cols[f] = F.when(parsed[f].isNull(), F.lit("")).otherwise(_vget(parsed, f, "string"))
     for f in S.KEY_FIELDS:
         cols[f] = _vget(parsed, f, "string")
     cols["latitude"] = _vget(parsed, "latitude", "double")

@@ -11,28 +11,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas as S
-from ..functions.json_codec import decode_columns, encode_payload
+from ..functions.json_codec import encode_payload, parse_stage, type_stage, value_stage
 
 REJECT_COLUMNS = ("side", "msg_id", "arrival_ts", "value", "reason")
 
 
 def decode_feeds(feeds: DataFrame) -> DataFrame:
-    """Every feed row with its decoded fields and ``reason`` (null when usable)."""
-    cols = decode_columns(F.col("side"), F.col("value"))
-    return feeds.select(
-        "msg_id", "side", "arrival_ts", "value",
+    """Every feed row with its decoded fields and ``reason`` (null when usable).
+
+    Three projections: parse once, type each field, then derive values. Spark
+    keeps them apart rather than inlining the parse into every reference; use
+    ``records_of`` / ``rejects_of`` (not a ``where`` on ``reason``) to split.
+    """
+    base = ["msg_id", "side", "arrival_ts", "value"]
+    parsed = feeds.select(*base, *[c.alias(n) for n, c in parse_stage(F.col("side"), F.col("value")).items()])
+    typed = parsed.select(*base, "__utf8_ok", "__is_object", "__parsed",
+                          *[c.alias(n) for n, c in type_stage().items()])
+    cols = value_stage(F.col("side"))
+    return typed.select(
+        *base,
         *[cols[c].alias(c) for c in S.RECORD_COLUMNS if c not in ("msg_id", "side", "arrival_ts")],
         cols["reason"].alias("reason"))
 
 
+def _keep(decoded: DataFrame, condition, columns) -> DataFrame:
+    """Rows meeting ``condition``, as a generator rather than a filter.
+
+    A plain ``where`` on ``reason`` is pushed below the decoding projections
+    and inlines the parse into every field check; ``inline`` of a one-row array
+    (or of null, giving no rows) keeps the decode evaluated once per row.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    return decoded.select(F.inline(F.when(condition, F.array(row))))
+
+
 def records_of(decoded: DataFrame) -> DataFrame:
     """The usable records, in the record column order."""
-    return decoded.where(F.col("reason").isNull()).select(*S.RECORD_COLUMNS)
+    return _keep(decoded, F.col("reason").isNull(), S.RECORD_COLUMNS)
 
 
 def rejects_of(decoded: DataFrame) -> DataFrame:
     """The quarantined rows: raw payload unchanged, with the first failing reason."""
-    return decoded.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    return _keep(decoded, F.col("reason").isNotNull(), REJECT_COLUMNS)
 
 
 def decode_records(feeds: DataFrame) -> DataFrame:
