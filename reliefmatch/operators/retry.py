@@ -95,7 +95,9 @@ def replay_outcomes(records: DataFrame, window_seconds=DEFAULT_WINDOW_SECONDS,
 
     ``window_seconds`` and ``max_attempts`` are numbers or column names (for
     sweeps, where ``scenario`` names the columns that tell runs apart and are
-    added to the grouping key). Added columns: ``w`` (arrival window),
+    added to the grouping key). Input rows need ``side``, ``processed``, the
+    key and ``arrival_ts`` or a precomputed window number ``w``; they may be
+    cohorts of interchangeable records with a weight ``n``. Added columns: ``w`` (arrival window),
     ``deadline`` (last live window), ``outcome`` (``matched`` / ``expired``),
     ``outcome_w`` (match or expiry window), ``attempts`` (attempts made) and
     ``final_processed`` (prior plus made).
@@ -104,8 +106,8 @@ def replay_outcomes(records: DataFrame, window_seconds=DEFAULT_WINDOW_SECONDS,
     gk = scenario + K
     length = _as_col(window_seconds)
     limit = _as_col(max_attempts)
-    r = (records
-         .withColumn("w", window_index(F.col("arrival_ts"), length))
+    r = records if "w" in records.columns else records.withColumn("w", window_index(F.col("arrival_ts"), length))
+    r = (r
          .withColumn("deadline", F.col("w") + F.greatest(F.lit(1).cast("bigint"),
                                                           limit.cast("bigint") - F.col("processed")) - 1))
 
@@ -127,6 +129,19 @@ def replay_outcomes(records: DataFrame, window_seconds=DEFAULT_WINDOW_SECONDS,
             .drop("next_fire"))
 
 
+def cohorts(records: DataFrame, w: Column, extra: list[str] | None = None) -> DataFrame:
+    """Records reduced to interchangeable cohorts ``(key, w, side, processed, n)``.
+
+    Records sharing key, arrival window, side and prior attempts share a fate,
+    so counting jobs replay cohorts instead of records: far fewer rows to
+    expand for sweeps and pool sizes, pre-aggregated before the shuffle.
+    """
+    extra = list(extra or [])
+    return (records.withColumn("w", w)
+            .groupBy(*extra, *K, "w", "side", "processed")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
 def replay_pairs(outcomes: DataFrame, window_seconds=DEFAULT_WINDOW_SECONDS,
                  scenario: list[str] | None = None) -> DataFrame:
     """Every affected x volunteer pair formed under the replay, with both msg_ids."""
@@ -154,23 +169,29 @@ def replay_expired(outcomes: DataFrame, window_seconds=DEFAULT_WINDOW_SECONDS) -
         window_start(F.col("outcome_w"), _as_col(window_seconds)).alias("expired_window_start"), "msg_id")
 
 
+def _weighted(cond: Column, weight: Column) -> Column:
+    return F.coalesce(F.sum(F.when(cond, weight)), F.lit(0)).cast("bigint")
+
+
 def side_totals(outcomes: DataFrame, group: list[str]) -> DataFrame:
     """Per group: pairs and matched / expired records per side, without materialising pairs.
 
     The number of pairs of a firing window is the product of the two sides'
-    matched counts there, so the sweeps count pairs from two small aggregates.
+    matched counts there, so pairs are counted from two small aggregates.
+    Rows may be weighted cohorts (column ``n``).
     """
+    weight = F.col("n") if "n" in outcomes.columns else F.lit(1)
     matched = F.col("outcome") == "matched"
+    is_a, is_v = F.col("side") == S.AFFECTED, F.col("side") == S.VOLUNTEER
     per_fire = (outcomes.where(matched)
                 .groupBy(*group, *K, "outcome_w")
-                .agg(F.count_if(F.col("side") == S.AFFECTED).alias("na"),
-                     F.count_if(F.col("side") == S.VOLUNTEER).alias("nv"))
+                .agg(_weighted(is_a, weight).alias("na"), _weighted(is_v, weight).alias("nv"))
                 .groupBy(*group).agg(F.sum(F.col("na") * F.col("nv")).alias("pairs")))
     counts = outcomes.groupBy(*group).agg(
-        F.count_if(matched & (F.col("side") == S.AFFECTED)).alias("affected_matched"),
-        F.count_if(matched & (F.col("side") == S.VOLUNTEER)).alias("volunteer_matched"),
-        F.count_if(~matched & (F.col("side") == S.AFFECTED)).alias("affected_expired"),
-        F.count_if(~matched & (F.col("side") == S.VOLUNTEER)).alias("volunteer_expired"))
+        _weighted(matched & is_a, weight).alias("affected_matched"),
+        _weighted(matched & is_v, weight).alias("volunteer_matched"),
+        _weighted(~matched & is_a, weight).alias("affected_expired"),
+        _weighted(~matched & is_v, weight).alias("volunteer_expired"))
     return (counts.join(per_fire, group, "left")
             .select(*group, F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"),
                     "affected_matched", "volunteer_matched", "affected_expired", "volunteer_expired"))
