@@ -59,10 +59,14 @@ def decode_records(feeds: DataFrame) -> DataFrame:
     return records_of(decode_feeds(feeds))
 
 
-def encode_records(records: DataFrame) -> DataFrame:
-    """``(side, msg_id, payload)``: each record as the JSON its side republishes."""
+def payload_column():
+    """The JSON text of a record row, as its side republishes it (explicit nulls kept)."""
     fields = {f: F.col(f) for f in ("timestamp", "name", "phone", "category", "message",
                                     "necessity", "city", "disponibility")}
-    payload = encode_payload(F.col("side"), F.col("record_id"), F.col("processed"),
-                             F.col("latitude"), F.col("longitude"), fields)
-    return records.select("side", "msg_id", payload.alias("payload"))
+    return encode_payload(F.col("side"), F.col("record_id"), F.col("processed"),
+                          F.col("latitude"), F.col("longitude"), fields)
+
+
+def encode_records(records: DataFrame) -> DataFrame:
+    """``(side, msg_id, payload)``: each record as the JSON its side republishes."""
+    return records.select("side", "msg_id", payload_column().alias("payload"))

@@ -1,0 +1,79 @@
+"""Writers: the two result tables and the feed folders messages are published to.
+
+Result tables are append-only parquet folders: created on first write,
+appended to afterwards, never overwritten. Required columns are checked before
+writing -- parquet reads every column back as nullable, so the table itself
+cannot enforce them.
+"""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from .. import schemas as S
+
+log = logging.getLogger(__name__)
+
+
+def _require(location: str, what: str) -> str:
+    if not location:
+        raise ValueError(f"no {what} location given")
+    return location.rstrip("/")
+
+
+def conform(df: DataFrame, schema) -> DataFrame:
+    """``df`` with exactly the table's columns, in its order and types."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def split_required(df: DataFrame, required) -> tuple[DataFrame, DataFrame]:
+    """Rows with every required column set, and the refused rest."""
+    ok = F.lit(True)
+    for c in required:
+        ok = ok & F.col(c).isNotNull()
+    flagged = df.withColumn("__ok", ok)
+    return flagged.where("__ok").drop("__ok"), flagged.where("NOT __ok").drop("__ok")
+
+
+def append_table(df: DataFrame, path: str, schema, required) -> DataFrame:
+    """Append ``df`` to the table at ``path`` and return the refused rows.
+
+    Rows missing a required column are not written; they are counted in the
+    log and returned so the caller can store or inspect them.
+    """
+    path = _require(path, "output")
+    good, refused = split_required(conform(df, schema), required)
+    good.write.mode("append").parquet(path)
+    n_refused = refused.count()
+    if n_refused:
+        log.warning("refused %d rows without %s for %s", n_refused, ", ".join(required), path)
+    return refused
+
+
+def append_matched(pairs: DataFrame, path: str) -> DataFrame:
+    """Append pairs to the matched table (nine columns; key columns required)."""
+    return append_table(pairs, path, S.MATCHED, S.MATCHED_REQUIRED)
+
+
+def append_unmatched(expired: DataFrame, path: str) -> DataFrame:
+    """Append expired records to the unmatched table (twelve columns; ``type`` required)."""
+    return append_table(expired, path, S.UNMATCHED, S.UNMATCHED_REQUIRED)
+
+
+def publish_feed(messages: DataFrame, out_dir: str, topic_col: str = "topic") -> None:
+    """Append messages to one feed folder per topic: ``<out_dir>/<topic_col>=<topic>``.
+
+    ``messages`` has ``msg_id, arrival_ts, value`` (plus the topic column);
+    each topic folder holds files in the feeds' own layout, readable with the
+    feed schema.
+    """
+    out_dir = _require(out_dir, "output")
+    (messages.select(topic_col, "msg_id", "arrival_ts", "value")
+     .write.mode("append").partitionBy(topic_col).parquet(out_dir))
+
+
+def feed_folder(out_dir: str, topic: str, topic_col: str = "topic") -> str:
+    return f"{out_dir.rstrip('/')}/{topic_col}={topic}"

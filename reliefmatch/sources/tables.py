@@ -70,10 +70,22 @@ def read_feed_paths(spark: SparkSession, affected_path: str, volunteer_path: str
     return a.unionByName(v)
 
 
+def exact_glob(path: str) -> str:
+    """A glob matching exactly ``path``, file or folder.
+
+    The streaming file source takes a folder or a glob, not a single file; a
+    one-character class on the last character turns any path into a glob
+    that matches only itself.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored table read as a stream of appended parquet files, in stored order."""
+    """A stored table (file or folder of files) read as a stream, in stored order."""
     if not path:
         raise ValueError("no input location given for the stream")
+    path = exact_glob(path)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
