@@ -125,3 +125,18 @@ def need_demand_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.count_if(F.col("side") == S.AFFECTED).alias("affected_records"),
                  F.count_if(F.col("side") == S.VOLUNTEER).alias("volunteer_records"))
             .withColumn("gap", F.col("affected_records") - F.col("volunteer_records")))
+
+
+def need_classifier(spark: SparkSession, base_dir: str, holdout_modulus: int = 5) -> DataFrame:
+    """Predict each message's need code from its text.
+
+    Trained on simulator-made records (those with an id) whose msg_id is not
+    a multiple of ``holdout_modulus``; the multiples are held out to measure
+    accuracy. Every record with a non-empty message is scored.
+    """
+    from ..operators.classifier import consistent_per_id, fit_need_model, has_text, predict_need
+    r = records(spark, base_dir).where(has_text()).select("msg_id", "side", "record_id", "message", "necessity")
+    training = r.where(F.col("record_id").isNotNull() & (F.col("msg_id") % holdout_modulus != 0))
+    model = fit_need_model(training)
+    scored = predict_need(model, r).select("msg_id", "side", "predicted_necessity")
+    return consistent_per_id(scored, "msg_id", "predicted_necessity")
