@@ -34,3 +34,20 @@ def join_small(df: DataFrame, lookup: DataFrame, on, how: str = "left",
     if lookup.count() <= row_limit:
         return df.join(F.broadcast(lookup), on, how)
     return df.join(lookup, on, how)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, for plans that read it more than once.
+
+    Uses a reliable checkpoint: the rows are written below the session's
+    checkpoint directory (``spark.checkpoint.dir``, a shared folder on a
+    cluster), so a lost executor costs a re-read, not a recomputation of the
+    decode and the replay.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise ValueError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        sc.setCheckpointDir(configured)
+    return df.checkpoint(eager=True)

@@ -19,9 +19,10 @@ the firing windows of each key:
    have a record that arrived after the last firing and is still live. This
    scan carries state across windows (the last firing), which no built-in
    window function expresses when records have different lifetimes, so it is
-   an ``applyInPandas`` over the reduced rows. A key's input is bounded by the
-   number of windows in the replayed span (43,200 per month of one-minute
-   windows), never by the number of records.
+   a ``mapInPandas`` over the reduced rows, hash-partitioned by key and sorted
+   by window: one tight loop per partition, no per-key overhead. A key's rows
+   are bounded by the number of windows in the replayed span (43,200 per
+   month of one-minute windows), never by the number of records.
 3. Join the next firing window back to the records on ``(key, w)`` and derive
    each record's outcome with column arithmetic.
 4. Pairs are an equi-join of the matched affected and volunteer records on
@@ -53,42 +54,81 @@ def _as_col(value) -> Column:
     return F.lit(value)
 
 
-def next_firing(da: np.ndarray, dv: np.ndarray, w: np.ndarray) -> np.ndarray:
-    """For windows ``w`` (ascending) of one key, the first firing window ``>= w``.
+def next_firing(da: np.ndarray, dv: np.ndarray, w: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For rows sorted by (key, w), the first firing window ``>= w`` of the same key.
 
     ``da`` / ``dv`` hold the latest deadline of the affected / volunteer
-    arrivals in each window (``_NONE`` when that side has none). Returns
-    ``_NONE`` where no later window fires.
+    arrivals of each (key, window) row (``_NONE`` when that side has none);
+    ``starts`` marks the first row of each key. Returns ``_NONE`` where no
+    later window of the key fires. A window fires when each side has a record
+    that arrived after the key's last firing and is still live.
     """
     n = len(w)
     fires = np.zeros(n, dtype=bool)
     run_a = run_v = _NONE
     for i in range(n):
+        if starts[i]:
+            run_a = run_v = _NONE
         if da[i] > run_a:
             run_a = da[i]
         if dv[i] > run_v:
             run_v = dv[i]
-        wi = w[i]
-        if run_a >= wi and run_v >= wi:
+        if run_a >= w[i] and run_v >= w[i]:
             fires[i] = True
             run_a = run_v = _NONE
-    big = np.iinfo(np.int64).max
-    candidates = np.where(fires, w, big)
-    nxt = np.minimum.accumulate(candidates[::-1])[::-1]
-    return np.where(nxt == big, _NONE, nxt)
-
-
-def _scan_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("w", kind="stable")
+    nxt = np.empty(n, dtype=np.int64)
+    cur = _NONE
+    for i in range(n - 1, -1, -1):
+        if fires[i]:
+            cur = w[i]
+        nxt[i] = cur
+        if starts[i]:
+            cur = _NONE
+    return nxt
+
+
+def _key_starts(pdf: pd.DataFrame, keys: list[str]) -> np.ndarray:
+    if len(pdf) == 0:
+        return np.zeros(0, dtype=bool)
+    changed = (pdf[keys] != pdf[keys].shift()).any(axis=1).to_numpy()
+    changed[0] = True
+    return changed
+
+
+def _scan(pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
     w = pdf["w"].to_numpy(dtype=np.int64)
     da = pdf["da"].fillna(_NONE).to_numpy(dtype=np.int64)
     dv = pdf["dv"].fillna(_NONE).to_numpy(dtype=np.int64)
-    nxt = next_firing(da, dv, w)
-    out = pdf.drop(columns=["da", "dv"])
+    nxt = next_firing(da, dv, w, _key_starts(pdf, keys))
+    out = pdf[[*keys, "w"]].copy()
     out["next_fire"] = pd.array(np.where(nxt == _NONE, None, nxt), dtype="Int64")
     return out
 
 
+def _scan_partitions(keys: list[str]):
+    """``mapInPandas`` function: rows arrive sorted by (key, w), in Arrow batches.
+
+    A key's rows can straddle two batches, so the rows of the last key of a
+    batch are held back and prepended to the next one. What is held is one
+    key's windows, never a whole partition.
+    """
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None and len(carry):
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if len(pdf) == 0:
+                continue
+            starts = np.flatnonzero(_key_starts(pdf, keys))
+            last = starts[-1]
+            done, carry = pdf.iloc[:last], pdf.iloc[last:].reset_index(drop=True)
+            if len(done):
+                yield _scan(done.reset_index(drop=True), keys)
+        if carry is not None and len(carry):
+            yield _scan(carry, keys)
+    return run
+
+
 def replay_outcomes(records: DataFrame, window_seconds=DEFAULT_WINDOW_SECONDS,
                     max_attempts=DEFAULT_MAX_ATTEMPTS, scenario: list[str] | None = None) -> DataFrame:
     """Every record with its replayed fate.
@@ -116,7 +156,8 @@ def replay_outcomes(records: DataFrame, window_seconds=DEFAULT_WINDOW_SECONDS,
         F.max(F.when(F.col("side") == S.VOLUNTEER, F.col("deadline"))).alias("dv"))
     out_schema = T.StructType([summary.schema[c] for c in gk] + [
         T.StructField("w", T.LongType()), T.StructField("next_fire", T.LongType())])
-    firing = summary.groupBy(*gk).applyInPandas(_scan_group, out_schema)
+    firing = (summary.repartition(*gk).sortWithinPartitions(*gk, "w")
+              .mapInPandas(_scan_partitions(gk), out_schema))
 
     joined = r.join(firing, [*gk, "w"], "left")
     matched = F.col("next_fire").isNotNull() & (F.col("next_fire") <= F.col("deadline"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from .. import schemas as S
-from ..operators.common import with_total
+from ..operators.common import materialize, with_total
 from ..functions.text import format_utc_seconds, utc_day, utc_hour
 from ..operators.decode import decode_feeds, encode_records, records_of, rejects_of
 from ..operators.windows import window_end, window_index, window_start
@@ -29,6 +29,16 @@ def records(spark: SparkSession, base_dir: str) -> DataFrame:
     return records_of(decoded_feeds(spark, base_dir))
 
 
+def records_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The decoded records, computed once, for jobs that read them more than once.
+
+    Decoding parses every payload; a plan that joins the records with
+    themselves (pairing, anti-joins, replay) would otherwise parse each
+    payload once per branch.
+    """
+    return materialize(records(spark, base_dir))
+
+
 def decode_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return records(spark, base_dir)
 
@@ -63,7 +73,7 @@ def redelivered_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    decoded = decoded_feeds(spark, base_dir)
+    decoded = materialize(decoded_feeds(spark, base_dir).drop("value"))
     per_side = decoded.groupBy("side").agg(F.count(F.lit(1)).alias("side_rows"))
     rej = (decoded.where(F.col("reason").isNotNull())
            .groupBy("side", "reason")
@@ -110,7 +120,7 @@ def hot_keys(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
     A top-k over the aggregated keys: Spark plans ``orderBy().limit()`` as a
     per-partition top-k followed by one merge of at most ``top`` rows per task.
     """
-    counts = _key_counts(records(spark, base_dir))
+    counts = materialize(_key_counts(records(spark, base_dir)))
     order = [F.col("records").desc(), *[F.col(c).asc() for c in K]]
     top_rows = counts.orderBy(*order).limit(top)
     ranked = top_rows.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
@@ -135,7 +145,8 @@ def need_classifier(spark: SparkSession, base_dir: str, holdout_modulus: int = 5
     accuracy. Every record with a non-empty message is scored.
     """
     from ..operators.classifier import consistent_per_id, fit_need_model, has_text, predict_need
-    r = records(spark, base_dir).where(has_text()).select("msg_id", "side", "record_id", "message", "necessity")
+    r = materialize(records(spark, base_dir).where(has_text())
+                    .select("msg_id", "side", "record_id", "message", "necessity"))
     training = r.where(F.col("record_id").isNotNull() & (F.col("msg_id") % holdout_modulus != 0))
     model = fit_need_model(training)
     scored = predict_need(model, r).select("msg_id", "side", "predicted_necessity")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from .. import schemas as S
 from ..operators import retry, rounds
-from ..operators.common import with_total
+from ..operators.common import materialize, with_total
 from ..operators.decode import records_of
 from ..operators.windows import DEFAULT_MAX_ATTEMPTS, DEFAULT_WINDOW_SECONDS, window_index, window_start
-from .feeds import decoded_feeds, records
+from .feeds import decoded_feeds, records_once
 
 K = S.MATCH_KEY
 
@@ -21,31 +21,36 @@ K = S.MATCH_KEY
 # One round per window (no carry-over) ---------------------------------------
 
 def window_groups(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rounds.window_groups(records(spark, base_dir))
+    return rounds.window_groups(records_once(spark, base_dir))
 
 
 def window_match(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rounds.window_match(records(spark, base_dir))
+    return rounds.window_match(records_once(spark, base_dir))
 
 
 def unmatched_affected(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rounds.unmatched_side(records(spark, base_dir), S.AFFECTED)
+    return rounds.unmatched_side(records_once(spark, base_dir), S.AFFECTED)
 
 
 def unmatched_volunteers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rounds.unmatched_side(records(spark, base_dir), S.VOLUNTEER)
+    return rounds.unmatched_side(records_once(spark, base_dir), S.VOLUNTEER)
 
 
 def single_round(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rounds.single_round(records(spark, base_dir))
+    return rounds.single_round(records_once(spark, base_dir))
 
 
 # Replay with retries --------------------------------------------------------
 
 def outcomes(spark: SparkSession, base_dir: str, window_seconds: int = DEFAULT_WINDOW_SECONDS,
              max_attempts: int = DEFAULT_MAX_ATTEMPTS) -> DataFrame:
-    """Every decoded record with its replayed fate (see ``operators.retry``)."""
-    return retry.replay_outcomes(records(spark, base_dir), window_seconds, max_attempts)
+    """Every decoded record with its replayed fate (see ``operators.retry``), computed once.
+
+    The replay reads the records twice (to find the firing windows and to
+    join them back) and its consumers read the outcomes more than once (both
+    sides of the pairing join), so records and outcomes are each materialised.
+    """
+    return materialize(retry.replay_outcomes(records_once(spark, base_dir), window_seconds, max_attempts))
 
 
 def replay_match(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -118,10 +123,10 @@ def outcome_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     window, and as expired when the replay expires it; correct matching leaves
     nothing unaccounted and nothing both.
     """
-    decoded = decoded_feeds(spark, base_dir)
+    decoded = materialize(decoded_feeds(spark, base_dir).drop("value"))
     feed = decoded.groupBy("side").agg(F.count(F.lit(1)).alias("feed_rows"),
                                        F.count_if(F.col("reason").isNotNull()).alias("rejected"))
-    o = retry.replay_outcomes(records_of(decoded))
+    o = materialize(retry.replay_outcomes(materialize(records_of(decoded))))
     pairs = retry.replay_pairs(o)
     match_w = window_index(F.col("window_start"))
     in_pair = (pairs.select(F.lit(S.AFFECTED).alias("side"), F.col("affected_msg_id").alias("msg_id"),

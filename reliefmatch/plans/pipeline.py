@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from .. import schemas as S
 from ..operators import registration as R
 from ..operators import retry, rounds
-from ..operators.common import with_total
+from ..operators.common import materialize, with_total
 from ..operators.decode import decode_feeds, payload_column, records_of, rejects_of
 from ..operators.windows import window_end
 from ..session import fresh_location
@@ -35,9 +35,9 @@ def run_replay(spark: SparkSession, input_dir: str, matched_path: str, unmatched
     Returns the refused rows of each table (rows without a required column).
     """
     _need(input=input_dir, matched=matched_path, unmatched=unmatched_path, quarantine=quarantine_path)
-    decoded = decode_feeds(read_feeds(spark, input_dir))
+    decoded = materialize(decode_feeds(read_feeds(spark, input_dir)))
     rejects_of(decoded).write.mode("append").parquet(quarantine_path)
-    outcomes = retry.replay_outcomes(records_of(decoded))
+    outcomes = materialize(retry.replay_outcomes(records_of(decoded)))
     refused_pairs = sinks.append_matched(retry.replay_pairs(outcomes), matched_path)
     refused_expired = sinks.append_unmatched(retry.replay_expired(outcomes), unmatched_path)
     return {"matched": refused_pairs, "unmatched": refused_expired}
@@ -100,16 +100,16 @@ def run_registration_intake(spark: SparkSession, registrations_path: str, out_di
 def matched_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """The matched table after one replay into an empty location."""
     out = fresh_location(spark, "matched_sink")
-    decoded = decode_feeds(read_feeds(spark, base_dir))
-    sinks.append_matched(retry.replay_pairs(retry.replay_outcomes(records_of(decoded))), f"{out}/matched")
+    outcomes = materialize(retry.replay_outcomes(materialize(records_of(decode_feeds(read_feeds(spark, base_dir))))))
+    sinks.append_matched(retry.replay_pairs(outcomes), f"{out}/matched")
     return read_path(spark, f"{out}/matched", S.MATCHED)
 
 
 def unmatched_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """The unmatched table after one replay into an empty location."""
     out = fresh_location(spark, "unmatched_sink")
-    decoded = decode_feeds(read_feeds(spark, base_dir))
-    sinks.append_unmatched(retry.replay_expired(retry.replay_outcomes(records_of(decoded))), f"{out}/unmatched")
+    outcomes = materialize(retry.replay_outcomes(materialize(records_of(decode_feeds(read_feeds(spark, base_dir))))))
+    sinks.append_unmatched(retry.replay_expired(outcomes), f"{out}/unmatched")
     return read_path(spark, f"{out}/unmatched", S.UNMATCHED)
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from math import gcd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas as S
 from ..operators import retry
-from ..operators.common import with_total
+from ..operators.common import materialize, with_total
 from ..operators.windows import DEFAULT_WINDOW_SECONDS, window_index, window_start
 from .feeds import records
 from .matching import outcomes
@@ -20,9 +23,9 @@ WINDOW_LENGTHS = [30, 60, 120, 300]
 
 def attempt_limit_sweep(spark: SparkSession, base_dir: str, limits: list[int] = ATTEMPT_LIMITS) -> DataFrame:
     """Replay under each attempt limit in one job: cohorts are replicated per limit, records are not."""
-    c = retry.cohorts(records(spark, base_dir), window_index(F.col("arrival_ts")))
+    c = materialize(retry.cohorts(records(spark, base_dir), window_index(F.col("arrival_ts"))))
     c = c.withColumn("max_attempts", F.explode(F.array(*[F.lit(a).cast("bigint") for a in limits])))
-    o = retry.replay_outcomes(c, max_attempts="max_attempts", scenario=["max_attempts"])
+    o = materialize(retry.replay_outcomes(c, max_attempts="max_attempts", scenario=["max_attempts"]))
     return retry.side_totals(o, ["max_attempts"])
 
 
@@ -32,20 +35,18 @@ def window_length_sweep(spark: SparkSession, base_dir: str, lengths: list[int] =
     Cohorts are built on the finest common grid (the greatest common divisor
     of the lengths); each length's window number is derived from it.
     """
-    from math import gcd
-    from functools import reduce
     grid = reduce(gcd, lengths)
     c = retry.cohorts(records(spark, base_dir), window_index(F.col("arrival_ts"), grid))
     c = c.withColumn("window_seconds", F.explode(F.array(*[F.lit(x).cast("bigint") for x in lengths])))
-    c = (c.withColumn("w", F.floor(F.col("w") * grid / F.col("window_seconds")).cast("bigint"))
-         .groupBy("window_seconds", *K, "w", "side", "processed").agg(F.sum("n").alias("n")))
-    o = retry.replay_outcomes(c, window_seconds="window_seconds", scenario=["window_seconds"])
+    c = materialize(c.withColumn("w", F.floor(F.col("w") * grid / F.col("window_seconds")).cast("bigint"))
+                    .groupBy("window_seconds", *K, "w", "side", "processed").agg(F.sum("n").alias("n")))
+    o = materialize(retry.replay_outcomes(c, window_seconds="window_seconds", scenario=["window_seconds"]))
     return retry.side_totals(o, ["window_seconds"])
 
 
 def pool_size_by_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pool sizes per key and window: each cohort sits in the pool from arrival to its outcome window."""
-    c = retry.cohorts(records(spark, base_dir), window_index(F.col("arrival_ts")))
+    c = materialize(retry.cohorts(records(spark, base_dir), window_index(F.col("arrival_ts"))))
     o = retry.replay_outcomes(c)
     spans = o.withColumn("pw", F.explode(F.sequence(F.col("w"), F.col("outcome_w"))))
     pools = spans.groupBy(*K, "pw").agg(
@@ -86,7 +87,7 @@ def approx_hot_keys(spark: SparkSession, base_dir: str, min_share: float = 0.01)
     key exactly (a partial aggregate) is cheaper than a sketch and its
     estimates carry no error.
     """
-    counts = records(spark, base_dir).groupBy(*K).agg(F.count(F.lit(1)).alias("est_records"))
+    counts = materialize(records(spark, base_dir).groupBy(*K).agg(F.count(F.lit(1)).alias("est_records")))
     total = counts.agg(F.sum("est_records").alias("__total"))
     j = with_total(counts, total).withColumn("share", F.col("est_records") / F.col("__total"))
     return j.where(F.col("share") >= min_share).select(*K, "est_records", "share")

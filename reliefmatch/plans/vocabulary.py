@@ -11,6 +11,7 @@ from pyspark.sql.window import Window
 from .. import schemas as S
 from ..functions.text import fold_accents, strip_ws
 from ..operators import retry
+from ..operators.common import materialize
 from ..sources.tables import FEED_TABLES, table_path
 from .feeds import records
 
@@ -56,7 +57,8 @@ def cross_vocabulary_match(spark: SparkSession, base_dir: str) -> DataFrame:
     Same columns as ``replay_match``; the key columns hold the canonical
     spelling.
     """
-    return retry.replay_pairs(retry.replay_outcomes(canonical_keys(records(spark, base_dir))))
+    recoded = materialize(canonical_keys(records(spark, base_dir)))
+    return retry.replay_pairs(materialize(retry.replay_outcomes(recoded)))
 
 
 LATE_DELAY_SECONDS = 3600
