@@ -119,3 +119,17 @@ def republish_retries(spark: SparkSession, base_dir: str) -> DataFrame:
     run_republish(spark, base_dir, out)
     return spark.read.schema(REPUBLISHED).parquet(out).select(
         "side", "source_msg_id", "payload")
+
+
+def matching_pipeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the whole batch job into an empty location; rows each table received.
+
+    ``(table_name, rows)`` for the quarantine, the matched and the unmatched
+    table, read back from what was written.
+    """
+    out = fresh_location(spark, "matching_pipeline")
+    loc = {"quarantine": f"{out}/quarantine", "matched": f"{out}/matched", "unmatched": f"{out}/unmatched"}
+    run_replay(spark, base_dir, loc["matched"], loc["unmatched"], loc["quarantine"])
+    parts = [spark.read.parquet(path).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"))
+             for name, path in loc.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
