@@ -67,7 +67,7 @@ def redelivered_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     feeds = read_feeds(spark, base_dir)
     return (feeds.groupBy("side", "msg_id")
             .agg(F.count(F.lit(1)).alias("copies"),
-                 F.count_distinct("arrival_ts", F.sha2("value", 256)).alias("variants"))
+                 F.count_distinct("arrival_ts", "value").alias("variants"))
             .where(F.col("copies") >= 2)
             .select("side", "msg_id", "copies", (F.col("variants") == 1).alias("identical")))
 

@@ -13,6 +13,8 @@ from ..operators import retry, rounds
 from ..operators.common import materialize, with_total
 from ..operators.decode import records_of
 from ..operators.windows import DEFAULT_MAX_ATTEMPTS, DEFAULT_WINDOW_SECONDS, window_index, window_start
+from ..functions.text import utc_day
+from ..sources.tables import read_feeds
 from .feeds import decoded_feeds, records_once
 
 K = S.MATCH_KEY
@@ -96,21 +98,21 @@ def attempt_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
-    o = outcomes(spark, base_dir).withColumn(
-        "day", F.to_date(window_start(F.col("outcome_w"))))
+    o = outcomes(spark, base_dir).withColumn("day", utc_day(spark, window_start(F.col("outcome_w"))))
     totals = retry.side_totals(o, ["day"])
     return totals.select("day", "pairs", "affected_matched", "volunteer_matched",
                          "affected_expired", "volunteer_expired")
 
 
 def pending_at_end(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records whose outcome falls after the window of the last arrival.
+    """Records whose outcome falls after the window of the last feed row.
 
     Outcomes up to that window depend only on arrivals up to it, so the
-    records still pooled there are exactly those decided later.
+    records still pooled there are exactly those decided later. The last
+    window is that of the latest row of either feed, rejected rows included.
     """
     o = outcomes(spark, base_dir)
-    last = o.agg(F.max("w").alias("t"))
+    last = read_feeds(spark, base_dir).agg(window_index(F.max("arrival_ts")).alias("t"))
     p = with_total(o, last).where(F.col("outcome_w") > F.col("t"))
     return p.select("msg_id", "side", window_start(F.col("w")).alias("window_start"), *K,
                     (F.col("processed") + F.col("t") - F.col("w") + 1).alias("attempts"))
