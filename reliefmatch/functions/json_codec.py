@@ -54,15 +54,26 @@ def parse_stage(side: Column, value: Column) -> dict[str, Column]:
     """
     text = value.cast("string")
     utf8_ok = value.isNotNull() & F.call_function("is_valid_utf8", text)
-    return {"__utf8_ok": utf8_ok,
-            "__is_object": utf8_ok & F.call_function("json_object_keys", text).isNotNull(),
-            "__parsed": F.when(utf8_ok, F.from_json(text, PAYLOAD_DDL))}
+    return {"__utf8_ok": utf8_ok, "__parsed": F.when(utf8_ok, F.from_json(text, PAYLOAD_DDL))}
 
 
-def type_stage() -> dict[str, Column]:
-    """Second stage: the JSON type of each field (``VOID`` for null, null when absent)."""
+def type_stage(value: Column) -> dict[str, Column]:
+    """Second stage: the JSON type of each field (``VOID`` for null, null when absent),
+    and whether the payload is exactly one JSON object.
+
+    ``from_json`` yields all-null fields for anything that is not one well-formed
+    object, so a payload with any field present is an object; only payloads
+    with none of the fields need the separate (second) parse of
+    ``json_object_keys`` to tell ``{}`` from broken text.
+    """
     parsed = F.col("__parsed")
-    return {f"__t_{f}": F.call_function("schema_of_variant", parsed[f]) for f in PAYLOAD_FIELDS}
+    cols = {f"__t_{f}": F.call_function("schema_of_variant", parsed[f]) for f in PAYLOAD_FIELDS}
+    any_field = F.lit(False)
+    for f in PAYLOAD_FIELDS:
+        any_field = any_field | parsed[f].isNotNull()
+    keys_ok = F.call_function("json_object_keys", value.cast("string")).isNotNull()
+    cols["__is_object"] = F.col("__utf8_ok") & F.when(F.coalesce(any_field, F.lit(False)), F.lit(True)).otherwise(keys_ok)
+    return cols
 
 
 def value_stage(side: Column) -> dict[str, Column]:

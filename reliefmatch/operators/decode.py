@@ -25,8 +25,8 @@ def decode_feeds(feeds: DataFrame) -> DataFrame:
     """
     base = ["msg_id", "side", "arrival_ts", "value"]
     parsed = feeds.select(*base, *[c.alias(n) for n, c in parse_stage(F.col("side"), F.col("value")).items()])
-    typed = parsed.select(*base, "__utf8_ok", "__is_object", "__parsed",
-                          *[c.alias(n) for n, c in type_stage().items()])
+    typed = parsed.select(*base, "__utf8_ok", "__parsed",
+                          *[c.alias(n) for n, c in type_stage(F.col("value")).items()])
     cols = value_stage(F.col("side"))
     return typed.select(
         *base,
