@@ -64,14 +64,9 @@ EVENTS = T.StructType([
 STATE = T.StructType([T.StructField("blob", T.StringType())])
 
 
-def _clean(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and v != v:
-        return None
-    if hasattr(v, "item"):
-        return v.item()
-    return v
+def _as_records(pdf: pd.DataFrame) -> list[dict]:
+    """Rows as plain Python dicts (missing values as None), ready to keep in state as JSON."""
+    return pdf.astype(object).where(pdf.notna(), None).to_dict("records")
 
 
 def _play_windows(st: dict, target: int, max_attempts: int, key: tuple, out: list) -> None:
@@ -126,13 +121,15 @@ def match_state_function(window_seconds: int, max_attempts: int):
         st = json.loads(state.get[0]) if state.exists else {"last": None, "pool": [], "pending": {}}
         out: list[dict] = []
         if not state.hasTimedOut:
+            key_cols = dict(zip(K, key))
             for pdf in batches:
-                for rec in pdf.to_dict("records"):
-                    rec = {c: _clean(rec.get(c)) for c in _CARRIED}
-                    if rec["arrival_us"] < watermark_ms * 1000:
-                        out.append({"kind": "late", **dict(zip(K, key)), **rec})
+                windows = (pdf["arrival_us"] // window_us).tolist()
+                late = (pdf["arrival_us"] < watermark_ms * 1000).tolist()
+                rows = _as_records(pdf[list(_CARRIED)])
+                for w, is_late, rec in zip(windows, late, rows):
+                    if is_late:
+                        out.append({"kind": "late", **key_cols, **rec})
                         continue
-                    w = rec["arrival_us"] // window_us
                     rec["att"] = rec["processed"]
                     st["pending"].setdefault(str(w), []).append(rec)
         target = watermark_ms // window_ms - 1
