@@ -9,8 +9,9 @@ pool of records waiting for a partner and the arrivals of windows not yet
 closed. When the watermark passes a window's end the window is played by the
 same rule as the batch replay (``operators.retry``), in window order; pairs
 and expiries are emitted then, so each is output exactly once. Rows whose
-arrival time is already below the watermark when read are emitted as ``late``
-instead of being dropped silently. An event-time timeout wakes a key up when
+arrival time is already below the watermark when read are reported to a
+late-rows table by a small stateless query over the same stream, instead of
+being dropped silently. An event-time timeout wakes a key up when
 its next window closes, so idle keys still expire their records.
 """
 
@@ -38,8 +39,8 @@ _CARRIED = ("msg_id", "side", "arrival_us", "timestamp", "name", "phone", "categ
             "latitude", "longitude", "processed")
 
 EVENTS = T.StructType([
-    T.StructField("kind", T.StringType()),          # pair | expired | late
-    T.StructField("w", T.LongType()),               # window of the outcome (null for late rows)
+    T.StructField("kind", T.StringType()),          # pair | expired
+    T.StructField("w", T.LongType()),               # window of the outcome
     *[T.StructField(c, T.StringType()) for c in K],
     T.StructField("affected_msg_id", T.LongType()),
     T.StructField("affected_name", T.StringType()),
@@ -121,15 +122,11 @@ def match_state_function(window_seconds: int, max_attempts: int):
         st = json.loads(state.get[0]) if state.exists else {"last": None, "pool": [], "pending": {}}
         out: list[dict] = []
         if not state.hasTimedOut:
-            key_cols = dict(zip(K, key))
+            # Rows behind the watermark never get here: with an event-time
+            # timeout Spark drops them before the call (see ``late_rows``).
             for pdf in batches:
                 windows = (pdf["arrival_us"] // window_us).tolist()
-                late = (pdf["arrival_us"] < watermark_ms * 1000).tolist()
-                rows = _as_records(pdf[list(_CARRIED)])
-                for w, is_late, rec in zip(windows, late, rows):
-                    if is_late:
-                        out.append({"kind": "late", **key_cols, **rec})
-                        continue
+                for w, rec in zip(windows, _as_records(pdf[list(_CARRIED)])):
                     rec["att"] = rec["processed"]
                     st["pending"].setdefault(str(w), []).append(rec)
         target = watermark_ms // window_ms - 1
@@ -146,9 +143,54 @@ def match_state_function(window_seconds: int, max_attempts: int):
     return fn
 
 
+LATE = T.StructType([
+    T.StructField("side", T.StringType()), T.StructField("msg_id", T.LongType()),
+    T.StructField("arrival_us", T.LongType()), *[T.StructField(c, T.StringType()) for c in K]])
+
+
+def late_state_function():
+    """Report the rows whose arrival time is below the watermark of the batch that reads them.
+
+    It runs with no timeout, so Spark hands it every row, late ones included
+    (event-time stateful operators drop them before the call); it keeps no
+    state.
+    """
+    def fn(key, batches, state):
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        for pdf in batches:
+            late = pdf[pdf["arrival_us"] < watermark_us]
+            if len(late):
+                out = late[["side", "msg_id", "arrival_us"]].copy()
+                for i, c in enumerate(K):
+                    out[c] = key[i]
+                yield out
+
+    return fn
+
+
+def late_rows(records: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """``(side, msg_id, arrival_ts, key)`` of rows already behind the watermark when read."""
+    slim = (records.withWatermark("arrival_ts", delay)
+            .select(*K, "side", "msg_id", "arrival_ts", F.unix_micros("arrival_ts").alias("arrival_us")))
+    flagged = slim.groupBy(*K).applyInPandasWithState(
+        late_state_function(), LATE, STATE, "append", GroupStateTimeout.NoTimeout)
+    return flagged.select("side", "msg_id", F.timestamp_micros("arrival_us").alias("arrival_ts"), *K)
+
+
+def start_late_rows(records: DataFrame, path: str, checkpoint: str, delay: str = DEFAULT_DELAY,
+                    available_now: bool = True):
+    """A checkpointed query appending late rows to ``path``.
+
+    A query holds one grouped-state operator, so the late rows come from their
+    own query over the same stream. Fed the same files in the same
+    micro-batches, it moves its watermark exactly as the main query does.
+    """
+    return start(late_rows(records, delay), checkpoint, path=path, available_now=available_now)
+
+
 def match_events(records: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS,
                  max_attempts: int = DEFAULT_MAX_ATTEMPTS, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Tagged matching events (``pair``, ``expired``, ``late``) from a stream of records."""
+    """Tagged matching events (``pair``, ``expired``) from a stream of records."""
     slim = (records.withWatermark("arrival_ts", delay)
             .select(*K, "arrival_ts", F.unix_micros("arrival_ts").alias("arrival_us"),
                     *[c for c in _CARRIED if c != "arrival_us"]))
@@ -179,11 +221,6 @@ def expired_of(events: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS)
         window_start(F.col("w"), window_seconds).alias("expired_window_start"), "msg_id")
 
 
-def late_of(events: DataFrame) -> DataFrame:
-    return events.where(F.col("kind") == "late").select(
-        "side", "msg_id", F.timestamp_micros("arrival_us").alias("arrival_ts"), *K)
-
-
 def run_stream_match(spark: SparkSession, affected_path: str, volunteer_path: str, out_dir: str,
                      checkpoint_dir: str, window_seconds: int = DEFAULT_WINDOW_SECONDS,
                      max_attempts: int = DEFAULT_MAX_ATTEMPTS, delay: str = DEFAULT_DELAY,
@@ -202,20 +239,24 @@ def run_stream_match(spark: SparkSession, affected_path: str, volunteer_path: st
     decoded = decode_feeds(stream_feeds(spark, affected_path, volunteer_path, max_files_per_trigger))
     quarantine = start(rejects_of(decoded), f"{ck}/quarantine", path=loc["quarantine"],
                        available_now=available_now)
+    late = start_late_rows(records_of(decoded), loc["late"], f"{ck}/late", delay, available_now)
     events = match_events(records_of(decoded), window_seconds, max_attempts, delay)
     writer = idempotent_batch_writer(
         {"matched": lambda b: pairs_of(b, window_seconds),
-         "unmatched": lambda b: expired_of(b, window_seconds),
-         "late": late_of}, loc)
+         "unmatched": lambda b: expired_of(b, window_seconds)}, loc)
     matching = start(events, f"{ck}/matching", foreach_batch=writer, available_now=available_now)
     if available_now:
-        run_until_caught_up(quarantine)
-        run_until_caught_up(matching)
+        for q in (quarantine, late, matching):
+            run_until_caught_up(q)
     return loc
 
 
 def count_state_function(window_seconds: int):
-    """Per (key, side) state: record counts of windows not yet closed."""
+    """Per (key, side) state: record counts of windows not yet closed.
+
+    Rows behind the watermark never arrive here (the event-time timeout makes
+    Spark drop them first); they are reported by ``late_rows``.
+    """
     window_us = window_seconds * 1_000_000
     window_ms = window_seconds * 1000
 
@@ -225,38 +266,31 @@ def count_state_function(window_seconds: int):
         out = []
         if not state.hasTimedOut:
             for pdf in batches:
-                arrivals = pdf["arrival_us"].astype("int64")
-                late = arrivals < watermark_ms * 1000
-                for ts, mid in zip(arrivals[late], pdf["msg_id"][late]):
-                    out.append({"kind": "late", "w": None, "arrival_us": int(ts), "records": None,
-                                "msg_id": int(mid)})
-                for (w, n) in (arrivals[~late] // window_us).value_counts().items():
+                for (w, n) in (pdf["arrival_us"].astype("int64") // window_us).value_counts().items():
                     counts[int(w)] = counts.get(int(w), 0) + int(n)
         target = watermark_ms // window_ms - 1
         for w in sorted(w for w in counts if w <= target):
-            out.append({"kind": "count", "w": w, "arrival_us": None, "records": counts.pop(w), "msg_id": None})
+            out.append({"w": w, "records": counts.pop(w)})
         if counts:
             state.update((json.dumps(counts),))
             state.setTimeoutTimestamp((min(counts) + 1) * window_ms)
         else:
             state.remove()
         if out:
-            yield pd.DataFrame(out, columns=["kind", "w", "arrival_us", "records", "msg_id"])
+            yield pd.DataFrame(out, columns=["w", "records"])
 
     return fn
 
 
 COUNT_EVENTS = T.StructType([
     *[T.StructField(c, T.StringType()) for c in K], T.StructField("side", T.StringType()),
-    T.StructField("kind", T.StringType()), T.StructField("w", T.LongType()),
-    T.StructField("arrival_us", T.LongType()), T.StructField("records", T.LongType()),
-    T.StructField("msg_id", T.LongType())])
+    T.StructField("w", T.LongType()), T.StructField("records", T.LongType())])
 
 
 def window_count_events(records: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS,
                         delay: str = DEFAULT_DELAY) -> DataFrame:
     slim = (records.withWatermark("arrival_ts", delay)
-            .select(*K, "side", "msg_id", "arrival_ts", F.unix_micros("arrival_ts").alias("arrival_us")))
+            .select(*K, "side", "arrival_ts", F.unix_micros("arrival_ts").alias("arrival_us")))
     fn = count_state_function(window_seconds)
 
     def keyed(key, batches, state):
@@ -278,14 +312,13 @@ def run_stream_window_counts(spark: SparkSession, affected_path: str, volunteer_
             checkpoint=checkpoint_dir)
     out = out_dir.rstrip("/")
     loc = {"counts": f"{out}/counts", "late": f"{out}/late"}
+    ck = checkpoint_dir.rstrip("/")
     records = records_of(decode_feeds(stream_feeds(spark, affected_path, volunteer_path, max_files_per_trigger)))
-    events = window_count_events(records, window_seconds, delay)
-    writer = idempotent_batch_writer({
-        "counts": lambda b: b.where(F.col("kind") == "count").select(
-            window_start(F.col("w"), window_seconds).alias("window_start"), *K, "side", "records"),
-        "late": lambda b: b.where(F.col("kind") == "late").select(
-            "side", "msg_id", F.timestamp_micros("arrival_us").alias("arrival_ts"), *K)}, loc)
-    q = start(events, f"{checkpoint_dir.rstrip('/')}/counts", foreach_batch=writer, available_now=available_now)
+    counts = window_count_events(records, window_seconds, delay).select(
+        window_start(F.col("w"), window_seconds).alias("window_start"), *K, "side", "records")
+    queries = [start(counts, f"{ck}/counts", path=loc["counts"], available_now=available_now),
+               start_late_rows(records, loc["late"], f"{ck}/late", delay, available_now)]
     if available_now:
-        run_until_caught_up(q)
+        for q in queries:
+            run_until_caught_up(q)
     return loc

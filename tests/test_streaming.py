@@ -132,3 +132,32 @@ def test_streams_refuse_missing_locations(spark):
 def test_feeds_spread_keeps_rows(spark):
     base = data_dir("sf0.001")
     assert read_feeds(spark, base).count() == 940
+
+
+def _write_feed(spark, path, rows):
+    """Rows ``(msg_id, 'HH:MM', payload dict)`` made up for the test, written as one feed file."""
+    import datetime as dt
+    import json
+    data = [(m, dt.datetime(2026, 10, 28, int(t[:2]), int(t[3:])), json.dumps(p).encode()) for m, t, p in rows]
+    spark.createDataFrame(data, "msg_id bigint, arrival_ts timestamp, value binary").coalesce(1) \
+        .write.mode("append").parquet(path)
+
+
+def test_rows_behind_the_watermark_go_to_the_late_table(spark, scratch):
+    key = {"city": "albal", "necessity": "palas", "disponibility": "morning", "name": "x", "phone": "1"}
+    a_in, v_in = f"{scratch}/a", f"{scratch}/v"
+    _write_feed(spark, a_in, [(1, "10:00", key)])
+    _write_feed(spark, v_in, [(2, "10:00", key)])
+    matching.run_stream_match(spark, a_in, v_in, f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
+    # two hours later on one feed only: the watermark moves to 11:00 and closes the 10:00 window
+    _write_feed(spark, a_in, [(3, "12:00", key)])
+    matching.run_stream_match(spark, a_in, v_in, f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
+    # a volunteer stamped 10:30 now arrives behind the watermark
+    _write_feed(spark, v_in, [(4, "10:30", key)])
+    loc = matching.run_stream_match(spark, a_in, v_in, f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
+    pairs = spark.read.parquet(loc["matched"]).collect()
+    assert [(p.affected_msg_id, p.volunteer_msg_id) for p in pairs] == [(1, 2)]
+    late = spark.read.parquet(loc["late"]).collect()
+    assert [(r.side, r.msg_id) for r in late] == [("volunteer", 4)]
+    expired = spark.read.parquet(loc["unmatched"]).collect() if os.path.exists(loc["unmatched"]) else []
+    assert [r.msg_id for r in expired] == []  # msg 3's windows have not closed yet
