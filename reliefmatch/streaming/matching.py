@@ -205,7 +205,6 @@ PAIR_OUT = ("window_start", "city", "necessity", "disponibility", "affected_name
 EXPIRED_OUT = ("type", "timestamp", "name", "phone", "category", "message", "necessity", "city",
                "disponibility", "processed", "affected_latitude", "affected_longitude",
                "expired_window_start", "msg_id")
-LATE_OUT = ("side", "msg_id", "arrival_ts", "city", "necessity", "disponibility")
 
 
 def pairs_of(events: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
