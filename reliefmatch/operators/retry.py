@@ -225,7 +225,7 @@ def side_totals(outcomes: DataFrame, group: list[str]) -> DataFrame:
     weight = F.col("n") if "n" in outcomes.columns else F.lit(1)
     matched = F.col("outcome") == "matched"
     is_a, is_v = F.col("side") == S.AFFECTED, F.col("side") == S.VOLUNTEER
-    per_window = outcomes.groupBy(*group, *K, "outcome_w").agg(
+    per_window = outcomes.groupBy(*dict.fromkeys([*group, *K, "outcome_w"])).agg(
         _weighted(matched & is_a, weight).alias("am"), _weighted(matched & is_v, weight).alias("vm"),
         _weighted(~matched & is_a, weight).alias("ae"), _weighted(~matched & is_v, weight).alias("ve"))
     return per_window.groupBy(*group).agg(
@@ -234,71 +234,3 @@ def side_totals(outcomes: DataFrame, group: list[str]) -> DataFrame:
         F.sum("vm").cast("bigint").alias("volunteer_matched"),
         F.sum("ae").cast("bigint").alias("affected_expired"),
         F.sum("ve").cast("bigint").alias("volunteer_expired"))
-
-
-def cohorts(records: DataFrame, w: Column, extra: list[str] | None = None) -> DataFrame:
-    """Records reduced to interchangeable cohorts ``(key, w, side, processed, n)``.
-
-    Records sharing key, arrival window, side and prior attempts share a fate,
-    so counting jobs replay cohorts instead of records: far fewer rows to
-    expand for sweeps and pool sizes, pre-aggregated before the shuffle.
-    """
-    extra = list(extra or [])
-    return (records.withColumn("w", w)
-            .groupBy(*extra, *K, "w", "side", "processed")
-            .agg(F.count(F.lit(1)).alias("n")))
-
-
-def replay_pairs(outcomes: DataFrame, window_seconds=DEFAULT_WINDOW_SECONDS,
-                 scenario: list[str] | None = None) -> DataFrame:
-    """Every affected x volunteer pair formed under the replay, with both msg_ids."""
-    scenario = list(scenario or [])
-    m = outcomes.where(F.col("outcome") == "matched")
-    a = m.where(F.col("side") == S.AFFECTED)
-    v = m.where(F.col("side") == S.VOLUNTEER)
-    pairs = pair_sides(a, v, [*scenario, *K, "outcome_w"])
-    return pairs.withColumn("window_start", window_start(F.col("outcome_w"), _as_col(window_seconds))).select(
-        *scenario, *PAIR_COLUMNS)
-
-
-UNMATCHED_OUT = ("type", "timestamp", "name", "phone", "category", "message", "necessity", "city",
-                 "disponibility", "processed", "affected_latitude", "affected_longitude",
-                 "expired_window_start", "msg_id")
-
-
-def replay_expired(outcomes: DataFrame, window_seconds=DEFAULT_WINDOW_SECONDS) -> DataFrame:
-    """Records that used their last attempt, in the unmatched table's shape plus window and msg_id."""
-    e = outcomes.where(F.col("outcome") == "expired")
-    return e.select(
-        F.col("side").alias("type"), "timestamp", "name", "phone", "category", "message", "necessity", "city",
-        "disponibility", F.col("final_processed").alias("processed"),
-        F.col("latitude").alias("affected_latitude"), F.col("longitude").alias("affected_longitude"),
-        window_start(F.col("outcome_w"), _as_col(window_seconds)).alias("expired_window_start"), "msg_id")
-
-
-def _weighted(cond: Column, weight: Column) -> Column:
-    return F.coalesce(F.sum(F.when(cond, weight)), F.lit(0)).cast("bigint")
-
-
-def side_totals(outcomes: DataFrame, group: list[str]) -> DataFrame:
-    """Per group: pairs and matched / expired records per side, without materialising pairs.
-
-    The number of pairs of a firing window is the product of the two sides'
-    matched counts there, so pairs are counted from two small aggregates.
-    Rows may be weighted cohorts (column ``n``).
-    """
-    weight = F.col("n") if "n" in outcomes.columns else F.lit(1)
-    matched = F.col("outcome") == "matched"
-    is_a, is_v = F.col("side") == S.AFFECTED, F.col("side") == S.VOLUNTEER
-    per_fire = (outcomes.where(matched)
-                .groupBy(*group, *K, "outcome_w")
-                .agg(_weighted(is_a, weight).alias("na"), _weighted(is_v, weight).alias("nv"))
-                .groupBy(*group).agg(F.sum(F.col("na") * F.col("nv")).alias("pairs")))
-    counts = outcomes.groupBy(*group).agg(
-        _weighted(matched & is_a, weight).alias("affected_matched"),
-        _weighted(matched & is_v, weight).alias("volunteer_matched"),
-        _weighted(~matched & is_a, weight).alias("affected_expired"),
-        _weighted(~matched & is_v, weight).alias("volunteer_expired"))
-    return (counts.join(per_fire, group, "left")
-            .select(*group, F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"),
-                    "affected_matched", "volunteer_matched", "affected_expired", "volunteer_expired"))
