@@ -19,14 +19,6 @@ from ..streaming import ingest, matching
 
 K = S.MATCH_KEY
 
-RECORDS = T.StructType([
-    T.StructField("msg_id", T.LongType()), T.StructField("side", T.StringType()),
-    T.StructField("arrival_ts", T.TimestampType()), T.StructField("record_id", T.StringType()),
-    *[T.StructField(c, T.StringType()) for c in ("timestamp", "name", "phone", "category", "message",
-                                                  "necessity", "city", "disponibility")],
-    T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType()),
-    T.StructField("processed", T.LongType())])
-
 
 def _feeds(base_dir: str) -> tuple[str, str]:
     return table_path(base_dir, "affected_feed"), table_path(base_dir, "volunteer_feed")
@@ -42,9 +34,7 @@ def stream_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     root = fresh_location(spark, "stream_decode")
     a, v = _feeds(base_dir)
     loc = ingest.run_stream_decode(spark, a, v, f"{root}/out", f"{root}/checkpoint")
-    return spark.read.schema(RECORDS).parquet(loc["records"]).select(
-        "msg_id", "side", "arrival_ts", "record_id", "timestamp", "name", "phone", "category", "message",
-        "necessity", "city", "disponibility", "latitude", "longitude", "processed")
+    return spark.read.schema(S.RECORD).parquet(loc["records"]).select(*S.RECORD_COLUMNS)
 
 
 def _read_outputs(spark: SparkSession, path: str, columns) -> DataFrame:

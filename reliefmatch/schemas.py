@@ -80,6 +80,18 @@ RECORD_COLUMNS = (
     "msg_id", "side", "arrival_ts", "record_id", "timestamp", "name", "phone", "category",
     "message", "necessity", "city", "disponibility", "latitude", "longitude", "processed",
 )
+# Stored shape of decoded records (the output of decoding, in that column order).
+RECORD = T.StructType([
+    T.StructField("msg_id", T.LongType()),
+    T.StructField("side", T.StringType()),
+    T.StructField("arrival_ts", T.TimestampType()),
+    T.StructField("record_id", T.StringType()),
+    *[T.StructField(c, T.StringType()) for c in ("timestamp", "name", "phone", "category", "message",
+                                                  "necessity", "city", "disponibility")],
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+    T.StructField("processed", T.LongType()),
+])
 TEXT_FIELDS = ("timestamp", "name", "phone", "category", "message")
 KEY_FIELDS = ("city", "necessity", "disponibility")
 MATCH_KEY = list(KEY_FIELDS)

@@ -85,7 +85,17 @@ def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger:
     """A stored table (file or folder of files) read as a stream, in stored order."""
     if not path:
         raise ValueError("no input location given for the stream")
-    path = exact_glob(path)
+    return stream_folder(spark, exact_glob(path), schema, max_files_per_trigger)
+
+
+def stream_folder(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder read as a stream as it is.
+
+    For a folder written by a streaming file sink this reads only the files
+    the sink committed (its metadata log), never a half-written one.
+    """
+    if not path:
+        raise ValueError("no input location given for the stream")
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -26,9 +26,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from .. import schemas as S
-from ..operators.decode import decode_feeds, records_of, rejects_of
+from ..operators.decode import decode_feeds, records_of
 from ..operators.windows import DEFAULT_MAX_ATTEMPTS, DEFAULT_WINDOW_SECONDS, window_start
-from ..sources.tables import stream_feeds
+from ..sources.tables import stream_feeds, stream_folder
+from . import ingest
 from .runner import idempotent_batch_writer, require, run_until_caught_up, start
 
 K = S.MATCH_KEY
@@ -226,26 +227,29 @@ def run_stream_match(spark: SparkSession, affected_path: str, volunteer_path: st
                      max_files_per_trigger: int | None = None, available_now: bool = True) -> dict[str, str]:
     """Run matching with retries on both feed folders.
 
-    Writes ``<out_dir>/matched`` (the nine matched columns plus window and
-    msg_ids), ``<out_dir>/unmatched``, ``<out_dir>/late`` and
-    ``<out_dir>/quarantine``; returns their locations. Restarting with the same
-    ``checkpoint_dir`` resumes without losing or repeating rows.
+    Two stages, each checkpointed. Decoding writes typed records and the
+    quarantine (``<out_dir>/records``, ``<out_dir>/quarantine``); matching and
+    the late-row report read the records folder as a stream, so every payload
+    is parsed once. Writes ``<out_dir>/matched`` (the nine matched columns
+    plus window and msg_ids), ``<out_dir>/unmatched`` and ``<out_dir>/late``;
+    returns all locations. Restarting with the same ``checkpoint_dir``
+    resumes without losing or repeating rows.
     """
     require(affected_input=affected_path, volunteer_input=volunteer_path, output=out_dir,
             checkpoint=checkpoint_dir)
     out, ck = out_dir.rstrip("/"), checkpoint_dir.rstrip("/")
-    loc = {n: f"{out}/{n}" for n in ("matched", "unmatched", "late", "quarantine")}
-    decoded = decode_feeds(stream_feeds(spark, affected_path, volunteer_path, max_files_per_trigger))
-    quarantine = start(rejects_of(decoded), f"{ck}/quarantine", path=loc["quarantine"],
-                       available_now=available_now)
-    late = start_late_rows(records_of(decoded), loc["late"], f"{ck}/late", delay, available_now)
-    events = match_events(records_of(decoded), window_seconds, max_attempts, delay)
+    loc = ingest.run_stream_decode(spark, affected_path, volunteer_path, out, f"{ck}/decode",
+                                   max_files_per_trigger, available_now)
+    loc.update({n: f"{out}/{n}" for n in ("matched", "unmatched", "late")})
+    records = stream_folder(spark, loc["records"], S.RECORD, max_files_per_trigger)
+    late = start_late_rows(records, loc["late"], f"{ck}/late", delay, available_now)
     writer = idempotent_batch_writer(
         {"matched": lambda b: pairs_of(b, window_seconds),
          "unmatched": lambda b: expired_of(b, window_seconds)}, loc)
-    matching = start(events, f"{ck}/matching", foreach_batch=writer, available_now=available_now)
+    matching = start(match_events(records, window_seconds, max_attempts, delay), f"{ck}/matching",
+                     foreach_batch=writer, available_now=available_now)
     if available_now:
-        for q in (quarantine, late, matching):
+        for q in (late, matching):
             run_until_caught_up(q)
     return loc
 
