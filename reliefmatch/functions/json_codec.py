@@ -1,6 +1,6 @@
 """JSON payload decoding and encoding as Spark column expressions.
 
-Decoding has to tell apart things ``from_json`` alone merges:
+Decoding has to tell apart things a plain ``from_json`` merges:
 
 * an absent key (the text field defaults to ``''``) versus an explicit JSON
   null (the field stays null) -- a VARIANT field is SQL null when absent and
@@ -47,37 +47,42 @@ def _absent_or_null(t: Column) -> Column:
 
 
 def parse_stage(side: Column, value: Column) -> dict[str, Column]:
-    """First stage: validate UTF-8, check for one JSON object, and parse once.
-
-    ``from_json`` into VARIANT fields tells an absent key (SQL null) from an
-    explicit JSON null (a variant null) and keeps the last of repeated keys.
+    """First stage: validate UTF-8 and parse once.
+
+    The payload is parsed wrapped in ``[`` and ``]`` as an array of objects:
+    text after a complete object then becomes a syntax error inside the
+    array (Spark ignores text after the top-level value), and exactly one
+    JSON object gives an array of one non-null element. Fields are VARIANTs,
+    which tell an absent key (SQL null) from an explicit JSON null (a variant
+    null); a repeated key keeps its last value.
     """
     text = value.cast("string")
     utf8_ok = value.isNotNull() & F.call_function("is_valid_utf8", text)
-    return {"__utf8_ok": utf8_ok, "__parsed": F.when(utf8_ok, F.from_json(text, PAYLOAD_DDL))}
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    return {"__utf8_ok": utf8_ok, "__objects": F.when(utf8_ok, F.from_json(wrapped, f"array<{PAYLOAD_DDL}>"))}
+
 
+def extract_stage() -> dict[str, Column]:
+    """Second stage: how many values the payload held, and the first one."""
+    objects = F.col("__objects")
+    return {"__n": F.size(objects), "__first": F.try_element_at(objects, F.lit(1))}
 
-def type_stage(value: Column) -> dict[str, Column]:
-    """Second stage: the JSON type of each field (``VOID`` for null, null when absent),
-    and whether the payload is exactly one JSON object.
 
-    ``from_json`` yields all-null fields for anything that is not one well-formed
-    object, so a payload with any field present is an object; only payloads
-    with none of the fields need the separate (second) parse of
-    ``json_object_keys`` to tell ``{}`` from broken text.
+def type_stage() -> dict[str, Column]:
+    """Third stage: the one parsed object, whether there is exactly one, and each field's JSON type.
+
+    Types are ``VOID`` for a JSON null and null for an absent key.
     """
-    parsed = F.col("__parsed")
-    cols = {f"__t_{f}": F.call_function("schema_of_variant", parsed[f]) for f in PAYLOAD_FIELDS}
-    any_field = F.lit(False)
+    first = F.col("__first")
+    single = F.coalesce((F.col("__n") == 1) & first.isNotNull(), F.lit(False))
+    cols = {"__parsed": F.when(single, first), "__is_object": F.col("__utf8_ok") & single}
     for f in PAYLOAD_FIELDS:
-        any_field = any_field | parsed[f].isNotNull()
-    keys_ok = F.call_function("json_object_keys", value.cast("string")).isNotNull()
-    cols["__is_object"] = F.col("__utf8_ok") & F.when(F.coalesce(any_field, F.lit(False)), F.lit(True)).otherwise(keys_ok)
+        cols[f"__t_{f}"] = F.call_function("schema_of_variant", first[f])
     return cols
 
 
 def value_stage(side: Column) -> dict[str, Column]:
-    """Third stage: the record fields and the reject ``reason`` (null when usable).
+    """Last stage: the record fields and the reject ``reason`` (null when usable).
 
     ``reason`` is the first failing check: ``bad_utf8``, ``bad_json`` (not
     exactly one JSON object), ``bad_key`` (a match field absent, null or not a

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas as S
-from ..functions.json_codec import encode_payload, parse_stage, type_stage, value_stage
+from ..functions.json_codec import encode_payload, extract_stage, parse_stage, type_stage, value_stage
 
 REJECT_COLUMNS = ("side", "msg_id", "arrival_ts", "value", "reason")
 
@@ -19,14 +19,14 @@ REJECT_COLUMNS = ("side", "msg_id", "arrival_ts", "value", "reason")
 def decode_feeds(feeds: DataFrame) -> DataFrame:
     """Every feed row with its decoded fields and ``reason`` (null when usable).
 
-    Three projections: parse once, type each field, then derive values. Spark
+    Four projections: parse once, take the object, type each field, then derive values. Spark
     keeps them apart rather than inlining the parse into every reference; use
     ``records_of`` / ``rejects_of`` (not a ``where`` on ``reason``) to split.
     """
     base = ["msg_id", "side", "arrival_ts", "value"]
     parsed = feeds.select(*base, *[c.alias(n) for n, c in parse_stage(F.col("side"), F.col("value")).items()])
-    typed = parsed.select(*base, "__utf8_ok", "__parsed",
-                          *[c.alias(n) for n, c in type_stage(F.col("value")).items()])
+    extracted = parsed.select(*base, "__utf8_ok", *[c.alias(n) for n, c in extract_stage().items()])
+    typed = extracted.select(*base, "__utf8_ok", *[c.alias(n) for n, c in type_stage().items()])
     cols = value_stage(F.col("side"))
     return typed.select(
         *base,

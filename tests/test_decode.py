@@ -46,6 +46,12 @@ CASES = [
     ("escaped", json.dumps({**GOOD, "name": "Íñigo Muñoz"}, ensure_ascii=True).encode()),
     ("raw utf8", json.dumps({**GOOD, "name": "Íñigo Muñoz"}, ensure_ascii=False).encode()),
     ("repeated key", b'{"city": "a", "city": "albal", "necessity": "x", "disponibility": "tarde"}'),
+    ("trailing text", json.dumps(GOOD).encode() + b" x"),
+    ("two objects", json.dumps(GOOD).encode() + json.dumps(GOOD).encode()),
+    ("two objects with comma", json.dumps(GOOD).encode() + b"," + json.dumps(GOOD).encode()),
+    ("padded", b"  \n" + json.dumps(GOOD).encode() + b"\t "),
+    ("empty object", b"{}"),
+    ("bare string", b'"albal"'),
     ("form record", json.dumps({"name": "Ana", "phone": "+34 6", "category": "supplies", "necessity": "food_drinks",
                                 "city": "Albal", "disponibility": "manana", "message": None}).encode()),
 ]
