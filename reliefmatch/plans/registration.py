@@ -50,15 +50,17 @@ def fold_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
 
-REGISTRATION_FUNNEL_SQL = """
-SELECT CAST(submitted_ts AT TIME ZONE 'UTC' AS DATE) AS day, outcome,
-       COUNT(*) AS registrations,
-       COUNT(*) FILTER (WHERE user_type = 'Afectado') AS affected,
-       COUNT(*) FILTER (WHERE user_type = 'Voluntario') AS volunteer
-FROM (
-  SELECT *, CASE
-    WHEN name IS NULL OR regexp_replace(name, '^[\\s\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}\\x{b}]+|[\\s\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}\\x{b}]+$', '', 'g') = '' THEN 'blank_name'
-    WHEN phone IS NULL OR regexp_replace(phone, '^[\\s\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}\\x{b}]+|[\\s\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}\\x{b}]+$', '', 'g') = '' THEN 'blank_phone'
+# Leading and trailing white space as the form strips it (the same characters as ``functions.text``).
+WS_CLASS = "[\\s\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}\\x{b}]"
+
+
+def strip_sql(column: str) -> str:
+    return f"regexp_replace({column}, '^{WS_CLASS}+|{WS_CLASS}+$', '', 'g')"
+
+
+REASON_SQL = f"""CASE
+    WHEN name IS NULL OR {strip_sql('name')} = '' THEN 'blank_name'
+    WHEN phone IS NULL OR {strip_sql('phone')} = '' THEN 'blank_phone'
     WHEN phone = '+34 ' THEN 'default_phone'
     WHEN user_type IS NULL OR user_type NOT IN ('Afectado', 'Voluntario') THEN 'bad_role'
     WHEN category IS NULL OR necessity IS NULL OR category || '|' || necessity NOT IN (
@@ -66,7 +68,26 @@ FROM (
         'Limpieza|Palas', 'Limpieza|Escobas', 'Medicinas|Medicinas',
         'Transporte|Transporte', 'Refugio|Refugio') THEN 'bad_label'
     WHEN disponibility IS NULL OR lower(disponibility) NOT IN ('manana', 'tarde') THEN 'bad_slot'
-    ELSE 'accepted' END AS outcome
-  FROM registrations
-) GROUP BY ALL
+    END"""
+
+VALIDATE_REGISTRATIONS_SQL = f"""
+SELECT reg_id, reason IS NULL AS accepted, reason FROM (SELECT reg_id, {REASON_SQL} AS reason FROM registrations)
+"""
+
+REGISTRATION_FUNNEL_SQL = f"""
+SELECT CAST(submitted_ts AT TIME ZONE 'UTC' AS DATE) AS day, coalesce(reason, 'accepted') AS outcome,
+       COUNT(*) AS registrations,
+       COUNT(*) FILTER (WHERE user_type = 'Afectado') AS affected,
+       COUNT(*) FILTER (WHERE user_type = 'Voluntario') AS volunteer
+FROM (SELECT *, {REASON_SQL} AS reason FROM registrations)
+GROUP BY ALL
+"""
+
+REPEAT_REGISTRANTS_SQL = f"""
+SELECT {strip_sql('phone')} AS phone, COUNT(*) AS registrations,
+       COUNT(*) FILTER (WHERE user_type = 'Afectado') AS as_affected,
+       COUNT(*) FILTER (WHERE user_type = 'Voluntario') AS as_volunteer,
+       COUNT(DISTINCT necessity) AS distinct_needs, MIN(submitted_ts) AS first_ts, MAX(submitted_ts) AS last_ts
+FROM (SELECT *, {REASON_SQL} AS reason FROM registrations) WHERE reason IS NULL
+GROUP BY 1 HAVING COUNT(*) >= 2
 """

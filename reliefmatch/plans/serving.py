@@ -258,3 +258,34 @@ SELECT 'match_log' AS table_name, SUM(c)::BIGINT AS rows, COUNT(*) AS distinct_r
 UNION ALL
 SELECT 'expired_log', SUM(c)::BIGINT, COUNT(*), (SUM(c) - COUNT(*))::BIGINT, MAX(c)::BIGINT FROM e
 """.replace("ALL_COLUMNS_M", ", ".join(MATCHED_COLS)).replace("ALL_COLUMNS_E", ", ".join(UNMATCHED_COLS))
+
+PHONE_HISTORY_SQL = """
+WITH events AS (
+  SELECT affected_phone AS phone, 1 AS pa, 0 AS pv, 0 AS ea, 0 AS ev, city, necessity, disponibility FROM match_log
+  UNION ALL
+  SELECT volunteer_phone, 0, 1, 0, 0, city, necessity, disponibility FROM match_log
+  UNION ALL
+  SELECT phone, 0, 0, CASE WHEN type = 'affected' THEN 1 ELSE 0 END, CASE WHEN type = 'volunteer' THEN 1 ELSE 0 END,
+         city, necessity, disponibility FROM expired_log)
+SELECT phone, SUM(pa)::BIGINT AS pairs_as_affected, SUM(pv)::BIGINT AS pairs_as_volunteer,
+       SUM(ea)::BIGINT AS expired_as_affected, SUM(ev)::BIGINT AS expired_as_volunteer,
+       COUNT(DISTINCT {'c': city, 'n': necessity, 'd': disponibility}) AS distinct_keys
+FROM events WHERE phone IS NOT NULL AND phone <> '' GROUP BY phone
+"""
+
+
+def _geolocate_form_alerts_sql() -> str:
+    from .registration import strip_sql
+    own = "e.affected_latitude IS NOT NULL AND e.affected_longitude IS NOT NULL"
+    return f"""
+SELECT e.type, e.timestamp, e.name, e.phone, e.category, e.message, e.necessity, e.city, e.disponibility, e.processed,
+       CASE WHEN {own} THEN e.affected_latitude WHEN p.city IS NOT NULL THEN p.latitude ELSE 0.0 END AS affected_latitude,
+       CASE WHEN {own} THEN e.affected_longitude WHEN p.city IS NOT NULL THEN p.longitude ELSE 0.0 END
+         AS affected_longitude,
+       CASE WHEN {own} THEN 'payload' WHEN p.city IS NOT NULL THEN 'places' ELSE 'default' END AS coord_source
+FROM expired_log e LEFT JOIN places p ON p.city = lower({strip_sql('e.city')})
+WHERE e.type = 'affected'
+"""
+
+
+GEOLOCATE_FORM_ALERTS_SQL = _geolocate_form_alerts_sql()
