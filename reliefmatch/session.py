@@ -8,8 +8,13 @@ from pyspark.sql import SparkSession
 
 # Settings every job of this library is written for. Timestamps are UTC
 # throughout; AQE coalesces small shuffles and splits skewed join partitions
-# (one match key can hold a large share of all records).
+# (one match key can hold a large share of all records); checkpoint files of
+# materialised intermediates are removed once nothing refers to them; keyed
+# streaming state lives in RocksDB rather than on the JVM heap.
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

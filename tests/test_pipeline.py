@@ -39,6 +39,7 @@ def test_replay_job_appends_and_accounts(spark, scratch):
 
 
 def test_sink_refuses_rows_without_required_columns(spark, scratch):
+    # Pairs made up for the test, one of them without a town.
     rows = spark.createDataFrame(
         [("albal", "palas", "morning", "a", "1", "b", "2", 1.0, 2.0),
          (None, "palas", "morning", "a", "1", "b", "2", None, None)],
