@@ -44,10 +44,6 @@ def materialize(df: DataFrame) -> DataFrame:
     cluster), so a lost executor costs a re-read, not a recomputation of the
     decode and the replay.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            raise ValueError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
-        sc.setCheckpointDir(configured)
+    from ..session import checkpoint_root
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

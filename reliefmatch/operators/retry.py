@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas as S
+from ..session import ship_to_workers
 from .rounds import PAIR_COLUMNS, pair_sides
 from .windows import DEFAULT_MAX_ATTEMPTS, DEFAULT_WINDOW_SECONDS, window_index, window_start
 
@@ -156,6 +157,7 @@ def replay_outcomes(records: DataFrame, window_seconds=DEFAULT_WINDOW_SECONDS,
         F.max(F.when(F.col("side") == S.VOLUNTEER, F.col("deadline"))).alias("dv"))
     out_schema = T.StructType([summary.schema[c] for c in gk] + [
         T.StructField("w", T.LongType()), T.StructField("next_fire", T.LongType())])
+    ship_to_workers(records.sparkSession)
     firing = (summary.repartition(*gk).sortWithinPartitions(*gk, "w")
               .mapInPandas(_scan_partitions(gk), out_schema))
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -37,18 +40,50 @@ def build_session(master: str | None = None, app_name: str = "reliefmatch",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Streaming jobs and lineage cuts write below it. There is deliberately no
-    fallback to a machine-local folder: on a cluster every executor and a
-    restarted driver must see the same files.
+    Streaming jobs and lineage cuts write below it, and it becomes the
+    context's checkpoint directory. On a cluster it must be set: every
+    executor and a restarted driver have to see the same files. Only a
+    local-mode session, whose single machine is the whole cluster, gets a
+    fresh temporary folder when none is named.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        root = tempfile.mkdtemp(prefix="reliefmatch-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def fresh_location(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/reliefmatch/{purpose}/{uuid.uuid4().hex}"
+
+
+_SHIPPED_CONTEXTS: set[str] = set()
+
+
+def ship_to_workers(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    Pandas functions are sent to workers by reference to their module, so
+    the workers must import ``reliefmatch``. Once per Spark context the
+    package is zipped and distributed with ``addPyFile`` (a no-op for
+    workers that already have it installed).
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED_CONTEXTS:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="reliefmatch-lib-"), "reliefmatch.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(archive)
+    _SHIPPED_CONTEXTS.add(sc.applicationId)

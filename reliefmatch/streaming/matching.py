@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from .. import schemas as S
+from ..session import ship_to_workers
 from ..operators.decode import decode_feeds, records_of
 from ..operators.windows import DEFAULT_MAX_ATTEMPTS, DEFAULT_WINDOW_SECONDS, window_start
 from ..sources.tables import stream_feeds, stream_folder
@@ -173,6 +174,7 @@ def late_rows(records: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     """``(side, msg_id, arrival_ts, key)`` of rows already behind the watermark when read."""
     slim = (records.withWatermark("arrival_ts", delay)
             .select(*K, "side", "msg_id", "arrival_ts", F.unix_micros("arrival_ts").alias("arrival_us")))
+    ship_to_workers(records.sparkSession)
     flagged = slim.groupBy(*K).applyInPandasWithState(
         late_state_function(), LATE, STATE, "append", GroupStateTimeout.NoTimeout)
     return flagged.select("side", "msg_id", F.timestamp_micros("arrival_us").alias("arrival_ts"), *K)
@@ -195,6 +197,7 @@ def match_events(records: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECOND
     slim = (records.withWatermark("arrival_ts", delay)
             .select(*K, "arrival_ts", F.unix_micros("arrival_ts").alias("arrival_us"),
                     *[c for c in _CARRIED if c != "arrival_us"]))
+    ship_to_workers(records.sparkSession)
     return slim.groupBy(*K).applyInPandasWithState(
         match_state_function(window_seconds, max_attempts), EVENTS, STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
@@ -295,6 +298,7 @@ def window_count_events(records: DataFrame, window_seconds: int = DEFAULT_WINDOW
     slim = (records.withWatermark("arrival_ts", delay)
             .select(*K, "side", "arrival_ts", F.unix_micros("arrival_ts").alias("arrival_us")))
     fn = count_state_function(window_seconds)
+    ship_to_workers(records.sparkSession)
 
     def keyed(key, batches, state):
         for pdf in fn(key, batches, state):
