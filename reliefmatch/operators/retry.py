@@ -19,7 +19,7 @@ the firing windows of each key:
    have a record that arrived after the last firing and is still live. This
    scan carries state across windows (the last firing), which no built-in
    window function expresses when records have different lifetimes, so it is
-   a ``mapInPandas`` over the reduced rows, hash-partitioned by key and sorted
+   a ``mapInArrow`` over the reduced rows, hash-partitioned by key and sorted
    by window: one tight loop per partition, no per-key overhead. A key's rows
    are bounded by the number of windows in the replayed span (43,200 per
    month of one-minute windows), never by the number of records.
@@ -33,7 +33,8 @@ the firing windows of each key:
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,7 +56,7 @@ def _as_col(value) -> Column:
     return F.lit(value)
 
 
-def next_firing(da: np.ndarray, dv: np.ndarray, w: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def next_firing(da: list, dv: list, w: list, starts: list) -> list:
     """For rows sorted by (key, w), the first firing window ``>= w`` of the same key.
 
     ``da`` / ``dv`` hold the latest deadline of the affected / volunteer
@@ -65,7 +66,7 @@ def next_firing(da: np.ndarray, dv: np.ndarray, w: np.ndarray, starts: np.ndarra
     that arrived after the key's last firing and is still live.
     """
     n = len(w)
-    fires = np.zeros(n, dtype=bool)
+    fires = [False] * n
     run_a = run_v = _NONE
     for i in range(n):
         if starts[i]:
@@ -77,7 +78,7 @@ def next_firing(da: np.ndarray, dv: np.ndarray, w: np.ndarray, starts: np.ndarra
         if run_a >= w[i] and run_v >= w[i]:
             fires[i] = True
             run_a = run_v = _NONE
-    nxt = np.empty(n, dtype=np.int64)
+    nxt = [_NONE] * n
     cur = _NONE
     for i in range(n - 1, -1, -1):
         if fires[i]:
@@ -88,45 +89,52 @@ def next_firing(da: np.ndarray, dv: np.ndarray, w: np.ndarray, starts: np.ndarra
     return nxt
 
 
-def _key_starts(pdf: pd.DataFrame, keys: list[str]) -> np.ndarray:
-    if len(pdf) == 0:
-        return np.zeros(0, dtype=bool)
-    changed = (pdf[keys] != pdf[keys].shift()).any(axis=1).to_numpy()
-    changed[0] = True
-    return changed
+def _key_starts(tbl: pa.Table, keys: list[str]) -> np.ndarray:
+    """First row of each key in a table sorted by key, compared exactly with Arrow kernels."""
+    n = tbl.num_rows
+    starts = np.zeros(n, dtype=bool)
+    if n == 0:
+        return starts
+    starts[0] = True
+    for k in keys:
+        col = tbl.column(k).combine_chunks()
+        if n > 1:
+            changed = pc.fill_null(pc.not_equal(col.slice(1), col.slice(0, n - 1)), True)
+            starts[1:] |= changed.to_numpy(zero_copy_only=False)
+    return starts
 
 
-def _scan(pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
-    w = pdf["w"].to_numpy(dtype=np.int64)
-    da = pdf["da"].fillna(_NONE).to_numpy(dtype=np.int64)
-    dv = pdf["dv"].fillna(_NONE).to_numpy(dtype=np.int64)
-    nxt = next_firing(da, dv, w, _key_starts(pdf, keys))
-    out = pdf[[*keys, "w"]].copy()
-    out["next_fire"] = pd.array(np.where(nxt == _NONE, None, nxt), dtype="Int64")
-    return out
+def _scan(tbl: pa.Table, keys: list[str]) -> pa.Table:
+    w = tbl.column("w").to_pylist()
+    da = pc.fill_null(tbl.column("da"), _NONE).to_pylist()
+    dv = pc.fill_null(tbl.column("dv"), _NONE).to_pylist()
+    nxt = np.asarray(next_firing(da, dv, w, _key_starts(tbl, keys).tolist()), dtype=np.int64)
+    out = tbl.select([*keys, "w"])
+    return out.append_column("next_fire", pa.array(nxt, type=pa.int64(), mask=nxt == _NONE))
 
 
 def _scan_partitions(keys: list[str]):
-    """``mapInPandas`` function: rows arrive sorted by (key, w), in Arrow batches.
+    """``mapInArrow`` function: rows arrive sorted by (key, w), in Arrow batches.
 
     A key's rows can straddle two batches, so the rows of the last key of a
     batch are held back and prepended to the next one. What is held is one
-    key's windows, never a whole partition.
+    key's windows, never a whole partition. Keys stay Arrow strings: no
+    per-row Python objects are made for them.
     """
     def run(batches):
         carry = None
-        for pdf in batches:
-            if carry is not None and len(carry):
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            if len(pdf) == 0:
+        for batch in batches:
+            tbl = pa.Table.from_batches([batch])
+            if carry is not None and carry.num_rows:
+                tbl = pa.concat_tables([carry, tbl])
+            if tbl.num_rows == 0:
                 continue
-            starts = np.flatnonzero(_key_starts(pdf, keys))
-            last = starts[-1]
-            done, carry = pdf.iloc[:last], pdf.iloc[last:].reset_index(drop=True)
-            if len(done):
-                yield _scan(done.reset_index(drop=True), keys)
-        if carry is not None and len(carry):
-            yield _scan(carry, keys)
+            last = int(np.flatnonzero(_key_starts(tbl, keys))[-1])
+            done, carry = tbl.slice(0, last), tbl.slice(last)
+            if done.num_rows:
+                yield from _scan(done, keys).to_batches()
+        if carry is not None and carry.num_rows:
+            yield from _scan(carry, keys).to_batches()
     return run
 
 
@@ -159,7 +167,7 @@ def replay_outcomes(records: DataFrame, window_seconds=DEFAULT_WINDOW_SECONDS,
         T.StructField("w", T.LongType()), T.StructField("next_fire", T.LongType())])
     ship_to_workers(records.sparkSession)
     firing = (summary.repartition(*gk).sortWithinPartitions(*gk, "w")
-              .mapInPandas(_scan_partitions(gk), out_schema))
+              .mapInArrow(_scan_partitions(gk), out_schema))
 
     joined = r.join(firing, [*gk, "w"], "left")
     matched = F.col("next_fire").isNotNull() & (F.col("next_fire") <= F.col("deadline"))
