@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 
 
-def with_total(df: DataFrame, total: DataFrame) -> DataFrame:
+def with_scalars(df: DataFrame, total: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate ``total`` to every row of ``df``.
 
-    ``total`` is a global aggregate, so it has exactly one row: broadcasting it
-    is bounded by construction, and the join on a constant is an equi-join.
+    Each column becomes a scalar subquery: Spark computes the aggregate once
+    and uses the value as a constant, so no join (and no cross join) is
+    planned and ``df`` is not moved.
     """
-    one = "__one__"
-    return (df.withColumn(one, F.lit(1))
-            .join(F.broadcast(total.withColumn(one, F.lit(1))), one)
-            .drop(one))
+    for name in total.columns:
+        df = df.withColumn(name, total.select(name).scalar())
+    return df
 
 
 # Largest lookup table (rows) that is shipped whole to every task.

@@ -12,7 +12,7 @@ from pyspark.sql.window import Window
 
 from .. import schemas as S
 from ..operators.classifier import consistent_per_id, fit_need_model, has_text, predict_need
-from ..operators.common import materialize, with_total
+from ..operators.common import materialize, with_scalars
 from ..functions.text import format_utc_seconds, utc_day, utc_hour
 from ..operators.decode import decode_feeds, encode_records, records_of, rejects_of
 from ..operators.windows import window_end, window_index, window_start
@@ -125,7 +125,7 @@ def hot_keys(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
     order = [F.col("records").desc(), *[F.col(c).asc() for c in K]]
     top_rows = counts.orderBy(*order).limit(top)
     ranked = top_rows.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    return with_total(ranked, counts.agg(F.sum("records").alias("total"))).select(
+    return with_scalars(ranked, counts.agg(F.sum("records").alias("total"))).select(
         "rank", *K, "records", "affected_records", "volunteer_records",
         (F.col("records") / F.col("total")).alias("share"))
 

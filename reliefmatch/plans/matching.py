@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas as S
 from ..operators import retry, rounds
-from ..operators.common import materialize, with_total
+from ..operators.common import materialize, with_scalars
 from ..operators.decode import records_of
 from ..operators.windows import DEFAULT_MAX_ATTEMPTS, DEFAULT_WINDOW_SECONDS, window_index, window_start
 from ..functions.text import utc_day
@@ -113,7 +113,7 @@ def pending_at_end(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     o = outcomes(spark, base_dir)
     last = read_feeds(spark, base_dir).agg(window_index(F.max("arrival_ts")).alias("t"))
-    p = with_total(o, last).where(F.col("outcome_w") > F.col("t"))
+    p = with_scalars(o, last).where(F.col("outcome_w") > F.col("t"))
     return p.select("msg_id", "side", window_start(F.col("w")).alias("window_start"), *K,
                     (F.col("processed") + F.col("t") - F.col("w") + 1).alias("attempts"))
 

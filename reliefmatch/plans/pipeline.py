@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from .. import schemas as S
 from ..operators import registration as R
 from ..operators import retry, rounds
-from ..operators.common import materialize, with_total
+from ..operators.common import materialize, with_scalars
 from ..operators.decode import decode_feeds, payload_column, records_of, rejects_of
 from ..operators.windows import window_end
 from ..session import fresh_location
@@ -70,7 +70,7 @@ def run_republish(spark: SparkSession, input_dir: str, out_dir: str) -> None:
     feeds = read_feeds(spark, input_dir)
     retries = retry_messages(records_of(decode_feeds(feeds)))
     base = feeds.agg(F.coalesce(F.max("msg_id"), F.lit(0)).alias("__base"))
-    numbered = with_total(retries, base).withColumn(
+    numbered = with_scalars(retries, base).withColumn(
         "msg_id", F.col("__base") + 1 + F.monotonically_increasing_id())
     (numbered.select("side", "msg_id", "arrival_ts", F.col("payload").cast("binary").alias("value"),
                      "source_msg_id", "payload")

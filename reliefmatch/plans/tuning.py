@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas as S
 from ..operators import retry
-from ..operators.common import materialize, with_total
+from ..operators.common import materialize, with_scalars
 from ..operators.windows import DEFAULT_WINDOW_SECONDS, window_index, window_start
 from .feeds import records
 from .matching import outcomes
@@ -89,5 +89,5 @@ def approx_hot_keys(spark: SparkSession, base_dir: str, min_share: float = 0.01)
     """
     counts = materialize(records(spark, base_dir).groupBy(*K).agg(F.count(F.lit(1)).alias("est_records")))
     total = counts.agg(F.sum("est_records").alias("__total"))
-    j = with_total(counts, total).withColumn("share", F.col("est_records") / F.col("__total"))
+    j = with_scalars(counts, total).withColumn("share", F.col("est_records") / F.col("__total"))
     return j.where(F.col("share") >= min_share).select(*K, "est_records", "share")
