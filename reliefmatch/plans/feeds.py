@@ -151,3 +151,19 @@ def need_classifier(spark: SparkSession, base_dir: str, holdout_modulus: int = 5
     model = fit_need_model(training)
     scored = predict_need(model, r).select("msg_id", "side", "predicted_necessity")
     return consistent_per_id(scored, "msg_id", "predicted_necessity")
+
+
+def retry_inflow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day and match key: fresh records against records republished by an earlier round.
+
+    A record with ``processed > 0`` has already failed to match at least once
+    and came back through its feed; a high share of them on a key means the
+    retry loop, not new demand or supply, is filling its pool.
+    """
+    r = records(spark, base_dir)
+    retried = F.col("processed") > 0
+    return (r.groupBy(utc_day(spark, F.col("arrival_ts")).alias("day"), *K)
+            .agg(F.count_if(~retried).alias("fresh_records"), F.count_if(retried).alias("retried_records"),
+                 F.count_if(retried & (F.col("side") == S.AFFECTED)).alias("retried_affected"),
+                 F.count_if(retried & (F.col("side") == S.VOLUNTEER)).alias("retried_volunteers"))
+            .withColumn("retried_share", F.col("retried_records") / (F.col("fresh_records") + F.col("retried_records"))))

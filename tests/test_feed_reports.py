@@ -160,3 +160,21 @@ def test_phone_history_and_form_alerts(spark):
             assert (g.affected_latitude, g.affected_longitude) == centres[g.city.strip().lower()]
         elif g.coord_source == "default":
             assert (g.affected_latitude, g.affected_longitude) == (0.0, 0.0)
+
+
+def test_retry_inflow(spark, feed_rows):
+    want = defaultdict(Counter)
+    for r in feed_rows:
+        rec = r["rec"]
+        if rec:
+            key = (r["arrival_ts"].date(), rec["city"], rec["necessity"], rec["disponibility"])
+            kind = "retried" if rec["processed"] > 0 else "fresh"
+            want[key][kind] += 1
+            if kind == "retried":
+                want[key][r["side"]] += 1
+    got = feeds.retry_inflow(spark, data_dir(SCALE)).collect()
+    assert len(got) == len(want)
+    for g in got:
+        c = want[(g.day, g.city, g.necessity, g.disponibility)]
+        assert (g.fresh_records, g.retried_records, g.retried_affected, g.retried_volunteers) == (
+            c["fresh"], c["retried"], c["affected"], c["volunteer"])
