@@ -103,9 +103,15 @@ def stream_folder(spark: SparkSession, path: str, schema, max_files_per_trigger:
 
 
 def stream_feeds(spark: SparkSession, affected_path: str, volunteer_path: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Both feeds as one stream ``(side, msg_id, arrival_ts, value)``."""
+                 max_files_per_trigger: int | None = None, min_partitions: int | None = None) -> DataFrame:
+    """Both feeds as one stream ``(side, msg_id, arrival_ts, value)``.
+
+    ``min_partitions`` spreads each micro-batch round robin before decoding,
+    for feeds stored as a few large files; live feeds arriving as many files
+    need no spreading and leave it unset.
+    """
     a = stream_table(spark, affected_path, S.FEED, max_files_per_trigger)
     v = stream_table(spark, volunteer_path, S.FEED, max_files_per_trigger)
-    return (a.select(F.lit(S.AFFECTED).alias("side"), "*")
+    both = (a.select(F.lit(S.AFFECTED).alias("side"), "*")
             .unionByName(v.select(F.lit(S.VOLUNTEER).alias("side"), "*")))
+    return both.repartition(min_partitions) if min_partitions else both

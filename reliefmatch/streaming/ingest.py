@@ -15,7 +15,7 @@ from .runner import require, run_until_caught_up, start
 
 def run_stream_decode(spark: SparkSession, affected_path: str, volunteer_path: str, out_dir: str,
                       checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                      available_now: bool = True) -> dict[str, str]:
+                      available_now: bool = True, min_partitions: int | None = None) -> dict[str, str]:
     """Decode both feeds continuously: records to ``<out>/records``, rejects to ``<out>/quarantine``.
 
     Two file-sink queries over the same decoded stream, each with its own
@@ -26,7 +26,7 @@ def run_stream_decode(spark: SparkSession, affected_path: str, volunteer_path: s
             checkpoint=checkpoint_dir)
     out, ck = out_dir.rstrip("/"), checkpoint_dir.rstrip("/")
     loc = {"records": f"{out}/records", "quarantine": f"{out}/quarantine"}
-    decoded = decode_feeds(stream_feeds(spark, affected_path, volunteer_path, max_files_per_trigger))
+    decoded = decode_feeds(stream_feeds(spark, affected_path, volunteer_path, max_files_per_trigger, min_partitions))
     queries = [start(records_of(decoded), f"{ck}/records", path=loc["records"], available_now=available_now),
                start(rejects_of(decoded), f"{ck}/quarantine", path=loc["quarantine"], available_now=available_now)]
     if available_now:

@@ -227,7 +227,8 @@ def expired_of(events: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS)
 def run_stream_match(spark: SparkSession, affected_path: str, volunteer_path: str, out_dir: str,
                      checkpoint_dir: str, window_seconds: int = DEFAULT_WINDOW_SECONDS,
                      max_attempts: int = DEFAULT_MAX_ATTEMPTS, delay: str = DEFAULT_DELAY,
-                     max_files_per_trigger: int | None = None, available_now: bool = True) -> dict[str, str]:
+                     max_files_per_trigger: int | None = None, available_now: bool = True,
+                     min_partitions: int | None = None) -> dict[str, str]:
     """Run matching with retries on both feed folders.
 
     Two stages, each checkpointed. Decoding writes typed records and the
@@ -242,7 +243,7 @@ def run_stream_match(spark: SparkSession, affected_path: str, volunteer_path: st
             checkpoint=checkpoint_dir)
     out, ck = out_dir.rstrip("/"), checkpoint_dir.rstrip("/")
     loc = ingest.run_stream_decode(spark, affected_path, volunteer_path, out, f"{ck}/decode",
-                                   max_files_per_trigger, available_now)
+                                   max_files_per_trigger, available_now, min_partitions)
     loc.update({n: f"{out}/{n}" for n in ("matched", "unmatched", "late")})
     records = stream_folder(spark, loc["records"], S.RECORD, max_files_per_trigger)
     late = start_late_rows(records, loc["late"], f"{ck}/late", delay, available_now)
