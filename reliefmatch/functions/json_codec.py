@@ -55,11 +55,20 @@ def parse_stage(side: Column, value: Column) -> dict[str, Column]:
     JSON object gives an array of one non-null element. Fields are VARIANTs,
     which tell an absent key (SQL null) from an explicit JSON null (a variant
     null); a repeated key keeps its last value.
+
+    A payload holding ``]`` could close the array early (``{..}],[{..}``
+    parses as one object followed by ignored text). Those payloads are also
+    parsed as the value of a one-key object: after the first value, the array
+    reading needs ``]`` or ``,`` and the object reading needs ``}`` or ``,``,
+    so both succeed with one element only when the payload is one value.
     """
     text = value.cast("string")
     utf8_ok = value.isNotNull() & F.call_function("is_valid_utf8", text)
     wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    return {"__utf8_ok": utf8_ok, "__objects": F.when(utf8_ok, F.from_json(wrapped, f"array<{PAYLOAD_DDL}>"))}
+    as_member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "struct<v: string>")
+    whole = ~text.contains("]") | as_member["v"].isNotNull()
+    return {"__utf8_ok": utf8_ok,
+            "__objects": F.when(utf8_ok & whole, F.from_json(wrapped, f"array<{PAYLOAD_DDL}>"))}
 
 
 def extract_stage() -> dict[str, Column]:

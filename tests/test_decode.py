@@ -49,6 +49,9 @@ CASES = [
     ("trailing text", json.dumps(GOOD).encode() + b" x"),
     ("two objects", json.dumps(GOOD).encode() + json.dumps(GOOD).encode()),
     ("two objects with comma", json.dumps(GOOD).encode() + b"," + json.dumps(GOOD).encode()),
+    ("closes the wrapper early", json.dumps(GOOD).encode() + b"],[" + json.dumps(GOOD).encode()),
+    ("closes the wrapper at the end", json.dumps(GOOD).encode() + b"]"),
+    ("bracket inside text", json.dumps({**GOOD, "message": "a] b [c"}).encode()),
     ("padded", b"  \n" + json.dumps(GOOD).encode() + b"\t "),
     ("empty object", b"{}"),
     ("bare string", b'"albal"'),
