@@ -3,11 +3,47 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .exact_dedup import exact_duplicates
+from .language import identify_languages, train_language_model
+from .mixing import balanced_copies, proportional_targets
+from .storage import stored
 from .tables import corpus_table
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the copy of its text that stays: the one with the largest id."""
     return exact_duplicates(corpus_table(spark, folder, "documents"), keep="largest")
+
+
+# Words are what lies between blanks and the ASCII control characters for white space.
+WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents mixed to one and a half times their total words, sources weighted 5, 2, 1 in turn."""
+    sized = corpus_table(spark, folder, "documents").select(
+        "doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN)).cast("long").alias("size"))
+    sized = stored(sized, "document-sizes")
+    totals = sized.groupBy(F.col("source").alias("mix_group")).agg(F.sum("size").alias("group_size"))
+    targets = stored(proportional_targets(totals, weights=(5, 2, 1), share=1.5, max_repeat=2.0), "source-targets")
+    copies = balanced_copies(sized, targets, "doc_id", "source", "size", max_repeat=2.0)
+    by_source = targets.withColumnRenamed("mix_group", "source").withColumnRenamed("group_size", "source_size")
+    return (copies.join(by_source, copies["source"].eqNullSafe(by_source["source"]))
+            .select("doc_id", copies["source"], "size", "source_size", "target",
+                    (F.col("copies") * F.col("size")).alias("taken"), "copies", "rate"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labelled documents outside the held-out fifth."""
+    docs = corpus_table(spark, folder, "documents")
+    held_out = fold(5) == 0
+    model = train_language_model(docs.filter(~held_out))
+    return (identify_languages(docs, model)
+            .select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score"))
+
+
+def fold(parts: int):
+    """The cross-validation fold of a document, from a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
