@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .exact_dedup import exact_duplicates
+from .html_text import extract_main_text
 from .language import identify_languages, train_language_model
+from .likelihood import score_texts
 from .mixing import balanced_copies, proportional_targets
+from .packing import pack_documents
+from .quality import score_quality, train_quality_model
 from .storage import stored
 from .tables import corpus_table
 
@@ -47,3 +51,40 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def fold(parts: int):
     """The cross-validation fold of a document, from a checksum of its id."""
     return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every stored web page."""
+    return extract_main_text(corpus_table(spark, folder, "pages"), keep=("page_id", "url"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, learned from the labelled ones outside the held-out fourth."""
+    docs = corpus_table(spark, folder, "documents")
+    held_out = fold(4) == 2
+    labels = corpus_table(spark, folder, "labels").select("doc_id", "quality")
+    model = train_quality_model(docs.filter(~held_out).join(labels, "doc_id"))
+    return (score_quality(docs, model)
+            .select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                    (F.col("score") >= 0.7).cast("int").alias("predicted")))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probabilities of every document under the state model and under plain word frequencies."""
+    held_out = fold(7) == 2
+    scored = score_texts(corpus_table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 words; texts that differ in case and spacing only never meet."""
+    return pack_documents(with_sizes(corpus_table(spark, folder, "documents")))
+
+
+def with_sizes(docs: DataFrame) -> DataFrame:
+    """What packing needs to know: size in words, and a cluster number for texts equal up to case and spacing."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    plain = F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
+    return docs.select("doc_id", F.regexp_count(text, F.lit(WORD_PATTERN)).cast("long").alias("size"), "source",
+                       F.xxhash64(plain).alias("cluster"))
