@@ -23,6 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .storage import stored
+
 DIM = 64          # length of all vectors; a power of two
 NONZERO = 4       # entries of +1 or -1 in an index vector
 WINDOW = 2        # neighbours on either side that make up a word's vector
@@ -193,19 +195,20 @@ def _encoded(texts: DataFrame, encoder: Encoder, columns: str, finish) -> DataFr
     return texts.mapInPandas(encode, columns)
 
 
-def train_quality_model(labelled: DataFrame, text_col: str = "text", label_col: str = "quality",
-                        max_texts: int = 12_000) -> tuple[Encoder, Network]:
-    """Learn from texts labelled 0 or 1.
+def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                        label_col: str = "quality", max_texts: int = 12_000) -> tuple[Encoder, Network]:
+    """Learn from the texts that ``labels`` marks 0 or 1.
 
-    About ``max_texts`` of them are read, picked by a hash of the text: the
-    bound on what the vectors, the network and the calibration are fitted to.
-    Null texts count as empty; rows without a label are ignored. Without any
-    labelled row, every text scores 0.5.
+    ``max_texts`` labels, picked by a hash of the id, bound what the vectors,
+    the network and the calibration are fitted to. Null texts count as empty;
+    null labels and labels without a text are ignored. Without any labelled
+    text, every text scores 0.5.
     """
-    rows = labelled.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-                           F.col(label_col).cast("double").alias("label")).filter("label is not null")
-    share = min(1.0, max_texts / max(1, rows.count()))
-    sample = rows.filter(F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1 << 20)) < share * (1 << 20))
+    picked = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label")).dropna()
+              .orderBy(F.xxhash64("id"), "id", "label").limit(max_texts))
+    sample = (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+              .join(F.broadcast(picked), "id").select("text", "label"))
+    sample = stored(sample, "labelled-texts")
     encoder = learn_word_vectors(sample)
     seen = _encoded(sample, encoder, "label double, vector array<float>",
                     lambda batch, v: pd.DataFrame({"label": batch["label"], "vector": list(v)})).toPandas()
