@@ -29,6 +29,7 @@ DIM = 64          # length of all vectors; a power of two
 NONZERO = 4       # entries of +1 or -1 in an index vector
 WINDOW = 2        # neighbours on either side that make up a word's vector
 CACHED_TOKENS = 1 << 16
+ENCODED = "encoded_text"
 REPEAT = "\x00repeat"   # marks a token equal to the one before it
 
 
@@ -189,7 +190,7 @@ def _encoded(texts: DataFrame, encoder: Encoder, columns: str, finish) -> DataFr
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            vectors = np.array([shared.value.encode(text) for text in batch["text"]], dtype=np.float32)
+            vectors = np.array([shared.value.encode(text) for text in batch[ENCODED]], dtype=np.float32)
             yield finish(batch, vectors.reshape(len(batch), 4 * DIM))
 
     return texts.mapInPandas(encode, columns)
@@ -210,7 +211,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
               .join(F.broadcast(picked), "id").select("text", "label"))
     sample = stored(sample, "labelled-texts")
     encoder = learn_word_vectors(sample)
-    seen = _encoded(sample, encoder, "label double, vector array<float>",
+    seen = _encoded(sample.withColumnRenamed("text", ENCODED), encoder, "label double, vector array<float>",
                     lambda batch, v: pd.DataFrame({"label": batch["label"], "vector": list(v)})).toPandas()
     if seen.empty:
         width = 4 * DIM
@@ -221,15 +222,14 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
     return encoder, train_network(x[order], seen["label"].to_numpy()[order])
 
 
-def score_quality(docs: DataFrame, model: tuple[Encoder, Network], id_col: str = "doc_id",
-                  text_col: str = "text") -> DataFrame:
-    """The id of every row with ``score``, the probability that its whole text is good.
+def score_quality(docs: DataFrame, model: tuple[Encoder, Network], text_col: str = "text",
+                  keep: list[str] | tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` of every row with ``score``, the probability that its whole text is good.
 
-    Null texts score as empty ones. Other columns are ignored.
+    Null texts score as empty ones. Columns not named in ``keep`` are ignored.
     """
     encoder, network = model
-    id_type = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return _encoded(texts, encoder, f"id {id_type}, score double",
-                    lambda batch, v: pd.DataFrame({"id": batch["id"], "score": network.probability(v)})
-                    ).withColumnRenamed("id", id_col)
+    kept = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in keep)
+    texts = docs.select(*keep, F.col(text_col).alias(ENCODED))
+    return _encoded(texts, encoder, kept + "score double",
+                    lambda batch, v: batch.drop(columns=ENCODED).assign(score=network.probability(v)))

@@ -9,11 +9,14 @@ from .exact_dedup import exact_duplicates
 from .html_text import extract_main_text
 from .language import identify_languages, train_language_model
 from .likelihood import score_texts
+from .line_dedup import remove_repeated_lines
 from .mixing import balanced_copies, proportional_targets
+from .near_dedup import near_duplicates
 from .packing import pack_documents
 from .quality import score_quality, train_quality_model
 from .storage import stored
 from .tables import corpus_table
+from .vector_dedup import near_duplicate_vectors
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,9 +30,14 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """All documents mixed to one and a half times their total words, sources weighted 5, 2, 1 in turn."""
-    sized = corpus_table(spark, folder, "documents").select(
-        "doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN)).cast("long").alias("size"))
-    sized = stored(sized, "document-sizes")
+    return copies_for_mix(corpus_table(spark, folder, "documents"))
+
+
+def copies_for_mix(docs: DataFrame) -> DataFrame:
+    """Size, source target and copies of every document in the mix; no document is taken more than twice."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    sized = stored(docs.select("doc_id", "source", F.regexp_count(text, F.lit(WORD_PATTERN)).cast("long").alias("size")),
+                   "document-sizes")
     totals = sized.groupBy(F.col("source").alias("mix_group")).agg(F.sum("size").alias("group_size"))
     targets = stored(proportional_targets(totals, weights=(5, 2, 1), share=1.5, max_repeat=2.0), "source-targets")
     copies = balanced_copies(sized, targets, "doc_id", "source", "size", max_repeat=2.0)
@@ -62,8 +70,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document, learned from the labelled ones outside the held-out fourth."""
     docs = corpus_table(spark, folder, "documents")
     held_out = fold(4) == 2
-    labels = corpus_table(spark, folder, "labels").select("doc_id", "quality")
-    model = train_quality_model(docs.filter(~held_out).join(labels, "doc_id"))
+    model = train_quality_model(docs, corpus_table(spark, folder, "labels").filter(~held_out))
     return (score_quality(docs, model)
             .select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                     (F.col("score") >= 0.7).cast("int").alias("predicted")))
@@ -88,3 +95,18 @@ def with_sizes(docs: DataFrame) -> DataFrame:
     plain = F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
     return docs.select("doc_id", F.regexp_count(text, F.lit(WORD_PATTERN)).cast("long").alias("size"), "source",
                        F.xxhash64(plain).alias("cluster"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with the number of others at a cosine of 0.95 or more, and its group."""
+    return near_duplicate_vectors(corpus_table(spark, folder, "embeddings"), least_cosine=0.95)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with later copies of repeated line runs deleted."""
+    return remove_repeated_lines(corpus_table(spark, folder, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of texts that share 85 % of their three-word shingles."""
+    return near_duplicates(corpus_table(spark, folder, "documents"), words=3, percent=85)
