@@ -27,6 +27,9 @@ PAYLOAD_DDL = "struct<" + ", ".join(f"`{f}`: variant" for f in PAYLOAD_FIELDS) +
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _FLOAT_TYPES = ("FLOAT", "DOUBLE")
 
+# Only JSON as the standard defines it: no single quotes, NaN or Infinity.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 REASONS = ("bad_utf8", "bad_json", "bad_key", "bad_field")
 
 
@@ -34,6 +37,20 @@ def _vget(parsed: Column, field: str, ddl: str) -> Column:
     return F.call_function("try_variant_get", parsed[field], F.lit("$"), F.lit(ddl))
 
 
+def _as_text(parsed: Column, field: str, json_type: Column) -> Column:
+    """A field as text: strings as they are, numbers as the payload writes them.
+
+    A parsed number has lost its spelling (``12.50``, ``1e3``, forty digits).
+    It is taken from the payload: the last number behind the field's name that
+    has the parsed value.
+    """
+    value = _vget(parsed, field, "string")
+    named = F.regexp_extract_all(F.col("value").cast("string"),
+                                 F.lit(rf'(?<!\\)"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(named, lambda x: x.try_cast("double") == value.try_cast("double"))
+    return F.when(_is_number(json_type), F.coalesce(F.try_element_at(same, F.lit(-1)), value)).otherwise(value)
+
+
 def _is_container(t: Column) -> Column:
     return t.startswith("OBJECT") | t.startswith("ARRAY")
 
@@ -65,10 +82,10 @@ def parse_stage(side: Column, value: Column) -> dict[str, Column]:
     text = value.cast("string")
     utf8_ok = value.isNotNull() & F.call_function("is_valid_utf8", text)
     wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    as_member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "struct<v: string>")
+    as_member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "struct<v: string>", STRICT)
     whole = ~text.contains("]") | as_member["v"].isNotNull()
     return {"__utf8_ok": utf8_ok,
-            "__objects": F.when(utf8_ok & whole, F.from_json(wrapped, f"array<{PAYLOAD_DDL}>"))}
+            "__objects": F.when(utf8_ok & whole, F.from_json(wrapped, f"array<{PAYLOAD_DDL}>", STRICT))}
 
 
 def extract_stage() -> dict[str, Column]:
@@ -118,11 +135,11 @@ def value_stage(side: Column) -> dict[str, Column]:
               .when(~field_ok, "bad_field"))
 
     cols: dict[str, Column] = {}
-    cols["record_id"] = F.when(side == S.AFFECTED, _vget(parsed, "affected_id", "string")).otherwise(
-        _vget(parsed, "volunteer_id", "string"))
+    cols["record_id"] = F.when(side == S.AFFECTED, _as_text(parsed, "affected_id", types["affected_id"])).otherwise(
+        _as_text(parsed, "volunteer_id", types["volunteer_id"]))
     for f in S.TEXT_FIELDS:
         # An absent key is a SQL null field; an explicit JSON null is a variant null.
-        cols[f] = F.when(parsed[f].isNull(), F.lit("")).otherwise(_vget(parsed, f, "string"))
+        cols[f] = F.when(parsed[f].isNull(), F.lit("")).otherwise(_as_text(parsed, f, types[f]))
     for f in S.KEY_FIELDS:
         cols[f] = _vget(parsed, f, "string")
     cols["latitude"] = _vget(parsed, "latitude", "double")

@@ -37,10 +37,11 @@ def _foldable_letters() -> tuple[str, str]:
     Derived from the Unicode database rather than listed by hand.
     """
     src, dst = [], []
-    for cp in range(0x00C0, 0x2000):
-        ch = chr(cp)
+    for ch in map(chr, range(sys.maxunicode + 1)):
+        if not unicodedata.decomposition(ch):
+            continue
         nfd = unicodedata.normalize("NFD", ch)
-        if len(nfd) < 2 or nfd == ch:
+        if len(nfd) < 2:
             continue
         base, marks = nfd[0], nfd[1:]
         if base.isascii() and base.isalpha() and all(unicodedata.combining(m) for m in marks):

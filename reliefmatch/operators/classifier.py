@@ -39,11 +39,13 @@ def fit_need_model(training: DataFrame, text_col: str = "message", label_col: st
 
 
 def predict_need(model: PipelineModel, rows: DataFrame, out_col: str = "predicted_necessity") -> DataFrame:
-    """Add ``out_col``, a label seen in training, to every row of ``rows``."""
-    labels = model.stages[2].labels
-    scored = model.transform(rows)
+    """Add ``out_col``, a label seen in training, to every row of ``rows``, whatever label it carries itself."""
+    tokens, counts, indexer, bayes = model.stages
+    labels = indexer.labels
+    # The label indexer is left out: it would drop rows whose own label training never saw.
+    scored = bayes.transform(counts.transform(tokens.transform(rows)))
     decoded = IndexToString(inputCol="__pred", outputCol=out_col, labels=labels).transform(scored)
-    return decoded.drop("__tokens", "__features", "__raw", "__prob", "__pred", "__label")
+    return decoded.drop("__tokens", "__features", "__raw", "__prob", "__pred")
 
 
 def consistent_per_id(df: DataFrame, id_col: str, value_col: str) -> DataFrame:

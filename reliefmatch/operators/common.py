@@ -20,24 +20,6 @@ def with_scalars(df: DataFrame, total: DataFrame) -> DataFrame:
     return df
 
 
-# Largest lookup table (rows) that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def join_small(df: DataFrame, lookup: DataFrame, on, how: str = "left",
-               row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a lookup table, broadcasting it only when its size is proven small.
-
-    The lookup's rows are counted first (a lookup such as town centres is a
-    tiny scan); at or under ``row_limit`` it is broadcast, so the large side
-    is never shuffled. A bigger lookup takes an ordinary shuffle join, which
-    adaptive execution may still turn into a broadcast at run time.
-    """
-    if lookup.count() <= row_limit:
-        return df.join(F.broadcast(lookup), on, how)
-    return df.join(lookup, on, how)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, for plans that read it more than once.
 

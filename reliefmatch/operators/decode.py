@@ -16,14 +16,16 @@ from ..functions.json_codec import encode_payload, extract_stage, parse_stage, t
 REJECT_COLUMNS = ("side", "msg_id", "arrival_ts", "value", "reason")
 
 
-def decode_feeds(feeds: DataFrame) -> DataFrame:
+def decode_feeds(feeds: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every feed row with its decoded fields and ``reason`` (null when usable).
 
+    ``carry`` names further columns of ``feeds`` to keep.
+
     Four projections: parse once, take the object, type each field, then derive values. Spark
     keeps them apart rather than inlining the parse into every reference; use
     ``records_of`` / ``rejects_of`` (not a ``where`` on ``reason``) to split.
     """
-    base = ["msg_id", "side", "arrival_ts", "value"]
+    base = ["msg_id", "side", "arrival_ts", "value", *carry]
     parsed = feeds.select(*base, *[c.alias(n) for n, c in parse_stage(F.col("side"), F.col("value")).items()])
     extracted = parsed.select(*base, "__utf8_ok", *[c.alias(n) for n, c in extract_stage().items()])
     typed = extracted.select(*base, "__utf8_ok", *[c.alias(n) for n, c in type_stage().items()])
@@ -45,9 +47,9 @@ def _keep(decoded: DataFrame, condition, columns) -> DataFrame:
     return decoded.select(F.inline(F.when(condition, F.array(row))))
 
 
-def records_of(decoded: DataFrame) -> DataFrame:
-    """The usable records, in the record column order."""
-    return _keep(decoded, F.col("reason").isNull(), S.RECORD_COLUMNS)
+def records_of(decoded: DataFrame, columns: tuple[str, ...] = S.RECORD_COLUMNS) -> DataFrame:
+    """The usable records: all their columns, or only those a job needs."""
+    return _keep(decoded, F.col("reason").isNull(), columns)
 
 
 def rejects_of(decoded: DataFrame) -> DataFrame:

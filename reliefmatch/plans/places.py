@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from .. import schemas as S
 from ..functions.geo import jitter
-from ..operators.common import join_small
 from ..sources.tables import read_table
 from .feeds import records
 
@@ -23,7 +22,7 @@ def place_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     per_city = records(spark, base_dir).groupBy("city").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("side") == S.AFFECTED).alias("affected_records"))
-    j = join_small(per_city, _places(spark, base_dir), "city", "left")
+    j = per_city.join(_places(spark, base_dir), "city", "left")
     found = F.col("__lat").isNotNull()
     return j.select("city", "records", "affected_records", found.alias("in_places"),
                     (found & (F.col("__lat") == 0.0) & (F.col("__lon") == 0.0)).alias("failed_geocode"))
@@ -32,7 +31,7 @@ def place_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 def positioned_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every record with a position: its own, else its town's centre, else (0, 0)."""
     r = records(spark, base_dir).select("msg_id", "side", "city", "latitude", "longitude")
-    j = join_small(r, _places(spark, base_dir), "city", "left")
+    j = r.join(_places(spark, base_dir), "city", "left")
     own = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     found = F.col("__lat").isNotNull()
     zero = F.lit(0.0)

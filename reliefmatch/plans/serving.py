@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from .. import schemas as S
 from ..functions.text import strip_ws
-from ..operators.common import join_small
 from ..sources.tables import read_table
 from .registration import strip_sql
 
@@ -62,7 +61,7 @@ def geolocate_form_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     places = read_table(spark, base_dir, "places").select(
         F.col("city").alias("__place"), F.col("latitude").alias("__lat"), F.col("longitude").alias("__lon"))
     keyed = e.withColumn("__place", F.lower(strip_ws(F.col("city"))))
-    j = join_small(keyed, places, "__place", "left")
+    j = keyed.join(places, "__place", "left")
     own = _located()
     found = F.col("__lat").isNotNull()
     zero = F.lit(0.0)

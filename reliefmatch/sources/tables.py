@@ -42,25 +42,18 @@ def read_path(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a narrow scan at least one partition per core.
-
-    Parquet splits by row group, so a feed stored as a few large row groups
-    would be decoded by a few tasks. Only such a scan (fewer partitions than
-    the cluster's default parallelism) is redistributed; a large input already
-    has many splits and is left untouched, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+# Session setting: deal the feeds over so many partitions before decoding. For feeds stored as a few
+# large files, which Parquet can only split by row group; feeds of many files need no such shuffle.
+FEED_PARTITIONS = "spark.reliefmatch.feedPartitions"
 
 
 def read_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both raw feeds as one DataFrame ``(side, msg_id, arrival_ts, value)``."""
     parts = [read_table(spark, base_dir, table).select(F.lit(side).alias("side"), "*")
              for side, table in FEED_TABLES.items()]
-    return spread(parts[0].unionByName(parts[1]))
+    feeds = parts[0].unionByName(parts[1])
+    partitions = spark.conf.get(FEED_PARTITIONS, None)
+    return feeds.repartition(int(partitions)) if partitions else feeds
 
 
 def read_feed_paths(spark: SparkSession, affected_path: str, volunteer_path: str) -> DataFrame:
