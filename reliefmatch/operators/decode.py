@@ -52,9 +52,9 @@ def records_of(decoded: DataFrame, columns: tuple[str, ...] = S.RECORD_COLUMNS)
     return _keep(decoded, F.col("reason").isNull(), columns)
 
 
-def rejects_of(decoded: DataFrame) -> DataFrame:
+def rejects_of(decoded: DataFrame, columns: tuple[str, ...] = REJECT_COLUMNS) -> DataFrame:
     """The quarantined rows: raw payload unchanged, with the first failing reason."""
-    return _keep(decoded, F.col("reason").isNotNull(), REJECT_COLUMNS)
+    return _keep(decoded, F.col("reason").isNotNull(), columns)
 
 
 def decode_records(feeds: DataFrame) -> DataFrame:

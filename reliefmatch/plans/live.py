@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas as S
+from ..operators import retry
 from ..operators.registration import INTAKE_COLUMNS
+from ..operators.windows import window_start
 from ..session import fresh_location
-from ..sources.tables import table_path
+from ..sources.tables import read_table, table_path
 from ..streaming import ingest, matching
 
 K = S.MATCH_KEY
@@ -41,20 +43,55 @@ def _read_outputs(spark: SparkSession, path: str, columns) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
 
 
+def _decided(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.schema(matching.DECIDED).parquet(location)
+
+
 def stream_match(spark: SparkSession, base_dir: str) -> DataFrame:
-    loc = _run_match(spark, base_dir, "stream_match", 7)
-    return _read_outputs(spark, loc["matched"], matching.PAIR_OUT)
+    """Pairs of the live matching job, with the ids and windows of its decided records."""
+    return retry.replay_pairs(_decided(spark, _run_match(spark, base_dir, "stream_match", 7)["decided"]))
 
 
 def stream_unmatched(spark: SparkSession, base_dir: str) -> DataFrame:
-    loc = _run_match(spark, base_dir, "stream_unmatched", 7)
-    return _read_outputs(spark, loc["unmatched"], matching.EXPIRED_OUT)
+    """Expiries of the live matching job."""
+    return retry.replay_expired(_decided(spark, _run_match(spark, base_dir, "stream_unmatched", 7)["decided"]))
 
 
 def window_match_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """One round per window on live feeds: matching with a single attempt, pairs only."""
-    loc = _run_match(spark, base_dir, "window_match_stream", 1)
-    return _read_outputs(spark, loc["matched"], matching.PAIR_OUT)
+    return retry.replay_pairs(_decided(spark, _run_match(spark, base_dir, "window_match_stream", 1)["decided"]))
+
+
+def _match_log(spark: SparkSession, base_dir: str, purpose: str) -> dict[str, str]:
+    root = fresh_location(spark, purpose)
+    return matching.run_log_match(spark, table_path(base_dir, "live_deliveries"), f"{root}/out", f"{root}/checkpoint")
+
+
+def stream_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deliveries that the live matching job set aside because they came behind its watermark."""
+    return spark.read.schema(matching.LATE).parquet(_match_log(spark, base_dir, "stream_late_rows")["late"])
+
+
+def live_matching(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What live matching did with every delivery of the log: each has exactly one outcome.
+
+    A delivery that is in none of the job's tables still waits for a partner.
+    """
+    loc = _match_log(spark, base_dir, "live_matching")
+    decided = _decided(spark, loc["decided"])
+    meeting = [*K, "outcome_w"]
+    sides = decided.where("outcome = 'matched'").groupBy(*meeting).agg(
+        F.count_if(F.col("side") == S.AFFECTED).alias("affected"), F.count_if(F.col("side") == S.VOLUNTEER).alias("volunteers"))
+    partners = F.when(F.col("side") == S.AFFECTED, F.col("volunteers")).otherwise(F.col("affected"))
+    settled = decided.join(sides, meeting, "left").select(
+        "delivery_id", "outcome", window_start(F.col("outcome_w")).alias("outcome_window"),
+        F.when(F.col("outcome") == "matched", partners).otherwise(0).cast("long").alias("pairs"))
+    for name, schema, outcome in (("late", matching.LATE, "late"), ("quarantine", matching.REFUSED, "rejected")):
+        settled = settled.unionByName(spark.read.schema(schema).parquet(loc[name]).select(
+            "delivery_id", F.lit(outcome).alias("outcome")), allowMissingColumns=True)
+    return (read_table(spark, base_dir, "live_deliveries").select("delivery_id").join(settled, "delivery_id", "left")
+            .select("delivery_id", F.coalesce("outcome", F.lit("waiting")).alias("outcome"), "outcome_window",
+                    F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs")))
 
 
 def stream_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,13 +6,14 @@ from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from .. import schemas as S
 from ..functions.text import fold_accents, strip_ws
 from ..operators import retry
 from ..operators.common import materialize
-from ..sources.tables import FEED_TABLES, table_path
+from ..operators.windows import window_index, window_start
+from ..sources.tables import read_table
+from ..streaming.matching import is_late, with_watermark
 from .feeds import records
 
 K = S.MATCH_KEY
@@ -61,35 +62,9 @@ def cross_vocabulary_match(spark: SparkSession, base_dir: str) -> DataFrame:
     return retry.replay_pairs(materialize(retry.replay_outcomes(recoded)))
 
 
-LATE_DELAY_SECONDS = 3600
-
-
-def late_arrivals(spark: SparkSession, base_dir: str, delay_seconds: int = LATE_DELAY_SECONDS) -> DataFrame:
-    """Feed rows that a live job reading the feed in stored order would find behind its watermark.
-
-    Per feed, the watermark when a row is read is the largest arrival time of
-    the rows stored before it minus ``delay_seconds``. Stored order is file
-    name then row position; the running maximum is taken per file and the
-    maxima of earlier files are carried in from a small per-file table, so no
-    step sees more than one file.
-    """
-    parts = []
-    for side, table in FEED_TABLES.items():
-        feed = (spark.read.schema(S.FEED).parquet(table_path(base_dir, table))
-                .select(F.lit(side).alias("side"), "msg_id", "arrival_ts",
-                        F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("pos")))
-        parts.append(feed)
-    rows = parts[0].unionByName(parts[1])
-    per_file = rows.groupBy("side", "file").agg(F.max("arrival_ts").alias("file_max"))
-    earlier = per_file.withColumn(
-        "before_file", F.max("file_max").over(
-            Window.partitionBy("side").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)))
-    within = rows.withColumn("seen_in_file", F.max("arrival_ts").over(
-        Window.partitionBy("side", "file").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)))
-    j = within.join(earlier.select("side", "file", "before_file"), ["side", "file"])
-    seen = F.greatest(F.col("seen_in_file"), F.col("before_file"))
-    watermark = seen - F.make_interval(secs=F.lit(delay_seconds))
-    late = j.withColumn("watermark", watermark).where(F.col("arrival_ts") < F.col("watermark"))
-    return late.select("side", "msg_id", "arrival_ts", seen.alias("latest_seen_ts"), "watermark",
-                       ((F.unix_micros("watermark") - F.unix_micros("arrival_ts")) / 1_000_000)
-                       .alias("seconds_behind_watermark"))
+def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored deliveries that came behind the watermark of the live matching job, judged by the same rule."""
+    log = read_table(spark, base_dir, "live_deliveries").drop("value")
+    return with_watermark(log).where(is_late()).select(
+        "delivery_id", "side", "msg_id", "arrival_ts", "received_ts", "watermark",
+        window_start(window_index(F.col("arrival_ts"))).alias("window_start"))

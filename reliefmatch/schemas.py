@@ -16,6 +16,14 @@ FEED = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 
+# Both feeds as one log, in the order a live job pulled them.
+LIVE_DELIVERIES = T.StructType([
+    T.StructField("delivery_id", T.LongType()),
+    T.StructField("received_ts", T.TimestampType()),
+    T.StructField("side", T.StringType()),
+    *FEED.fields,
+])
+
 # Raw form submissions.
 REGISTRATIONS = T.StructType([
     T.StructField("reg_id", T.LongType()),

@@ -20,6 +20,7 @@ TABLE_SCHEMAS = {
     "match_log": S.MATCHED,
     "expired_log": S.UNMATCHED,
     "phone_lookups": S.PHONE_LOOKUPS,
+    "live_deliveries": S.LIVE_DELIVERIES,
 }
 
 FEED_TABLES = {S.AFFECTED: "affected_feed", S.VOLUNTEER: "volunteer_feed"}

@@ -1,332 +1,222 @@
-"""Matching with retries on live feeds, and per-minute arrival counts.
-
-Both feeds are read as one stream with a single watermark one hour (by
-default) below the largest arrival time seen on either feed, so windows close
-even when only one feed advances.
-
-Matching state is kept per match key with ``applyInPandasWithState``: the
-pool of records waiting for a partner and the arrivals of windows not yet
-closed. When the watermark passes a window's end the window is played by the
-same rule as the batch replay (``operators.retry``), in window order; pairs
-and expiries are emitted then, so each is output exactly once. Rows whose
-arrival time is already below the watermark when read are reported to a
-late-rows table by a small stateless query over the same stream, instead of
-being dropped silently. An event-time timeout wakes a key up when
-its next window closes, so idle keys still expire their records.
+"""Matching with retries and per-minute counts on live feeds.
+
+Each micro-batch of raw deliveries takes one path:
+
+1. Lateness is decided once, by a plain comparison. A delivery's watermark lies one hour below the
+   largest arrival time of everything received before it, whatever its side and whether it can be
+   decoded. Late rows go to a side table.
+2. The other rows are decoded; what cannot be used goes to the quarantine.
+3. Records join those still waiting and are replayed by the same code as stored feeds
+   (``operators.retry``). Outcomes whose window has closed are written, all others wait on.
+
+Replaying the waiting records alone gives the same outcomes as replaying everything: a closed window
+that held both sides has taken all its records with it. A hot key is spread over tasks as in the batch
+replay, because no state is kept per key.
+
+A batch writes to folders named by its number and reads the state its predecessor left, so a batch
+repeated after a failure replaces its own output.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.window import Window
 
 from .. import schemas as S
-from ..session import ship_to_workers
-from ..operators.decode import decode_feeds, records_of
-from ..operators.windows import DEFAULT_MAX_ATTEMPTS, DEFAULT_WINDOW_SECONDS, window_start
-from ..sources.tables import stream_feeds, stream_folder
-from . import ingest
-from .runner import idempotent_batch_writer, require, run_until_caught_up, start
+from ..operators import retry
+from ..operators.common import materialize
+from ..operators.decode import REJECT_COLUMNS, decode_feeds, records_of, rejects_of
+from ..operators.windows import DEFAULT_MAX_ATTEMPTS, DEFAULT_WINDOW_SECONDS, window_index, window_start
+from ..sources.sinks import conform, split_required
+from ..sources.tables import stream_feeds, stream_table
+from .runner import require, run_until_caught_up, start
 
 K = S.MATCH_KEY
-DEFAULT_DELAY = "1 hour"
-
-# Per-record fields carried in state and in the output.
-_CARRIED = ("msg_id", "side", "arrival_us", "timestamp", "name", "phone", "category", "message",
-            "latitude", "longitude", "processed")
-
-EVENTS = T.StructType([
-    T.StructField("kind", T.StringType()),          # pair | expired
-    T.StructField("w", T.LongType()),               # window of the outcome
-    *[T.StructField(c, T.StringType()) for c in K],
-    T.StructField("affected_msg_id", T.LongType()),
-    T.StructField("affected_name", T.StringType()),
-    T.StructField("affected_phone", T.StringType()),
-    T.StructField("affected_latitude", T.DoubleType()),
-    T.StructField("affected_longitude", T.DoubleType()),
-    T.StructField("volunteer_msg_id", T.LongType()),
-    T.StructField("volunteer_name", T.StringType()),
-    T.StructField("volunteer_phone", T.StringType()),
-    T.StructField("msg_id", T.LongType()),
-    T.StructField("side", T.StringType()),
-    T.StructField("arrival_us", T.LongType()),
-    T.StructField("timestamp", T.StringType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("phone", T.StringType()),
-    T.StructField("category", T.StringType()),
-    T.StructField("message", T.StringType()),
-    T.StructField("latitude", T.DoubleType()),
-    T.StructField("longitude", T.DoubleType()),
-    T.StructField("processed", T.LongType()),
-])
-STATE = T.StructType([T.StructField("blob", T.StringType())])
-
-
-def _as_records(pdf: pd.DataFrame) -> list[dict]:
-    """Rows as plain Python dicts (missing values as None), ready to keep in state as JSON."""
-    return pdf.astype(object).where(pdf.notna(), None).to_dict("records")
-
-
-def _play_windows(st: dict, target: int, max_attempts: int, key: tuple, out: list) -> None:
-    """Play every window up to ``target`` (inclusive) that has work, in order."""
-    pool, pending = st["pool"], st["pending"]
-    cur = st["last"] + 1 if st["last"] is not None else None
-    while True:
-        if pool:
-            nxt = cur
-        elif pending:
-            nxt = min(int(w) for w in pending)
-        else:
-            break
-        if nxt is None or nxt > target:
-            break
-        pool.extend(pending.pop(str(nxt), []))
-        for r in pool:
-            r["att"] += 1
-        aff = [r for r in pool if r["side"] == S.AFFECTED]
-        vol = [r for r in pool if r["side"] == S.VOLUNTEER]
-        if aff and vol:
-            for a in aff:
-                for v in vol:
-                    out.append({"kind": "pair", "w": nxt, **dict(zip(K, key)),
-                                "affected_msg_id": a["msg_id"], "affected_name": a["name"],
-                                "affected_phone": a["phone"], "affected_latitude": a["latitude"],
-                                "affected_longitude": a["longitude"], "volunteer_msg_id": v["msg_id"],
-                                "volunteer_name": v["name"], "volunteer_phone": v["phone"]})
-            pool = []
-        else:
-            keep = []
-            for r in pool:
-                if r["att"] >= max_attempts:
-                    out.append({"kind": "expired", "w": nxt, **dict(zip(K, key)),
-                                **{c: r[c] for c in _CARRIED if c != "processed"}, "processed": r["att"]})
-                else:
-                    keep.append(r)
-            pool = keep
-        st["last"] = nxt
-        cur = nxt + 1
-    st["pool"] = pool
-
-
-def match_state_function(window_seconds: int, max_attempts: int):
-    """The per-key state function of streaming matching with retries."""
-    window_us = window_seconds * 1_000_000
-    window_ms = window_seconds * 1000
-    columns = [f.name for f in EVENTS.fields]
-
-    def fn(key, batches, state):
-        watermark_ms = state.getCurrentWatermarkMs()
-        st = json.loads(state.get[0]) if state.exists else {"last": None, "pool": [], "pending": {}}
-        out: list[dict] = []
-        if not state.hasTimedOut:
-            # Rows behind the watermark never get here: with an event-time
-            # timeout Spark drops them before the call (see ``late_rows``).
-            for pdf in batches:
-                windows = (pdf["arrival_us"] // window_us).tolist()
-                for w, rec in zip(windows, _as_records(pdf[list(_CARRIED)])):
-                    rec["att"] = rec["processed"]
-                    st["pending"].setdefault(str(w), []).append(rec)
-        target = watermark_ms // window_ms - 1
-        _play_windows(st, target, max_attempts, key, out)
-        if st["pool"] or st["pending"]:
-            nxt = st["last"] + 1 if st["pool"] else min(int(w) for w in st["pending"])
-            state.update((json.dumps(st),))
-            state.setTimeoutTimestamp((nxt + 1) * window_ms)
-        else:
-            state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=columns)
-
-    return fn
-
-
-LATE = T.StructType([
-    T.StructField("side", T.StringType()), T.StructField("msg_id", T.LongType()),
-    T.StructField("arrival_us", T.LongType()), *[T.StructField(c, T.StringType()) for c in K]])
-
-
-def late_state_function():
-    """Report the rows whose arrival time is below the watermark of the batch that reads them.
-
-    It runs with no timeout, so Spark hands it every row, late ones included
-    (event-time stateful operators drop them before the call); it keeps no
-    state.
+DELAY_SECONDS = 3600
+
+# What tells deliveries apart and orders them; feeds have neither column and leave both null.
+DELIVERY = ("delivery_id", "received_ts")
+WAITING = T.StructType([*S.RECORD.fields, T.StructField("delivery_id", T.LongType())])
+DECIDED = T.StructType([*WAITING.fields, T.StructField("outcome", T.StringType()),
+                        T.StructField("outcome_w", T.LongType()), T.StructField("final_processed", T.LongType())])
+LATE = T.StructType([*S.LIVE_DELIVERIES.fields, T.StructField("watermark", T.TimestampType())])
+REFUSED = T.StructType([T.StructField("delivery_id", T.LongType()), T.StructField("side", T.StringType()),
+                        *S.FEED.fields, T.StructField("reason", T.StringType())])
+COUNTS = T.StructType([T.StructField("w", T.LongType()), *[T.StructField(c, T.StringType()) for c in K],
+                       T.StructField("side", T.StringType()), T.StructField("records", T.LongType())])
+
+
+def with_watermark(deliveries: DataFrame, seen_us: int | None = None, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
+    """Add each delivery's ``watermark``: the delay below the latest arrival received before it.
+
+    Deliveries with one ``received_ts`` were read together and do not make each
+    other late. ``seen_us`` is the latest arrival of earlier batches. The
+    running maximum is taken over one row per reading, not over deliveries.
     """
-    def fn(key, batches, state):
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        for pdf in batches:
-            late = pdf[pdf["arrival_us"] < watermark_us]
-            if len(late):
-                out = late[["side", "msg_id", "arrival_us"]].copy()
-                for i, c in enumerate(K):
-                    out[c] = key[i]
-                yield out
-
-    return fn
-
-
-def late_rows(records: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """``(side, msg_id, arrival_ts, key)`` of rows already behind the watermark when read."""
-    slim = (records.withWatermark("arrival_ts", delay)
-            .select(*K, "side", "msg_id", "arrival_ts", F.unix_micros("arrival_ts").alias("arrival_us")))
-    ship_to_workers(records.sparkSession)
-    flagged = slim.groupBy(*K).applyInPandasWithState(
-        late_state_function(), LATE, STATE, "append", GroupStateTimeout.NoTimeout)
-    return flagged.select("side", "msg_id", F.timestamp_micros("arrival_us").alias("arrival_ts"), *K)
-
-
-def start_late_rows(records: DataFrame, path: str, checkpoint: str, delay: str = DEFAULT_DELAY,
-                    available_now: bool = True):
-    """A checkpointed query appending late rows to ``path``.
-
-    A query holds one grouped-state operator, so the late rows come from their
-    own query over the same stream. Fed the same files in the same
-    micro-batches, it moves its watermark exactly as the main query does.
+    readings = deliveries.groupBy(F.col("received_ts").alias("reading")).agg(F.max("arrival_ts").alias("latest"))
+    before = F.max("latest").over(Window.orderBy("reading").rowsBetween(Window.unboundedPreceding, -1))
+    earlier = F.timestamp_micros(F.lit(seen_us).cast("long"))
+    marked = readings.select("reading", (F.greatest(before, earlier) - F.make_interval(secs=F.lit(delay_seconds)))
+                             .alias("watermark"))
+    return deliveries.join(marked, F.col("received_ts").eqNullSafe(F.col("reading")), "left").drop("reading")
+
+
+def is_late():
+    return F.coalesce(F.col("arrival_ts") < F.col("watermark"), F.lit(False))
+
+
+class LiveTables:
+    """The folders one live job writes, with what a batch needs from the one before it.
+
+    State alternates between two folders: a repeated batch finds its
+    predecessor's state untouched, and old state does not pile up.
     """
-    return start(late_rows(records, delay), checkpoint, path=path, available_now=available_now)
 
+    def __init__(self, spark: SparkSession, out_dir: str, state_schema: T.StructType):
+        self.spark, self.out, self.state_schema = spark, out_dir.rstrip("/"), state_schema
+
+    def write(self, name: str, batch_id: int, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.out}/{name}/batch_id={batch_id}")
+
+    def _slot(self, batch_id: int) -> str:
+        return f"{self.out}/_state/{batch_id % 2}"
+
+    def before(self, batch_id: int) -> tuple[DataFrame, int | None]:
+        """Rows that still wait, and the latest arrival seen so far."""
+        if batch_id == 0:
+            return self.spark.createDataFrame([], self.state_schema), None
+        slot = self._slot(batch_id - 1)
+        return (self.spark.read.schema(self.state_schema).parquet(f"{slot}/waiting"),
+                self.spark.read.schema("seen_us long").parquet(f"{slot}/seen").first()["seen_us"])
+
+    def keep(self, batch_id: int, waiting: DataFrame, seen_us: int) -> None:
+        slot = self._slot(batch_id)
+        waiting.write.mode("overwrite").parquet(f"{slot}/waiting")
+        self.spark.createDataFrame([(seen_us,)], "seen_us long").coalesce(1).write.mode("overwrite").parquet(f"{slot}/seen")
+
+
+def _on_time_records(batch: DataFrame, batch_id: int, tables: LiveTables, seen_us: int | None,
+                     delay_seconds: int, columns: tuple[str, ...]) -> tuple[DataFrame, int]:
+    """Store late and unusable rows; the remaining records, and the latest arrival including this batch."""
+    marked = materialize(with_watermark(batch, seen_us, delay_seconds))
+    tables.write("late", batch_id, conform(marked.where(is_late()), LATE))
+    known_side = F.coalesce(F.col("side").isin(*S.SIDES), F.lit(False))
+    on_time = marked.where(~is_late())
+    decoded = decode_feeds(on_time.where(known_side), carry=("delivery_id",))
+    refused = rejects_of(decoded, (*REJECT_COLUMNS, "delivery_id")).unionByName(
+        on_time.where(~known_side).select("side", "msg_id", "arrival_ts", "value", F.lit("bad_side").alias("reason"),
+                                          "delivery_id"))
+    tables.write("quarantine", batch_id, conform(refused, REFUSED))
+    latest = marked.agg(F.unix_micros(F.max("arrival_ts"))).first()[0]
+    return records_of(decoded, columns), max(x for x in (latest, seen_us) if x is not None)
+
+
+def matching_step(tables: LiveTables, window_seconds: int, max_attempts: int,
+                  delay_seconds: int) -> Callable[[DataFrame, int], None]:
+    """One micro-batch of matching with retries."""
+    def step(batch: DataFrame, batch_id: int) -> None:
+        waiting, seen_us = tables.before(batch_id)
+        if batch.isEmpty():
+            tables.keep(batch_id, waiting, seen_us)
+            return
+        records, seen_us = _on_time_records(batch, batch_id, tables, seen_us, delay_seconds,
+                                            (*S.RECORD_COLUMNS, "delivery_id"))
+        pool = materialize(waiting.unionByName(records))
+        outcomes = materialize(retry.replay_outcomes(pool, window_seconds, max_attempts))
+        closed = F.col("outcome_w") < (seen_us - delay_seconds * 1_000_000) // (window_seconds * 1_000_000)
+        decided = outcomes.where(closed)
+        tables.write("decided", batch_id, conform(decided, DECIDED))
+        for name, rows, schema, required in (
+                ("matched", retry.replay_pairs(decided, window_seconds), S.MATCHED, S.MATCHED_REQUIRED),
+                ("unmatched", retry.replay_expired(decided, window_seconds), S.UNMATCHED, S.UNMATCHED_REQUIRED)):
+            tables.write(name, batch_id, split_required(conform(rows, schema), required)[0])
+        tables.keep(batch_id, conform(outcomes.where(~closed), WAITING), seen_us)
+    return step
+
+
+def counting_step(tables: LiveTables, window_seconds: int, delay_seconds: int) -> Callable[[DataFrame, int], None]:
+    """One micro-batch of arrival counts per window, key and side; state holds sums, never records."""
+    def step(batch: DataFrame, batch_id: int) -> None:
+        waiting, seen_us = tables.before(batch_id)
+        if batch.isEmpty():
+            tables.keep(batch_id, waiting, seen_us)
+            return
+        records, seen_us = _on_time_records(batch, batch_id, tables, seen_us, delay_seconds, ("arrival_ts", *K, "side"))
+        new = records.select(window_index(F.col("arrival_ts"), window_seconds).alias("w"), *K, "side",
+                             F.lit(1).cast("long").alias("records"))
+        counts = materialize(waiting.unionByName(new).groupBy("w", *K, "side").agg(F.sum("records").alias("records")))
+        closed = F.col("w") < (seen_us - delay_seconds * 1_000_000) // (window_seconds * 1_000_000)
+        tables.write("counts", batch_id, counts.where(closed).select(
+            window_start(F.col("w"), window_seconds).alias("window_start"), *K, "side", "records"))
+        tables.keep(batch_id, counts.where(~closed), seen_us)
+    return step
+
+
+def _run(deliveries: DataFrame, step: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> None:
+    query = start(deliveries, checkpoint, foreach_batch=step, available_now=available_now)
+    if available_now:
+        run_until_caught_up(query)
 
-def match_events(records: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS,
-                 max_attempts: int = DEFAULT_MAX_ATTEMPTS, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Tagged matching events (``pair``, ``expired``) from a stream of records."""
-    slim = (records.withWatermark("arrival_ts", delay)
-            .select(*K, "arrival_ts", F.unix_micros("arrival_ts").alias("arrival_us"),
-                    *[c for c in _CARRIED if c != "arrival_us"]))
-    ship_to_workers(records.sparkSession)
-    return slim.groupBy(*K).applyInPandasWithState(
-        match_state_function(window_seconds, max_attempts), EVENTS, STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
 
+def _feed_deliveries(spark: SparkSession, affected_path: str, volunteer_path: str, max_files: int | None,
+                     min_partitions: int | None = None) -> DataFrame:
+    """Both feeds as deliveries: what one micro-batch reads was received together."""
+    return stream_feeds(spark, affected_path, volunteer_path, max_files, min_partitions).select(
+        F.lit(None).cast("long").alias("delivery_id"), F.lit(None).cast("timestamp").alias("received_ts"), "*")
 
-PAIR_OUT = ("window_start", "city", "necessity", "disponibility", "affected_name", "affected_phone",
-            "volunteer_name", "volunteer_phone", "affected_latitude", "affected_longitude",
-            "affected_msg_id", "volunteer_msg_id")
-EXPIRED_OUT = ("type", "timestamp", "name", "phone", "category", "message", "necessity", "city",
-               "disponibility", "processed", "affected_latitude", "affected_longitude",
-               "expired_window_start", "msg_id")
 
+MATCH_TABLES = ("decided", "matched", "unmatched", "late", "quarantine")
 
-def pairs_of(events: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
-    return (events.where(F.col("kind") == "pair")
-            .withColumn("window_start", window_start(F.col("w"), window_seconds)).select(*PAIR_OUT))
 
+def run_live_matching(spark: SparkSession, deliveries: DataFrame, out_dir: str, checkpoint_dir: str,
+                      window_seconds: int = DEFAULT_WINDOW_SECONDS, max_attempts: int = DEFAULT_MAX_ATTEMPTS,
+                      delay_seconds: int = DELAY_SECONDS, available_now: bool = True) -> dict[str, str]:
+    """Match a stream of deliveries; the locations of the tables written below ``out_dir``.
 
-def expired_of(events: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
-    return events.where(F.col("kind") == "expired").select(
-        F.col("side").alias("type"), "timestamp", "name", "phone", "category", "message", "necessity", "city",
-        "disponibility", "processed", F.col("latitude").alias("affected_latitude"),
-        F.col("longitude").alias("affected_longitude"),
-        window_start(F.col("w"), window_seconds).alias("expired_window_start"), "msg_id")
+    ``matched`` and ``unmatched`` are the result tables in their declared
+    columns. ``decided`` holds each matched or expired record with its ids and
+    outcome window, ``late`` and ``quarantine`` what was set aside. What still
+    waits is in ``_state/<n>/waiting``. Restarting with the same
+    ``checkpoint_dir`` and ``out_dir`` goes on without loss or repeats.
+    """
+    require(output=out_dir, checkpoint=checkpoint_dir)
+    tables = LiveTables(spark, out_dir, WAITING)
+    _run(deliveries, matching_step(tables, window_seconds, max_attempts, delay_seconds),
+         f"{checkpoint_dir.rstrip('/')}/matching", available_now)
+    return {name: f"{tables.out}/{name}" for name in MATCH_TABLES}
 
 
 def run_stream_match(spark: SparkSession, affected_path: str, volunteer_path: str, out_dir: str,
                      checkpoint_dir: str, window_seconds: int = DEFAULT_WINDOW_SECONDS,
-                     max_attempts: int = DEFAULT_MAX_ATTEMPTS, delay: str = DEFAULT_DELAY,
+                     max_attempts: int = DEFAULT_MAX_ATTEMPTS, delay_seconds: int = DELAY_SECONDS,
                      max_files_per_trigger: int | None = None, available_now: bool = True,
                      min_partitions: int | None = None) -> dict[str, str]:
-    """Run matching with retries on both feed folders.
-
-    Two stages, each checkpointed. Decoding writes typed records and the
-    quarantine (``<out_dir>/records``, ``<out_dir>/quarantine``); matching and
-    the late-row report read the records folder as a stream, so every payload
-    is parsed once. Writes ``<out_dir>/matched`` (the nine matched columns
-    plus window and msg_ids), ``<out_dir>/unmatched`` and ``<out_dir>/late``;
-    returns all locations. Restarting with the same ``checkpoint_dir``
-    resumes without losing or repeating rows.
-    """
-    require(affected_input=affected_path, volunteer_input=volunteer_path, output=out_dir,
-            checkpoint=checkpoint_dir)
-    out, ck = out_dir.rstrip("/"), checkpoint_dir.rstrip("/")
-    loc = ingest.run_stream_decode(spark, affected_path, volunteer_path, out, f"{ck}/decode",
-                                   max_files_per_trigger, available_now, min_partitions)
-    loc.update({n: f"{out}/{n}" for n in ("matched", "unmatched", "late")})
-    records = stream_folder(spark, loc["records"], S.RECORD, max_files_per_trigger)
-    late = start_late_rows(records, loc["late"], f"{ck}/late", delay, available_now)
-    writer = idempotent_batch_writer(
-        {"matched": lambda b: pairs_of(b, window_seconds),
-         "unmatched": lambda b: expired_of(b, window_seconds)}, loc)
-    matching = start(match_events(records, window_seconds, max_attempts, delay), f"{ck}/matching",
-                     foreach_batch=writer, available_now=available_now)
-    if available_now:
-        for q in (late, matching):
-            run_until_caught_up(q)
-    return loc
-
+    """Live matching over both feed folders (see ``run_live_matching``)."""
+    require(affected_input=affected_path, volunteer_input=volunteer_path, output=out_dir, checkpoint=checkpoint_dir)
+    deliveries = _feed_deliveries(spark, affected_path, volunteer_path, max_files_per_trigger, min_partitions)
+    return run_live_matching(spark, deliveries, out_dir, checkpoint_dir, window_seconds, max_attempts, delay_seconds,
+                             available_now)
 
-def count_state_function(window_seconds: int):
-    """Per (key, side) state: record counts of windows not yet closed.
 
-    Rows behind the watermark never arrive here (the event-time timeout makes
-    Spark drop them first); they are reported by ``late_rows``.
-    """
-    window_us = window_seconds * 1_000_000
-    window_ms = window_seconds * 1000
-
-    def fn(key, batches, state):
-        watermark_ms = state.getCurrentWatermarkMs()
-        counts = {int(k): v for k, v in json.loads(state.get[0]).items()} if state.exists else {}
-        out = []
-        if not state.hasTimedOut:
-            for pdf in batches:
-                for (w, n) in (pdf["arrival_us"].astype("int64") // window_us).value_counts().items():
-                    counts[int(w)] = counts.get(int(w), 0) + int(n)
-        target = watermark_ms // window_ms - 1
-        for w in sorted(w for w in counts if w <= target):
-            out.append({"w": w, "records": counts.pop(w)})
-        if counts:
-            state.update((json.dumps(counts),))
-            state.setTimeoutTimestamp((min(counts) + 1) * window_ms)
-        else:
-            state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=["w", "records"])
-
-    return fn
-
-
-COUNT_EVENTS = T.StructType([
-    *[T.StructField(c, T.StringType()) for c in K], T.StructField("side", T.StringType()),
-    T.StructField("w", T.LongType()), T.StructField("records", T.LongType())])
-
-
-def window_count_events(records: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS,
-                        delay: str = DEFAULT_DELAY) -> DataFrame:
-    slim = (records.withWatermark("arrival_ts", delay)
-            .select(*K, "side", "arrival_ts", F.unix_micros("arrival_ts").alias("arrival_us")))
-    fn = count_state_function(window_seconds)
-    ship_to_workers(records.sparkSession)
-
-    def keyed(key, batches, state):
-        for pdf in fn(key, batches, state):
-            for i, c in enumerate([*K, "side"]):
-                pdf.insert(i, c, key[i])
-            yield pdf
-
-    return slim.groupBy(*K, "side").applyInPandasWithState(
-        keyed, COUNT_EVENTS, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+def run_log_match(spark: SparkSession, log_path: str, out_dir: str, checkpoint_dir: str,
+                  max_files_per_trigger: int | None = None, available_now: bool = True) -> dict[str, str]:
+    """Live matching over a delivery log, whose ``received_ts`` gives both sides one order."""
+    require(input=log_path, output=out_dir, checkpoint=checkpoint_dir)
+    deliveries = stream_table(spark, log_path, S.LIVE_DELIVERIES, max_files_per_trigger)
+    return run_live_matching(spark, deliveries, out_dir, checkpoint_dir, available_now=available_now)
 
 
 def run_stream_window_counts(spark: SparkSession, affected_path: str, volunteer_path: str, out_dir: str,
                              checkpoint_dir: str, window_seconds: int = DEFAULT_WINDOW_SECONDS,
-                             delay: str = DEFAULT_DELAY, max_files_per_trigger: int | None = None,
+                             delay_seconds: int = DELAY_SECONDS, max_files_per_trigger: int | None = None,
                              available_now: bool = True) -> dict[str, str]:
-    """Per-minute record counts per key and side, appended as windows close; late rows to a side table."""
-    require(affected_input=affected_path, volunteer_input=volunteer_path, output=out_dir,
-            checkpoint=checkpoint_dir)
-    out = out_dir.rstrip("/")
-    loc = {"counts": f"{out}/counts", "late": f"{out}/late"}
-    ck = checkpoint_dir.rstrip("/")
-    records = records_of(decode_feeds(stream_feeds(spark, affected_path, volunteer_path, max_files_per_trigger)))
-    counts = window_count_events(records, window_seconds, delay).select(
-        window_start(F.col("w"), window_seconds).alias("window_start"), *K, "side", "records")
-    queries = [start(counts, f"{ck}/counts", path=loc["counts"], available_now=available_now),
-               start_late_rows(records, loc["late"], f"{ck}/late", delay, available_now)]
-    if available_now:
-        for q in queries:
-            run_until_caught_up(q)
-    return loc
+    """Per-minute record counts per key and side, written as windows close; late rows to a side table."""
+    require(affected_input=affected_path, volunteer_input=volunteer_path, output=out_dir, checkpoint=checkpoint_dir)
+    tables = LiveTables(spark, out_dir, COUNTS)
+    _run(_feed_deliveries(spark, affected_path, volunteer_path, max_files_per_trigger),
+         counting_step(tables, window_seconds, delay_seconds), f"{checkpoint_dir.rstrip('/')}/counts", available_now)
+    return {name: f"{tables.out}/{name}" for name in ("counts", "late", "quarantine")}

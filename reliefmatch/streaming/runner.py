@@ -39,22 +39,3 @@ def start(df: DataFrame, checkpoint: str, *, path: str | None = None, fmt: str =
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     return writer.start(path)
-
-
-def idempotent_batch_writer(tables: dict[str, Callable[[DataFrame], DataFrame]],
-                            locations: dict[str, str]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing several tables from one micro-batch, exactly once.
-
-    Each table gets the rows ``tables[name](batch)`` in ``<location>/batch_id=<n>``,
-    written with overwrite: a batch replayed after a failure replaces its own
-    earlier output instead of appending it twice. The batch is persisted so
-    the stateful plan behind it runs once for all tables.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for name, select in tables.items():
-                select(batch).write.mode("overwrite").parquet(f"{locations[name].rstrip('/')}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-    return write

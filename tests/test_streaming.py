@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from collections import Counter
 
+import model
 from pyspark.sql import functions as F
 
 from reliefmatch import schemas as S
 from reliefmatch.operators import retry
+from reliefmatch.operators.rounds import PAIR_COLUMNS
 from reliefmatch.operators.windows import window_index
-from reliefmatch.plans import feeds, registration, serving
+from reliefmatch.plans import feeds, live, registration, serving, vocabulary
 from reliefmatch.sources.tables import read_feeds
 from reliefmatch.streaming import ingest, matching
 
 from conftest import data_dir
 
-PAIR_COLS = list(matching.PAIR_OUT)
-EXPIRED_COLS = list(matching.EXPIRED_OUT)
+PAIR_COLS = list(PAIR_COLUMNS)
+EXPIRED_COLS = list(retry.UNMATCHED_OUT)
 
 
 def _split_feed(spark, base, table, out, parts):
@@ -35,6 +39,11 @@ def _rows(df, cols):
     return sorted(map(tuple, df.select(*cols).collect()), key=repr)
 
 
+def _final_watermark(spark, base):
+    """One hour below the latest arrival of any feed row, decodable or not."""
+    return read_feeds(spark, base).agg(F.max(F.unix_micros("arrival_ts"))).first()[0] - 3600 * 1_000_000
+
+
 def test_stream_match_equals_batch_with_restart(spark, scratch):
     base = data_dir("sf0.001")
     a_parts = _split_feed(spark, base, "affected_feed", f"{scratch}/src", 4)
@@ -54,13 +63,17 @@ def test_stream_match_equals_batch_with_restart(spark, scratch):
     publish(2), publish(3)
     loc = matching.run_stream_match(spark, a_in, v_in, f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
 
-    got_pairs = spark.read.parquet(loc["matched"])
-    got_expired = spark.read.parquet(loc["unmatched"])
-    late = spark.read.parquet(loc["late"]).count() if os.path.exists(loc["late"]) else 0
-    assert late == 0  # the stored order of these feeds never falls an hour behind
+    decided = spark.read.schema(matching.DECIDED).parquet(loc["decided"])
+    got_pairs, got_expired = retry.replay_pairs(decided), retry.replay_expired(decided)
+    assert spark.read.parquet(loc["late"]).count() == 0  # the stored order of these feeds never falls an hour behind
+    # the result tables hold the same rows in their declared columns
+    for name, schema, rows in (("matched", S.MATCHED, got_pairs), ("unmatched", S.UNMATCHED, got_expired)):
+        stored = spark.read.parquet(loc[name]).drop("batch_id")
+        assert [(f.name, f.dataType) for f in stored.schema] == [(f.name, f.dataType) for f in schema]
+        assert _rows(stored, schema.names) == _rows(rows, schema.names)
 
     recs = feeds.records(spark, base)
-    final_wm_us = recs.agg(F.max(F.unix_micros("arrival_ts"))).first()[0] - 3600 * 1_000_000
+    final_wm_us = _final_watermark(spark, base)
     o = retry.replay_outcomes(recs)
     closed = (F.col("window_start").cast("long") + 60) * 1_000_000 <= final_wm_us
     want_pairs = retry.replay_pairs(o).where(closed)
@@ -86,7 +99,7 @@ def test_window_counts_match_batch(spark, scratch):
                                             f"{scratch}/out", f"{scratch}/ck")
     got = spark.read.parquet(loc["counts"])
     recs = feeds.records(spark, base)
-    final_wm_us = recs.agg(F.max(F.unix_micros("arrival_ts"))).first()[0] - 3600 * 1_000_000
+    final_wm_us = _final_watermark(spark, base)
     w = window_index(F.col("arrival_ts"))
     want = (recs.groupBy(F.timestamp_seconds(w * 60).alias("window_start"), *S.MATCH_KEY, "side")
             .agg(F.count(F.lit(1)).alias("records"))
@@ -136,28 +149,81 @@ def test_feeds_spread_keeps_rows(spark):
 
 def _write_feed(spark, path, rows):
     """Rows ``(msg_id, 'HH:MM', payload dict)`` made up for the test, written as one feed file."""
-    import datetime as dt
     import json
     data = [(m, dt.datetime(2026, 10, 28, int(t[:2]), int(t[3:])), json.dumps(p).encode()) for m, t, p in rows]
     spark.createDataFrame(data, "msg_id bigint, arrival_ts timestamp, value binary").coalesce(1) \
         .write.mode("append").parquet(path)
 
 
-def test_rows_behind_the_watermark_go_to_the_late_table(spark, scratch):
-    key = {"city": "albal", "necessity": "palas", "disponibility": "morning", "name": "x", "phone": "1"}
+KEY = {"city": "albal", "necessity": "palas", "disponibility": "morning", "name": "x", "phone": "1"}
+
+
+def test_every_row_lands_in_one_place(spark, scratch):
+    """Made-up messages, one file per batch, with a restart between any two of them."""
     a_in, v_in = f"{scratch}/a", f"{scratch}/v"
-    _write_feed(spark, a_in, [(1, "10:00", key)])
-    _write_feed(spark, v_in, [(2, "10:00", key)])
-    matching.run_stream_match(spark, a_in, v_in, f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
-    # two hours later on one feed only: the watermark moves to 11:00 and closes the 10:00 window
-    _write_feed(spark, a_in, [(3, "12:00", key)])
-    matching.run_stream_match(spark, a_in, v_in, f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
-    # a volunteer stamped 10:30 now arrives behind the watermark
-    _write_feed(spark, v_in, [(4, "10:30", key)])
-    loc = matching.run_stream_match(spark, a_in, v_in, f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
-    pairs = spark.read.parquet(loc["matched"]).collect()
-    assert [(p.affected_msg_id, p.volunteer_msg_id) for p in pairs] == [(1, 2)]
+    batches = [
+        ([(1, "10:00", KEY)], [(2, "10:00", KEY)]),
+        ([(3, "12:00", KEY)], []),              # moves the watermark to 11:00 and closes the first window
+        ([(4, "11:00", KEY)], [(5, "10:59", KEY), (6, "11:00", KEY)]),  # exactly at the watermark: on time; behind it: late
+        ([], [(7, "14:00", "no payload")]),     # cannot be decoded, but moves the watermark all the same
+        ([(8, "12:59", KEY)], []),              # late right after the batch that moved the watermark
+    ]
+    for affected, volunteers in batches:
+        for path, rows in ((a_in, affected), (v_in, volunteers)):
+            _write_feed(spark, path, rows)
+        loc = matching.run_stream_match(spark, a_in, v_in, f"{scratch}/out", f"{scratch}/ck")
+    decided = spark.read.schema(matching.DECIDED).parquet(loc["decided"])
+    assert sorted((p.affected_msg_id, p.volunteer_msg_id) for p in retry.replay_pairs(decided).collect()) == [(1, 2), (4, 6)]
+    assert [r.msg_id for r in retry.replay_expired(decided).collect()] == [3]
     late = spark.read.parquet(loc["late"]).collect()
-    assert [(r.side, r.msg_id) for r in late] == [("volunteer", 4)]
-    expired = spark.read.parquet(loc["unmatched"]).collect() if os.path.exists(loc["unmatched"]) else []
-    assert [r.msg_id for r in expired] == []  # msg 3's windows have not closed yet
+    assert sorted((r.side, r.msg_id) for r in late) == [("affected", 8), ("volunteer", 5)]
+    assert [(r.msg_id, r.reason) for r in spark.read.parquet(loc["quarantine"]).collect()] == [(7, "bad_json")]
+
+
+def test_counts_leave_late_rows_out(spark, scratch):
+    a_in, v_in = f"{scratch}/a", f"{scratch}/v"
+    for rows in ([(1, "10:00", KEY), (2, "10:00", KEY)], [(3, "12:00", KEY)], [(4, "10:00", KEY), (5, "11:00", KEY)],
+                 [(6, "13:00", KEY)]):
+        _write_feed(spark, a_in, rows)
+        _write_feed(spark, v_in, [])
+        loc = matching.run_stream_window_counts(spark, a_in, v_in, f"{scratch}/out", f"{scratch}/ck")
+    counts = spark.read.parquet(loc["counts"]).orderBy("window_start").collect()
+    assert [(r.window_start.hour, r.records) for r in counts] == [(10, 2), (11, 1)]
+    assert [r.msg_id for r in spark.read.parquet(loc["late"]).collect()] == [4]
+
+
+def test_delivery_log_accounts_for_every_delivery(spark):
+    base = data_dir("odd")
+    log = sorted(map(tuple, spark.read.schema(S.LIVE_DELIVERIES).parquet(f"{base}/live_deliveries.parquet")
+                     .select("received_ts", "delivery_id", "side", "msg_id", "arrival_ts", "value").collect()), key=repr)
+    # plain Python: readings in order, each judged by what was received before it
+    seen, late, on_time = None, set(), []
+    for received in sorted({r[0] for r in log}):
+        reading = [r for r in log if r[0] == received]
+        for r in reading:
+            behind = seen is not None and r[4] < seen - dt.timedelta(hours=1)
+            late.add(r[1]) if behind else on_time.append(r)
+        seen = max([r[4] for r in reading] + ([seen] if seen else []))
+    want, records = {i: ("late", None) for i in late}, []
+    epoch = dt.datetime(1970, 1, 1)
+    for _, i, side, _, arrival, value in on_time:
+        reason, rec = model.decode(side, bytes(value)) if side in S.SIDES else ("bad_side", None)
+        if reason:
+            want[i] = ("rejected", None)
+        else:
+            records.append({"i": i, "side": side, "w": int((arrival - epoch).total_seconds() // 60),
+                            "key": tuple(rec[k] for k in model.KEYS), "processed": rec["processed"]})
+    pairs, fates = model.replay(records)
+    last = (seen - epoch - dt.timedelta(hours=1)).total_seconds() // 60
+    for r in records:
+        fate = fates[r["i"]]
+        want[r["i"]] = (fate[0], fate[1]) if fate[1] + 1 <= last else ("waiting", None)
+    n_pairs = Counter(x for w, a, v in pairs for x in (a, v))
+    got = live.live_matching(spark, base).collect()
+    assert len(got) == len(log)
+    for r in got:
+        w = None if r.outcome_window is None else int((r.outcome_window - epoch).total_seconds() // 60)
+        assert (r.outcome, w) == want[r.delivery_id]
+        assert r.pairs == (n_pairs[r.delivery_id] if r.outcome == "matched" else 0)
+    assert {r.delivery_id for r in vocabulary.late_arrivals(spark, base).collect()} == late
+    assert {r.delivery_id for r in live.stream_late_rows(spark, base).collect()} == late
