@@ -135,7 +135,7 @@ def balanced_copies(docs: DataFrame, targets: DataFrame, id_col: str, group_col:
     # Choosing extra_docs of n like documents: hashed slots of about sqrt(n) documents share them out by
     # running totals, and a rank within the slot picks them, so no task ever ranks a whole class.
     slots = F.greatest(F.ceil(F.sqrt("n")), F.lit(1))
-    placed = sized.join(plan, CLASS, "left").withColumn("slot", F.pmod(F.xxhash64("id"), slots))
+    placed = stored(sized.join(plan, CLASS, "left").withColumn("slot", F.pmod(F.xxhash64("id"), slots)), "mix-slots")
     some = F.col("extra_docs").between(1, F.col("n") - 1)
     held = (placed.filter(some).groupBy(*CLASS, "slot", "n", "extra_docs").agg(F.count("*").alias("held")))
     upto = F.sum("held").over(Window.partitionBy(*CLASS).orderBy("slot"))
@@ -143,7 +143,8 @@ def balanced_copies(docs: DataFrame, targets: DataFrame, id_col: str, group_col:
         (upto - F.col("held")) * F.col("extra_docs") / F.col("n"))
     quota = held.select(*CLASS, "slot", share.alias("quota"))
     rank = F.row_number().over(Window.partitionBy(*CLASS, "slot").orderBy(F.xxhash64("id", F.lit(1)), "id"))
-    chosen = (placed.filter(some).withColumn("rank", rank).join(quota, [*CLASS, "slot"])
+    # Dealt by slot as well: dealing by class alone would rank a common size in one task.
+    chosen = (placed.filter(some).repartition(*CLASS, "slot").withColumn("rank", rank).join(quota, [*CLASS, "slot"])
               .withColumn("copies", F.col("whole") + (F.col("rank") <= F.col("quota")).cast("long")))
     plain = placed.filter(~F.coalesce(some, F.lit(False))).withColumn(
         "copies", F.coalesce(F.col("whole") + F.when(F.col("extra_docs") > 0, 1).otherwise(0), F.lit(0)))
