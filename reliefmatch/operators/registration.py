@@ -110,14 +110,3 @@ def intake(registrations: DataFrame) -> tuple[DataFrame, DataFrame]:
     accepted = normalise(checked.where(F.col("accepted")))
     rejected = checked.where(~F.col("accepted")).drop("accepted")
     return accepted, rejected
-
-
-def as_feed_rows(messages: DataFrame) -> DataFrame:
-    """Messages in the feeds' layout ``(topic, msg_id, arrival_ts, value)``.
-
-    The registration id becomes the message id (it is unique per
-    submission) and the submission time the arrival time.
-    """
-    return messages.select("topic", F.col("reg_id").alias("msg_id"), F.col("submitted_ts").alias("arrival_ts"),
-                           F.col("payload").cast("binary").alias("value"))
-

@@ -1,10 +1,11 @@
 """One matching round per window, with no carry-over between windows.
 
 Records meet when they share the exact match key ``(city, necessity,
-disponibility)`` and the same window. Every affected x volunteer pair of a
-group is emitted -- no capacity, ranking or deduplication -- so pairing is an
-equi-join on ``(key, w)``; the unpaired records are the two anti-joins. The
-three joins shuffle each side once: Spark reuses the exchanges.
+disponibility)`` and the same window. Which sides a window holds is one small
+aggregate (combined before the shuffle, so a hot key costs little); joined to the
+records, it tells the paired ones from the rest. Every affected x volunteer pair
+of a group is emitted -- no capacity, ranking or deduplication -- by an equi-join
+of the paired records on ``(key, w)``.
 """
 
 from __future__ import annotations
@@ -54,11 +55,16 @@ def window_match(records: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECOND
     return pairs.withColumn("window_start", window_start(F.col("w"), window_seconds)).select(*PAIR_COLUMNS)
 
 
+def with_partners(records: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """Add each record's window ``w`` and ``paired``: whether its key and window hold both sides."""
+    windowed = with_window(records, window_seconds)
+    both = windowed.groupBy(*K, "w").agg((F.min("side") != F.max("side")).alias("paired"))
+    return windowed.join(both, [*K, "w"])
+
+
 def unmatched_side(records: DataFrame, side: str, window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
     """Records of ``side`` whose key and window hold nobody of the other side."""
-    a, v = split_sides(with_window(records, window_seconds))
-    mine, other = (a, v) if side == S.AFFECTED else (v, a)
-    lonely = mine.join(other.select(*K, "w"), [*K, "w"], "left_anti")
+    lonely = with_partners(records, window_seconds).where((F.col("side") == side) & ~F.col("paired"))
     return lonely.select("msg_id", window_start(F.col("w"), window_seconds).alias("window_start"), *K)
 
 
@@ -76,33 +82,32 @@ SINGLE_ROUND_COLUMNS = ("outcome", "window_start", "city", "necessity", "disponi
                         "affected_msg_id", "volunteer_msg_id", "processed")
 
 
-def single_round_records(records: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS,
-                         max_attempts: int = DEFAULT_MAX_ATTEMPTS) -> DataFrame:
-    """Unpaired records of one round with their incremented attempt count and fate.
+def unpaired_records(flagged: DataFrame, max_attempts: int = DEFAULT_MAX_ATTEMPTS) -> DataFrame:
+    """Unpaired records of one round (from ``with_partners``) with their incremented attempt count and fate.
 
     Keeps every record column, plus ``w``, the new ``processed`` and ``outcome``
     (``retry`` while attempts remain, else ``expired``).
     """
-    a, v = split_sides(with_window(records, window_seconds))
-    lonely_a = a.join(v.select(*K, "w"), [*K, "w"], "left_anti")
-    lonely_v = v.join(a.select(*K, "w"), [*K, "w"], "left_anti")
-    lonely = lonely_a.unionByName(lonely_v).withColumn("processed", F.col("processed") + 1)
-    return lonely.withColumn(
-        "outcome", F.when(F.col("processed") < max_attempts, F.lit("retry")).otherwise(F.lit("expired")))
+    return (flagged.where(~F.col("paired")).withColumn("processed", F.col("processed") + 1)
+            .withColumn("outcome", F.when(F.col("processed") < max_attempts, F.lit("retry")).otherwise(F.lit("expired"))))
 
 
-def single_round(records: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS,
+def paired_records(flagged: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """Every pair of one round, from the records ``with_partners`` marks."""
+    pairs = pair_sides(*split_sides(flagged.where("paired")), [*K, "w"])
+    return pairs.withColumn("window_start", window_start(F.col("w"), window_seconds)).select(*PAIR_COLUMNS)
+
+
+def single_round(flagged: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS,
                  max_attempts: int = DEFAULT_MAX_ATTEMPTS) -> DataFrame:
     """Pairs, records to retry and expired records of one round, as tagged rows."""
-    a, v = split_sides(with_window(records, window_seconds))
-    pairs = (pair_sides(a, v, [*K, "w"])
-             .select(F.lit("matched").alias("outcome"), "w", *K, "affected_msg_id", "volunteer_msg_id",
-                     F.lit(None).cast("bigint").alias("processed")))
-    rest = single_round_records(records, window_seconds, max_attempts).select(
-        "outcome", "w", *K,
-        F.when(F.col("side") == S.AFFECTED, F.col("msg_id")).alias("affected_msg_id"),
-        F.when(F.col("side") == S.VOLUNTEER, F.col("msg_id")).alias("volunteer_msg_id"),
-        "processed")
-    return (pairs.unionByName(rest)
-            .withColumn("window_start", window_start(F.col("w"), window_seconds))
-            .select(*SINGLE_ROUND_COLUMNS))
+    a, v = (side.select(*K, "w", F.col("msg_id").alias(f"{name}_msg_id")) for side, name in
+            zip(split_sides(flagged.where("paired")), (S.AFFECTED, S.VOLUNTEER)))
+    pairs = a.join(v, [*K, "w"]).withColumn("outcome", F.lit("matched")).withColumn(
+        "processed", F.lit(None).cast("bigint"))
+    rest = unpaired_records(flagged, max_attempts)
+    for side in S.SIDES:
+        rest = rest.withColumn(f"{side}_msg_id", F.when(F.col("side") == side, F.col("msg_id")))
+    wanted = [c for c in SINGLE_ROUND_COLUMNS if c != "window_start"]
+    return (pairs.select("w", *wanted).unionByName(rest.select("w", *wanted))
+            .withColumn("window_start", window_start(F.col("w"), window_seconds)).select(*SINGLE_ROUND_COLUMNS))

@@ -25,19 +25,19 @@ def decoded_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
     return decode_feeds(read_feeds(spark, base_dir))
 
 
-def records(spark: SparkSession, base_dir: str) -> DataFrame:
+def records(spark: SparkSession, base_dir: str, columns: tuple[str, ...] = S.RECORD_COLUMNS) -> DataFrame:
     """Usable records of both feeds, redeliveries kept as separate records."""
-    return records_of(decoded_feeds(spark, base_dir))
+    return records_of(decoded_feeds(spark, base_dir), columns)
 
 
-def records_once(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The decoded records, computed once, for jobs that read them more than once.
+def records_once(spark: SparkSession, base_dir: str, columns: tuple[str, ...]) -> DataFrame:
+    """The named columns of the decoded records, computed once, for jobs that read them more than once.
 
     Decoding parses every payload; a plan that joins the records with
-    themselves (pairing, anti-joins, replay) would otherwise parse each
-    payload once per branch.
+    themselves (pairing, replay) would otherwise parse each payload once per
+    branch. Only the columns a job uses are stored.
     """
-    return materialize(records(spark, base_dir))
+    return materialize(records(spark, base_dir, columns))
 
 
 def decode_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,15 +74,14 @@ def redelivered_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    decoded = materialize(decoded_feeds(spark, base_dir).drop("value"))
-    per_side = decoded.groupBy("side").agg(F.count(F.lit(1)).alias("side_rows"))
-    rej = (decoded.where(F.col("reason").isNotNull())
-           .groupBy("side", "reason")
-           .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("msg_id").alias("distinct_msg_ids"),
-                F.min("arrival_ts").alias("first_arrival"), F.max("arrival_ts").alias("last_arrival")))
-    return (rej.join(F.broadcast(per_side), "side")
-            .select("side", "reason", "rows", "distinct_msg_ids", "first_arrival", "last_arrival",
-                    (F.col("rows") / F.col("side_rows")).alias("share")))
+    """Rejected rows per side and reason, and their share of the side's rows; one pass over the feeds."""
+    rejected = F.col("reason").isNotNull()
+    per_reason = decoded_feeds(spark, base_dir).groupBy("side", "reason").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct(F.when(rejected, F.col("msg_id"))).alias("distinct_msg_ids"),
+        F.min("arrival_ts").alias("first_arrival"), F.max("arrival_ts").alias("last_arrival"))
+    share = F.col("rows") / F.sum("rows").over(Window.partitionBy("side"))
+    return per_reason.withColumn("share", share).where(rejected).select(
+        "side", "reason", "rows", "distinct_msg_ids", "first_arrival", "last_arrival", "share")
 
 
 def hourly_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:

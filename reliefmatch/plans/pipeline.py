@@ -20,6 +20,7 @@ from ..operators.windows import window_end
 from ..session import fresh_location
 from ..sources import sinks
 from ..sources.tables import read_feeds, read_path
+from .matching import replay_match, replay_unmatched
 
 
 def _need(**locations: str) -> None:
@@ -43,38 +44,41 @@ def run_replay(spark: SparkSession, input_dir: str, matched_path: str, unmatched
     return {"matched": refused_pairs, "unmatched": refused_expired}
 
 
-def retry_messages(records: DataFrame) -> DataFrame:
-    """One round's records that still have attempts left, encoded for their side's feed.
-
-    ``(side, source_msg_id, payload, arrival_ts)``: the payload carries
-    ``type`` = side and the incremented ``processed``; ``arrival_ts`` is the
-    end of the round's window, the earliest a republished message can arrive.
-    """
-    lonely = rounds.single_round_records(records).where(F.col("outcome") == "retry")
-    return lonely.select("side", F.col("msg_id").alias("source_msg_id"), payload_column().alias("payload"),
-                         window_end(F.col("w")).alias("arrival_ts"))
-
-
-# Columns of a published retry: the feeds' layout plus where it came from.
-REPUBLISHED = T.StructType([*S.FEED.fields, T.StructField("source_msg_id", T.LongType()),
-                            T.StructField("payload", T.StringType()), T.StructField("side", T.StringType())])
+ROUND_TABLES = ("matched", "unmatched", "quarantine", "feeds")
 
 
-def run_republish(spark: SparkSession, input_dir: str, out_dir: str) -> None:
-    """Publish one round's retries to a feed folder per side, ``<out_dir>/side=<side>``.
+def run_round(spark: SparkSession, input_dir: str, out_dir: str) -> dict[str, str]:
+    """One matching round over the stored feeds, with everything it yields.
 
-    New message ids continue after the largest id of the input feeds, so they
-    never collide with a delivered message. Each folder reads back as a feed.
+    Appends pairs to ``<out_dir>/matched``, expired records to ``unmatched``
+    and rejects to ``quarantine``, and publishes the records with attempts left
+    to ``feeds/side=<side>`` in the feeds' own layout, where each reads back as
+    a feed. New message ids continue after the largest id of the input, so they
+    never collide with a delivered message. ``published`` keeps which message
+    each of them came from. Returns all locations.
     """
     _need(input=input_dir, output=out_dir)
+    loc = {name: f"{out_dir.rstrip('/')}/{name}" for name in (*ROUND_TABLES, "published")}
     feeds = read_feeds(spark, input_dir)
-    retries = retry_messages(records_of(decode_feeds(feeds)))
-    base = feeds.agg(F.coalesce(F.max("msg_id"), F.lit(0)).alias("__base"))
-    numbered = with_scalars(retries, base).withColumn(
-        "msg_id", F.col("__base") + 1 + F.monotonically_increasing_id())
-    (numbered.select("side", "msg_id", "arrival_ts", F.col("payload").cast("binary").alias("value"),
-                     "source_msg_id", "payload")
-     .write.mode("append").partitionBy("side").parquet(out_dir))
+    decoded = materialize(decode_feeds(feeds))
+    rejects_of(decoded).write.mode("append").parquet(loc["quarantine"])
+    flagged = materialize(rounds.with_partners(records_of(decoded)))
+    sinks.append_matched(rounds.paired_records(flagged), loc["matched"])
+    unpaired = rounds.unpaired_records(flagged)
+    expired = unpaired.where("outcome = 'expired'").withColumnsRenamed(
+        {"latitude": "affected_latitude", "longitude": "affected_longitude"}).withColumn("type", F.col("side"))
+    sinks.append_unmatched(expired, loc["unmatched"])
+
+    # The earliest a republished message can arrive is the end of the round's window.
+    retries = unpaired.where("outcome = 'retry'").select(
+        "side", F.col("msg_id").alias("source_msg_id"), payload_column().alias("payload"),
+        window_end(F.col("w")).alias("arrival_ts"))
+    last = feeds.agg(F.coalesce(F.max("msg_id"), F.lit(0)).alias("last_id"))
+    published = materialize(with_scalars(retries, last).withColumn(
+        "msg_id", F.col("last_id") + 1 + F.monotonically_increasing_id()))
+    published.select("side", "source_msg_id", "payload", "msg_id").write.mode("append").parquet(loc["published"])
+    sinks.publish_feed(published.withColumn("value", F.col("payload").cast("binary")), loc["feeds"], "side")
+    return loc
 
 
 def run_registration_intake(spark: SparkSession, registrations_path: str, out_dir: str,
@@ -100,25 +104,41 @@ def run_registration_intake(spark: SparkSession, registrations_path: str, out_di
 def matched_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """The matched table after one replay into an empty location."""
     out = fresh_location(spark, "matched_sink")
-    outcomes = materialize(retry.replay_outcomes(materialize(records_of(decode_feeds(read_feeds(spark, base_dir))))))
-    sinks.append_matched(retry.replay_pairs(outcomes), f"{out}/matched")
+    sinks.append_matched(replay_match(spark, base_dir), f"{out}/matched")
     return read_path(spark, f"{out}/matched", S.MATCHED)
 
 
 def unmatched_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """The unmatched table after one replay into an empty location."""
     out = fresh_location(spark, "unmatched_sink")
-    outcomes = materialize(retry.replay_outcomes(materialize(records_of(decode_feeds(read_feeds(spark, base_dir))))))
-    sinks.append_unmatched(retry.replay_expired(outcomes), f"{out}/unmatched")
+    sinks.append_unmatched(replay_unmatched(spark, base_dir), f"{out}/unmatched")
     return read_path(spark, f"{out}/unmatched", S.UNMATCHED)
 
 
 def republish_retries(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One round's retries as published to the per-side feed folders, read back."""
-    out = fresh_location(spark, "republish_retries")
-    run_republish(spark, base_dir, out)
-    return spark.read.schema(REPUBLISHED).parquet(out).select(
-        "side", "source_msg_id", "payload")
+    """One round's retries as published, with the message each came from."""
+    loc = run_round(spark, base_dir, fresh_location(spark, "republish_retries"))
+    return spark.read.parquet(loc["published"]).select("side", "source_msg_id", "payload")
+
+
+def store_round(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All that one round stored in empty locations, read back: pairs, expiries and both feeds' retries."""
+    loc = run_round(spark, base_dir, fresh_location(spark, "store_round"))
+    pairs = read_path(spark, loc["matched"], S.MATCHED).withColumn("destination", F.lit("matched")).withColumn(
+        "processed", F.lit(None).cast("long"))
+    expired = read_path(spark, loc["unmatched"], S.UNMATCHED).withColumn("destination", F.lit("unmatched"))
+    retried = records_of(decode_feeds(spark.read.schema(
+        T.StructType([*S.FEED.fields, T.StructField("side", T.StringType())])).parquet(loc["feeds"])))
+    singles = expired.unionByName(retried.select(
+        F.concat("side", F.lit("_feed")).alias("destination"), F.col("side").alias("type"),
+        F.col("latitude").alias("affected_latitude"), F.col("longitude").alias("affected_longitude"),
+        "processed", "name", "phone", *S.KEY_FIELDS), allowMissingColumns=True)
+    for side in S.SIDES:
+        for field in ("name", "phone"):
+            singles = singles.withColumn(f"{side}_{field}", F.when(F.col("type") == side, F.col(field)))
+    columns = ["destination", *S.KEY_FIELDS, "affected_name", "affected_phone", "volunteer_name", "volunteer_phone",
+               "processed", "affected_latitude", "affected_longitude"]
+    return pairs.select(columns).unionByName(singles.select(columns))
 
 
 def matching_pipeline(spark: SparkSession, base_dir: str) -> DataFrame:

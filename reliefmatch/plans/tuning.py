@@ -13,7 +13,7 @@ from ..operators import retry
 from ..operators.common import materialize, with_scalars
 from ..operators.windows import DEFAULT_WINDOW_SECONDS, window_index, window_start
 from .feeds import records
-from .matching import outcomes
+from .matching import FATE, outcomes
 
 K = S.MATCH_KEY
 
@@ -23,7 +23,7 @@ WINDOW_LENGTHS = [30, 60, 120, 300]
 
 def attempt_limit_sweep(spark: SparkSession, base_dir: str, limits: list[int] = ATTEMPT_LIMITS) -> DataFrame:
     """Replay under each attempt limit in one job: cohorts are replicated per limit, records are not."""
-    c = materialize(retry.cohorts(records(spark, base_dir), window_index(F.col("arrival_ts"))))
+    c = materialize(retry.cohorts(records(spark, base_dir, FATE), window_index(F.col("arrival_ts"))))
     c = c.withColumn("max_attempts", F.explode(F.array(*[F.lit(a).cast("bigint") for a in limits])))
     o = retry.replay_outcomes(c, max_attempts="max_attempts", scenario=["max_attempts"])
     return retry.side_totals(o, ["max_attempts"])
@@ -36,7 +36,7 @@ def window_length_sweep(spark: SparkSession, base_dir: str, lengths: list[int] =
     of the lengths); each length's window number is derived from it.
     """
     grid = reduce(gcd, lengths)
-    c = retry.cohorts(records(spark, base_dir), window_index(F.col("arrival_ts"), grid))
+    c = retry.cohorts(records(spark, base_dir, FATE), window_index(F.col("arrival_ts"), grid))
     c = c.withColumn("window_seconds", F.explode(F.array(*[F.lit(x).cast("bigint") for x in lengths])))
     c = materialize(c.withColumn("w", F.floor(F.col("w") * grid / F.col("window_seconds")).cast("bigint"))
                     .groupBy("window_seconds", *K, "w", "side", "processed").agg(F.sum("n").alias("n")))
@@ -46,7 +46,7 @@ def window_length_sweep(spark: SparkSession, base_dir: str, lengths: list[int] =
 
 def pool_size_by_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pool sizes per key and window: each cohort sits in the pool from arrival to its outcome window."""
-    c = materialize(retry.cohorts(records(spark, base_dir), window_index(F.col("arrival_ts"))))
+    c = materialize(retry.cohorts(records(spark, base_dir, FATE), window_index(F.col("arrival_ts"))))
     o = retry.replay_outcomes(c)
     spans = o.withColumn("pw", F.explode(F.sequence(F.col("w"), F.col("outcome_w"))))
     pools = spans.groupBy(*K, "pw").agg(
@@ -63,7 +63,7 @@ def approx_match_delay_quantiles(spark: SparkSession, base_dir: str, accuracy: i
     ``percentile_approx`` returns observed values with rank error at most
     ``1 / accuracy``, and merges per-partition summaries instead of sorting.
     """
-    m = outcomes(spark, base_dir).where(F.col("outcome") == "matched")
+    m = outcomes(spark, base_dir, FATE).where(F.col("outcome") == "matched")
     end_us = (F.col("outcome_w") + 1) * DEFAULT_WINDOW_SECONDS * 1_000_000
     delay = (end_us - F.unix_micros("arrival_ts")) / 1_000_000
     q = F.percentile_approx(delay, [0.5, 0.9, 0.99], accuracy)

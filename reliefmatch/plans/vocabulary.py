@@ -15,6 +15,7 @@ from ..operators.windows import window_index, window_start
 from ..sources.tables import read_table
 from ..streaming.matching import is_late, with_watermark
 from .feeds import records
+from .matching import PAIRING
 
 K = S.MATCH_KEY
 
@@ -58,7 +59,7 @@ def cross_vocabulary_match(spark: SparkSession, base_dir: str) -> DataFrame:
     Same columns as ``replay_match``; the key columns hold the canonical
     spelling.
     """
-    recoded = materialize(canonical_keys(records(spark, base_dir)))
+    recoded = materialize(canonical_keys(records(spark, base_dir, (*PAIRING, "processed"))))
     return retry.replay_pairs(materialize(retry.replay_outcomes(recoded)))
 
 

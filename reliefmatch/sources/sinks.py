@@ -9,8 +9,10 @@ cannot enforce them.
 from __future__ import annotations
 
 import logging
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from .. import schemas as S
@@ -42,14 +44,17 @@ def append_table(df: DataFrame, path: str, schema, required) -> DataFrame:
     """Append ``df`` to the table at ``path`` and return the refused rows.
 
     Rows missing a required column are not written; they are counted in the
-    log and returned so the caller can store or inspect them.
+    log, during the same pass, and returned so the caller can store or inspect
+    them.
     """
     path = _require(path, "output")
-    good, refused = split_required(conform(df, schema), required)
-    good.write.mode("append").parquet(path)
-    n_refused = refused.count()
-    if n_refused:
-        log.warning("refused %d rows without %s for %s", n_refused, ", ".join(required), path)
+    rows = conform(df, schema)
+    refused = split_required(rows, required)[1]
+    complete = reduce(and_, (F.col(c).isNotNull() for c in required))
+    seen = Observation()
+    split_required(rows.observe(seen, F.count_if(~complete).alias("refused")), required)[0].write.mode("append").parquet(path)
+    if seen.get.get("refused"):
+        log.warning("refused %d rows without %s for %s", seen.get["refused"], ", ".join(required), path)
     return refused
 
 
@@ -73,7 +78,3 @@ def publish_feed(messages: DataFrame, out_dir: str, topic_col: str = "topic") ->
     out_dir = _require(out_dir, "output")
     (messages.select(topic_col, "msg_id", "arrival_ts", "value")
      .write.mode("append").partitionBy(topic_col).parquet(out_dir))
-
-
-def feed_folder(out_dir: str, topic: str, topic_col: str = "topic") -> str:
-    return f"{out_dir.rstrip('/')}/{topic_col}={topic}"

@@ -124,3 +124,21 @@ def test_encode_then_decode_gives_same_fields(spark):
     null_case = [c for c, _ in CASES].index("message null")
     assert "message" in payloads[null_case] and payloads[null_case]["message"] is None
     assert payloads[null_case]["type"] == "affected"
+
+
+def test_only_standard_json_and_numbers_as_written(spark):
+    """Payloads made up for the test."""
+    key = '"city":"a","necessity":"b","disponibility":"c"'
+    cases = {
+        "{'city':'a','necessity':'b','disponibility':'c'}": ("bad_json", None),
+        f'{{{key},"latitude":NaN}}': ("bad_json", None), f'{{{key},"latitude":+INF}}': ("bad_json", None),
+        f'{{{key},"longitude":Infinity}}': ("bad_json", None),
+        f'{{{key},"phone":12.50}}': (None, "12.50"), f'{{{key},"phone":1e3}}': (None, "1e3"),
+        f'{{{key},"phone":{"1234567890" * 4}}}': (None, "1234567890" * 4),
+        f'{{{key},"phone":7.10,"message":"\\"phone\\": 8"}}': (None, "7.10"),
+        f'{{"phone":1.0,{key},"phone":2.0}}': (None, "2.0"), f'{{{key},"phone":true}}': (None, "true"),
+    }
+    rows = [(i, "affected", None, text.encode()) for i, text in enumerate(cases)]
+    feeds = spark.createDataFrame(rows, "msg_id long, side string, arrival_ts timestamp, value binary")
+    got = {r.msg_id: (r.reason, None if r.reason else r.phone) for r in decode_feeds(feeds).collect()}
+    assert list(got[i] for i in sorted(got)) == list(cases.values())

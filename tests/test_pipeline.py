@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from reliefmatch.operators import retry, rounds
 from reliefmatch.operators.decode import decode_feeds, records_of
 from reliefmatch.plans import feeds, matching, pipeline, registration
 from reliefmatch.sources import sinks
-from reliefmatch.sources.tables import read_feed_paths
+from reliefmatch.sources.tables import read_feed_paths, read_feeds
 
 from conftest import data_dir
 
@@ -53,28 +54,49 @@ def test_sink_refuses_rows_without_required_columns(spark, scratch):
         pipeline.run_replay(spark, data_dir(SCALE), "", f"{scratch}/u", f"{scratch}/q")
 
 
-def test_republished_retries_decode_back(spark, scratch):
+def test_one_round_stores_all_it_yields(spark, scratch):
     base = data_dir(SCALE)
-    pipeline.run_republish(spark, base, scratch)
-    published = spark.read.schema(pipeline.REPUBLISHED).parquet(scratch)
-    recs = feeds.records(spark, base)
-    lonely = rounds.single_round_records(recs).where("outcome = 'retry'")
-    assert published.count() == lonely.count()
-    # new ids never collide with delivered ones, and arrive no earlier than the round's window end
-    assert published.select("msg_id").distinct().count() == published.count()
-    assert published.join(recs.select("msg_id"), "msg_id").count() == 0
-    # read back through the feed folders, the records carry the same fields with one more attempt
-    again = records_of(decode_feeds(read_feed_paths(spark, f"{scratch}/side=affected", f"{scratch}/side=volunteer")))
+    loc = pipeline.run_round(spark, base, scratch)
+    flagged = rounds.with_partners(feeds.records(spark, base))
+    unpaired = rounds.unpaired_records(flagged)
+    expired, retries = unpaired.where("outcome = 'expired'"), unpaired.where("outcome = 'retry'")
+
+    # every record is in a pair, among the expired or among the retries
+    assert _rows(spark.read.schema(S.MATCHED).parquet(loc["matched"])) == _rows(
+        matching.window_match(spark, base), S.MATCHED.names)
+    assert spark.read.parquet(loc["unmatched"]).count() == expired.count()
+    assert spark.read.parquet(loc["quarantine"]).count() == feeds.decode_rejects(spark, base).count()
+    assert flagged.where("paired").count() + unpaired.count() == feeds.records(spark, base).count()
+
+    # retries read back as feeds, with the same fields, one more attempt and ids that no delivery has
+    folders = [f"{loc['feeds']}/side={side}" for side in S.SIDES]
+    assert spark.read.parquet(folders[0]).columns == S.FEED.names
+    published = spark.read.parquet(loc["published"])
+    again = records_of(decode_feeds(read_feed_paths(spark, *folders)))
     got = again.join(published.select("msg_id", "source_msg_id"), "msg_id")
-    cols = ["side", "record_id", "timestamp", "name", "phone", "category", "message", "necessity", "city",
-            "disponibility", "latitude", "longitude", "processed"]
-    want = lonely.select(F.col("msg_id").alias("source_msg_id"), *cols)
-    assert _rows(got.select("source_msg_id", *cols)) == _rows(want)
-    late = published.join(lonely.select(F.col("msg_id").alias("source_msg_id"), "w"), "source_msg_id").where(
+    cols = [c for c in S.RECORD_COLUMNS if c not in ("msg_id", "arrival_ts")]
+    assert _rows(got.select("source_msg_id", *cols)) == _rows(retries.select("msg_id", *cols))
+    assert published.select("msg_id").distinct().count() == published.count()
+    assert published.join(read_feeds(spark, base), "msg_id").count() == 0
+    early = got.join(retries.select(F.col("msg_id").alias("source_msg_id"), "w"), "source_msg_id").where(
         F.unix_micros("arrival_ts") < (F.col("w") + 1) * 60_000_000)
-    assert late.count() == 0
+    assert early.count() == 0
     payload = json.loads(published.first().payload)
-    assert payload["type"] in ("affected", "volunteer") and payload["processed"] >= 1
+    assert payload["type"] in S.SIDES and payload["processed"] >= 1
+
+
+def test_stored_round_equals_tagged_outcomes(spark):
+    base = data_dir("sf0.001")
+    stored = Counter(r.destination.replace("affected_feed", "retry").replace("volunteer_feed", "retry")
+                     .replace("unmatched", "expired") for r in pipeline.store_round(spark, base).collect())
+    assert stored == Counter(r.outcome for r in matching.single_round(spark, base).collect())
+
+
+def test_whole_job_reports_its_tables(spark):
+    base = data_dir("sf0.001")
+    assert {r.table_name: r.rows for r in pipeline.matching_pipeline(spark, base).collect()} == {
+        "quarantine": feeds.decode_rejects(spark, base).count(), "matched": matching.replay_match(spark, base).count(),
+        "unmatched": matching.replay_unmatched(spark, base).count()}
 
 
 def test_registration_intake_publishes_readable_feeds(spark, scratch):

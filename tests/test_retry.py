@@ -117,7 +117,7 @@ def test_stored_feeds_match_model(spark):
 def test_single_round_accounts_for_every_record(spark):
     recs = feeds.records(spark, data_dir("sf0.001"))
     total = recs.count()
-    sr = rounds.single_round(recs)
+    sr = rounds.single_round(rounds.with_partners(recs))
     in_pairs = sr.where("outcome = 'matched'")
     paired = (in_pairs.select(F.col("affected_msg_id").alias("m")).distinct().count()
               + in_pairs.select(F.col("volunteer_msg_id").alias("m")).distinct().count())
