@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas as S
 from ..functions.text import strip_ws
+from ..functions.text import ISO_SECONDS_Z
 from ..sources.tables import read_table
 from .registration import strip_sql
 
@@ -98,10 +99,16 @@ def _matched_phones(match_log: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def search_counts(lookups: DataFrame, match_log: DataFrame, expired_log: DataFrame) -> DataFrame:
-    """Per search: matched and expired row counts for the typed phone and a status."""
-    m = _matched_phones(match_log, []).groupBy("__phone").agg(F.count(F.lit(1)).alias("__nm"))
-    u = (expired_log.where(F.col("phone").isNotNull())
-         .groupBy(F.col("phone").alias("__phone")).agg(F.count(F.lit(1)).alias("__nu")))
+    """Per search: matched and expired row counts for the typed phone and a status.
+
+    The result tables are cut down to the searched phones before anything is
+    counted, so a few searches never aggregate a whole table.
+    """
+    wanted = lookups.select(F.col("phone_input").alias("__phone")).where("__phone != ''").distinct()
+    m = (_matched_phones(match_log, []).join(wanted, "__phone", "left_semi")
+         .groupBy("__phone").agg(F.count(F.lit(1)).alias("__nm")))
+    u = (expired_log.select(F.col("phone").alias("__phone")).join(wanted, "__phone", "left_semi")
+         .groupBy("__phone").agg(F.count(F.lit(1)).alias("__nu")))
     q = lookups.withColumn("__phone", F.col("phone_input"))
     j = q.join(m, "__phone", "left").join(u, "__phone", "left")
     refused = F.col("phone_input") == ""
@@ -122,6 +129,30 @@ def phone_search(spark: SparkSession, base_dir: str) -> DataFrame:
                          read_table(spark, base_dir, "expired_log"))
 
 
+def phone_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored numbers for searches that found nothing: written differently, or one digit off.
+
+    Only the last nine digits count. Each number is filed nine times, with one
+    digit masked at a time: numbers that differ in one digit share exactly the
+    entry that masks it, and equal numbers share all nine, of which one counts.
+    """
+    def filed(df: DataFrame, phone: str, name: str) -> DataFrame:
+        digits = F.regexp_replace(phone, "[^0-9]", "")
+        masks = F.array(*[F.struct(F.lit(i).alias("masked"), F.concat(
+            F.col(name).substr(1, i - 1), F.lit("*"), F.col(name).substr(i + 1, 9 - i)).alias("entry")) for i in range(1, 10)])
+        return (df.where(F.length(digits) >= 9).withColumn(name, F.right(digits, F.lit(9)))
+                .select("*", F.inline(masks)))
+
+    searches = phone_search(spark, base_dir).where("status = 'neither'").select("lookup_id", "phone_input")
+    phones = (_matched_phones(read_table(spark, base_dir, "match_log"), []).unionByName(
+        read_table(spark, base_dir, "expired_log").select(F.col("phone").alias("__phone")))
+        .distinct().withColumnRenamed("__phone", "suggested_phone"))
+    met = filed(searches, "phone_input", "typed").join(filed(phones, "suggested_phone", "stored"), ["masked", "entry"])
+    differs = F.col("typed") != F.col("stored")
+    return met.where(differs | (F.col("masked") == 1)).select("lookup_id", "suggested_phone",
+                                                              differs.cast("bigint").alias("differing_digits"))
+
+
 def _searches(spark: SparkSession, base_dir: str) -> DataFrame:
     return (read_table(spark, base_dir, "phone_lookups").where(F.col("phone_input") != "")
             .select("lookup_id", F.col("phone_input").alias("__phone")))
@@ -185,6 +216,36 @@ def identical_result_rows(spark: SparkSession, base_dir: str) -> DataFrame:
                        (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"), "max_copies")
 
 
+# What a row of each result table must satisfy; a null answer is a failure.
+PHONE = r"^\+34-[0-9]{9}\z"
+TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
+
+
+def result_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of both result tables that break a rule, per table and rule; one pass over each table."""
+    latitude, longitude = F.col("affected_latitude"), F.col("affected_longitude")
+    position = {"half_position": latitude.isNull() == longitude.isNull(),
+                "failed_geocode": ~F.coalesce(latitude.between(-0.005, 0.005) & longitude.between(-0.005, 0.005), F.lit(False))}
+    written = F.col("timestamp").rlike(TIMESTAMP) & F.try_to_timestamp("timestamp", F.lit(ISO_SECONDS_Z)).isNotNull()
+    rules = {
+        "match_log": position | {
+            "phone_format": F.col("affected_phone").rlike(PHONE) & F.col("volunteer_phone").rlike(PHONE),
+            "missing_key": F.col("city").isNotNull() & F.col("necessity").isNotNull() & F.col("disponibility").isNotNull()},
+        "expired_log": position | {
+            "phone_format": F.col("phone").rlike(PHONE), "bad_type": F.col("type").isin(*S.SIDES),
+            "too_few_attempts": F.col("processed") >= 7,
+            "timestamp_format": F.col("timestamp").isNull() | (F.col("timestamp") == "") | written},
+    }
+    parts = []
+    for table, kept in rules.items():
+        failures = [F.struct(F.lit(name).alias("check_name"), F.count_if(~F.coalesce(rule, F.lit(False))).alias("failures"))
+                    for name, rule in kept.items()]
+        counted = read_table(spark, base_dir, table).agg(F.count(F.lit(1)).alias("rows_checked"), F.array(*failures).alias("f"))
+        parts.append(counted.select(F.lit(table).alias("table_name"), "rows_checked", F.inline("f"))
+                     .select("table_name", "check_name", "rows_checked", "failures"))
+    return parts[0].unionByName(parts[1])
+
+
 # Reference SQL (DuckDB dialect) over the stored tables, used by the tests.
 
 GEOLOCATED_ALERTS_SQL = """

@@ -66,15 +66,18 @@ def run_stream_phone_search(spark: SparkSession, lookups_path: str, match_log_pa
                             max_files_per_trigger: int | None = None, available_now: bool = True) -> str:
     """Answer phone searches as they arrive against the stored result tables.
 
-    A stream-static join: each micro-batch of searches is joined to per-phone
-    counts of the two tables, so no search scans a table.
+    Each micro-batch of searches is answered like a stored table of searches,
+    into a folder named by its number, so a repeated batch replaces its answers.
     """
     require(input=lookups_path, matched=match_log_path, unmatched=expired_log_path, output=out_dir,
             checkpoint=checkpoint_dir)
     lookups = stream_table(spark, lookups_path, S.PHONE_LOOKUPS, max_files_per_trigger)
-    answers = search_counts(lookups, read_path(spark, match_log_path, S.MATCHED),
-                            read_path(spark, expired_log_path, S.UNMATCHED))
-    q = start(answers, f"{checkpoint_dir.rstrip('/')}/search", path=out_dir, available_now=available_now)
+    matched, expired = read_path(spark, match_log_path, S.MATCHED), read_path(spark, expired_log_path, S.UNMATCHED)
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        search_counts(batch, matched, expired).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch_id={batch_id}")
+
+    q = start(lookups, f"{checkpoint_dir.rstrip('/')}/search", foreach_batch=answer, available_now=available_now)
     if available_now:
         run_until_caught_up(q)
     return out_dir
