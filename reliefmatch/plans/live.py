@@ -69,7 +69,8 @@ def _match_log(spark: SparkSession, base_dir: str, purpose: str) -> dict[str, st
 
 def stream_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deliveries that the live matching job set aside because they came behind its watermark."""
-    return spark.read.schema(matching.LATE).parquet(_match_log(spark, base_dir, "stream_late_rows")["late"])
+    late = _match_log(spark, base_dir, "stream_late_rows")["late"]
+    return spark.read.schema(matching.LATE).parquet(late).select(matching.LATE.names)
 
 
 def live_matching(spark: SparkSession, base_dir: str) -> DataFrame:
