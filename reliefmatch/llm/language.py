@@ -18,6 +18,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .storage import fetched
+
 UNKNOWN = "und"
 GRAM_ORDERS = (5, 4, 3, 2, 1)
 # Scores of unseen words kept per worker, so that memory stays bounded whatever the vocabulary.
@@ -126,7 +128,7 @@ def train_language_model(docs: DataFrame, text_col: str = "text", lang_col: str
     index: list[dict[str, int]] = []
     tables = []
     for counts, name in ((words, "word"), (grams, "gram")):
-        seen = counts.filter(F.col("n") >= min_count).toPandas()
+        seen = fetched(counts.filter(F.col("n") >= min_count))
         names = {x: i for i, x in enumerate(sorted(seen[name].unique()))}
         table = np.full((len(names), len(languages)), 0.5, dtype=np.float64)
         table[seen[name].map(names).to_numpy(dtype=int), seen["lang"].map(column).to_numpy(dtype=int)] += seen["n"]

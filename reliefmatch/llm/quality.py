@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .storage import stored
+from .storage import fetched, stored
 
 DIM = 64          # length of all vectors; a power of two
 NONZERO = 4       # entries of +1 or -1 in an index vector
@@ -123,9 +123,9 @@ _COLUMNS = [f"v{i}" for i in range(DIM)]
 def learn_word_vectors(texts: DataFrame, min_count: int = 5) -> Encoder:
     """Random-indexing vectors of all words seen ``min_count`` times or more, at unit length."""
     schema = ", ".join(f"{c} float" for c in _COLUMNS) + ", word string, n long"
-    learned = (texts.mapInPandas(_context_sums, schema).groupBy("word")
-               .agg(F.sum("n").alias("n"), *[F.sum(c).cast("float").alias(c) for c in _COLUMNS])
-               .filter(F.col("n") >= min_count).toPandas().sort_values("word"))
+    learned = fetched(texts.mapInPandas(_context_sums, schema).groupBy("word")
+                      .agg(F.sum("n").alias("n"), *[F.sum(c).cast("float").alias(c) for c in _COLUMNS])
+                      .filter(F.col("n") >= min_count)).sort_values("word")
     vectors = learned[_COLUMNS].to_numpy(dtype=np.float32)
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     # The last row, reached with -1, stands for words without a vector.
@@ -211,8 +211,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
               .join(F.broadcast(picked), "id").select("text", "label"))
     sample = stored(sample, "labelled-texts")
     encoder = learn_word_vectors(sample)
-    seen = _encoded(sample.withColumnRenamed("text", ENCODED), encoder, "label double, vector array<float>",
-                    lambda batch, v: pd.DataFrame({"label": batch["label"], "vector": list(v)})).toPandas()
+    seen = fetched(_encoded(sample.withColumnRenamed("text", ENCODED), encoder, "label double, vector array<float>",
+                            lambda batch, v: pd.DataFrame({"label": batch["label"], "vector": list(v)})))
     if seen.empty:
         width = 4 * DIM
         return encoder, Network(np.zeros(width), np.ones(width), np.zeros((width, 1)), np.zeros(1), np.zeros(1),

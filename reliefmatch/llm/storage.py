@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from ..session import fresh_location
@@ -17,3 +18,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_location(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def fetched(df: DataFrame) -> pd.DataFrame:
+    """A result of bounded size on the driver, moved in columns rather than as Python rows."""
+    return df.toArrow().to_pandas()
