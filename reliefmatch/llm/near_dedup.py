@@ -7,11 +7,11 @@ no longer lower any slot, so long texts need a single pass. Because the ranks of
 shingle are a permutation rather than independent draws, the signatures vary less
 than those of plain MinHash.
 
-Texts that agree on a band of slots share a *bucket*. Comparing all texts of a bucket
-with each other would grow with its square, so a bucket is settled by pivots: its most
-typical text is compared with all others, those that link join its group, and only
-buckets that still hold different groups go on, with more pivots. Every pair of a
-bucket ends up compared or in the same group, so no link is lost.
+Texts that agree on a band of slots share a *bucket*. Within a bucket, short sketches of
+the signatures tell texts that may be alike from those that only share a passage; texts
+joined that way form a *family*. Families are small and close, and within each all
+texts are compared by their full shingle sets. Both steps work inside tasks and return
+one row per text, never the pairs.
 """
 
 from __future__ import annotations
@@ -25,12 +25,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
+from .pieces import by_piece, into_pieces, pairs_within, piece_numbers, smallest_linked, whole_pieces
 from .storage import stored
 
 # A pair at the threshold shares no band with a probability of 2e-5 (80 %) and 4e-8 (85 %).
 BANDS, BAND_SLOTS = 36, 6
 SLOTS = BANDS * BAND_SLOTS
-PIVOT_GROWTH = 4
+# Slots whose last byte is compared within buckets, and how far below the threshold their agreement may fall:
+# a pair at the threshold falls so far with a probability below 1e-7.
+SKETCH, MARGIN = 96, 0.2
+BUCKET_CHUNK, FAMILY_CHUNK = 2048, 512
 
 _STEP = 0x9E3779B97F4A7C15
 _ODD = np.uint64(_STEP)
@@ -93,77 +97,81 @@ def bands_of(signature: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _sketches(docs: DataFrame, words: int) -> DataFrame:
-    """Per text: the size of its set, two sums that identify the set, and its bucket keys."""
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _signatures(docs: DataFrame, words: int) -> DataFrame:
+    """Per text: the size of its set, two sums that identify the set, its bucket keys and its sketch."""
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for text in batch["text"]:
                 shingles = shingles_of(text, words)
                 identity = np.array([shingles.sum(dtype=np.uint64), _mix(shingles * _ODD).sum(dtype=np.uint64)])
-                bands = bands_of(signature_of(shingles)) if len(shingles) else None
-                out.append((len(shingles), *identity.astype(np.uint64).view(np.int64), bands))
-            n, one, two, bands = zip(*out) if out else ([], [], [], [])
-            yield pd.DataFrame({"id": batch["id"], "n_shingles": n, "set_1": one, "set_2": two, "bands": bands})
-
-    id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInPandas(sketch, f"id {id_type}, n_shingles long, set_1 long, set_2 long, bands array<long>")
-
-
-def _shingle_sets(docs: DataFrame, words: int) -> DataFrame:
+                signature = signature_of(shingles)
+                out.append((len(shingles), *identity.astype(np.uint64).view(np.int64), bands_of(signature),
+                            signature[:SKETCH].astype(np.uint8).tobytes()))
+            columns = ["n_shingles", "set_1", "set_2", "bands", "sketch"]
+            yield batch[["id"]].assign(**dict(zip(columns, map(list, zip(*out)) if out else [[]] * 5)))
+
+    return docs.mapInPandas(sign, f"id {docs.schema['id'].dataType.simpleString()}, n_shingles long, set_1 long, "
+                                  "set_2 long, bands array<long>, sketch binary")
+
+
+def _alike(rows: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Whole pieces of buckets: every text whose sketch comes near another, with the smallest id of those it reaches."""
+    sketches = np.frombuffer(b"".join(rows["sketch"]), dtype=np.uint8).reshape(len(rows), SKETCH)
+    agree = least * SKETCH
+
+    def block(i: slice, j: slice) -> np.ndarray:
+        same = np.zeros((i.stop - i.start, j.stop - j.start), dtype=np.uint8)
+        for slot in range(SKETCH):
+            same += sketches[i, slot, None] == sketches[None, j, slot]
+        return same >= agree
+
+    a, b = pairs_within(piece_numbers(rows), lambda i, j: (sketches[i] == sketches[j]).sum(axis=1) >= agree, block)
+    ids = rows["id"].to_numpy()
+    root = smallest_linked(ids, a, b)
+    return pd.DataFrame({"a": ids, "b": root})[root != ids].drop_duplicates()
+
+
+def _linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> pd.DataFrame:
+    """Texts compared by their full sets: each linked one with the smallest id it reaches."""
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Shingles that all texts share add the same to every pair, and those of one text nothing.
+    shared = np.full((len(sets), len(sets)), float((count == len(sets)).sum()), dtype=np.float32)
+    telling = np.flatnonzero((count > 1) & (count < len(sets)))
+    place = np.full(len(count), -1)
+    place[telling] = np.arange(len(telling))
+    column = place[column]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    for start in range(0, len(telling), 4096):
+        part = slice(*np.searchsorted(column, [start, start + 4096]))
+        holds = np.zeros((len(sets), 4096), dtype=np.float32)
+        holds[owner[part], column[part] - start] = 1
+        shared += holds @ holds.T
+    together = sizes[:, None] + sizes[None, :] - shared.astype(np.int64)
+    a, b = np.nonzero(np.triu(100 * shared.astype(np.int64) >= percent * together, 1))
+    root = smallest_linked(ids, a, b)
+    return pd.DataFrame({"a": ids, "b": root})[root != ids]
+
+
+def _family_links(texts: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between the texts of each family ``(id, key)``, as ``(a, b)``."""
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"],
-                                "shingles": [shingles_of(t, words).view(np.int64) for t in batch["text"]]})
-
-    return docs.mapInPandas(collect, f"id {docs.schema['id'].dataType.simpleString()}, shingles array<long>")
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets overlap enough."""
-    def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            linked = []
-            for a, b in zip(batch["set_a"], batch["set_b"]):
-                shared = len(np.intersect1d(a, b, assume_unique=True))
-                linked.append(100 * shared >= percent * (len(a) + len(b) - shared))
-            yield batch.loc[np.array(linked, dtype=bool), ["a", "b"]]
-
-    sides = [sets.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in ("a", "b")]
-    id_type = pairs.schema["a"].dataType.simpleString()
-    return (pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "set_a", "set_b")
-            .mapInPandas(confirm, f"a {id_type}, b {id_type}"))
-
+            yield batch[["id"]].assign(shingles=[shingles_of(t, words).view(np.int64) for t in batch["text"]])
 
-def _groups_of_buckets(buckets: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """Compare the texts that share buckets until every bucket is settled; the groups of all linked texts.
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for whole in whole_pieces(batches):
+            for _, rows in whole.groupby(piece_numbers(whole)):
+                yield _linked(rows["id"].to_numpy(), list(rows["shingles"]), percent)
 
-    ``links`` holds the links known before.
-
-    ``buckets`` has one row per key and text, with the text's ``weight``: texts
-    that share large buckets are typical of their group and make good pivots.
-    """
-    rows, pivots, groups = buckets.withColumn("root", F.col("id")), 1, None
-    while True:
-        open_keys = rows.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
-        rows = stored(rows.join(open_keys.select("key"), "key"), "buckets")
-        if rows.isEmpty():
-            return components(links) if groups is None else groups
-        best = F.max(F.struct("weight", "id", "root"))
-        chosen = stored(rows.groupBy("key", F.pmod(F.xxhash64("id"), F.lit(pivots)).alias("part"))
-                        .agg(best.alias("pivot")).select("key", "pivot.id", "pivot.root"), "pivots")
-        pairs = (rows.select("key", "id", "root")
-                 .join(chosen.select("key", F.col("id").alias("pivot"), F.col("root").alias("pivot_root")), "key")
-                 .filter("root != pivot_root")
-                 .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct())
-        found = stored(_confirmed(pairs, sets, percent), "links")
-        links = links.unionByName(found)
-        # Pivots have met all others of their bucket; what is left must be compared among itself.
-        rest = rows.drop("root").join(chosen.select("key", "id"), ["key", "id"], "left_anti")
-        groups = components(links)
-        rows = stored(rest.join(groups.withColumnRenamed("node", "id"), "id", "left")
-                      .withColumn("root", F.coalesce("root", "id")), "buckets")
-        pivots *= PIVOT_GROWTH
+    id_type = texts.schema["id"].dataType.simpleString()
+    sets = stored(texts.join(families.select("id"), "id", "left_semi")
+                  .mapInPandas(collect, f"id {id_type}, shingles array<long>"), "shingle-sets")
+    pieces = into_pieces(families, FAMILY_CHUNK, "families").join(sets, "id")
+    return by_piece(pieces).select("id", "key", "piece", "shingles").mapInPandas(compare, f"a {id_type}, b {id_type}")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -180,26 +188,30 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
       ignored; an empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sketches = stored(_sketches(texts, words), "sketches")
+    signed = stored(_signatures(texts, words), "signatures")
 
     # Equal sets link at once, and only the smallest id of each goes on.
     identity = ["set_1", "set_2", "n_shingles"]
-    usable = sketches.filter("n_shingles > 0 and id is not null")
+    usable = signed.filter("n_shingles > 0 and id is not null")
     equal = stored(usable.groupBy(*identity).agg(F.min("id").alias("first"), F.count("*").alias("n"))
                    .filter("n > 1").drop("n"), "equal-sets")
     copies = stored(usable.select("id", *identity).join(equal, identity).filter("id != first")
                     .select(F.col("id").alias("a"), F.col("first").alias("b")), "copies")
 
-    keys = (usable.join(copies.select(F.col("a").alias("id")), "id", "left_anti")
-            .select("id", F.explode("bands").alias("key")))
-    shared = keys.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
-    buckets = stored(keys.join(shared, "key"), "buckets")
-    buckets = buckets.join(buckets.groupBy("id").agg(F.sum("size").alias("weight")), "id").select("key", "id", "weight")
-    buckets = stored(buckets, "buckets")
-    sets = stored(_shingle_sets(texts.join(buckets.select("id").distinct(), "id", "left_semi"), words), "shingle-sets")
+    single = usable.join(copies.select(F.col("a").alias("id")), "id", "left_anti")
+    buckets = into_pieces(single.select("id", F.explode("bands").alias("key")), BUCKET_CHUNK, "buckets")
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for whole in whole_pieces(batches):
+            yield _alike(whole, percent / 100 - MARGIN)
 
-    groups = _groups_of_buckets(buckets, sets, copies, percent)
+    id_type = texts.schema["id"].dataType.simpleString()
+    alike = stored(by_piece(buckets.select("id", "key", "piece").join(usable.select("id", "sketch"), "id"))
+                   .mapInPandas(compare, f"a {id_type}, b {id_type}").distinct(), "alike")
+    families = components(alike).select(F.col("node").alias("id"), F.col("root").alias("key"))
+    links = stored(copies.unionByName(_family_links(texts, families, words, percent)), "links")
+    groups = components(links)
     component = F.coalesce("root", "id")
-    return (sketches.select("id", "n_shingles").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    return (signed.select("id", "n_shingles").join(groups.withColumnRenamed("node", "id"), "id", "left")
             .select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
                     F.col("id").eqNullSafe(component).alias("kept")))

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from .storage import stored
+from .pieces import by_piece, into_pieces, pairs_within, piece_numbers, smallest_linked, whole_pieces
+from .storage import fetched, stored
 
 PIVOTS = 128        # reference points, the only sample the index is fitted to
 NEAREST = 6         # pivots that describe a vector
@@ -40,7 +41,7 @@ def unit_vectors(embeddings: pd.Series) -> np.ndarray:
 
 def choose_pivots(vectors: DataFrame) -> np.ndarray:
     """Reference points: distinct vectors, the first ``PIVOTS`` in the order of a hash of their values."""
-    rows = vectors.select("embedding").orderBy(F.xxhash64("embedding"), "embedding").limit(PIVOTS).toPandas()
+    rows = fetched(vectors.select("embedding").orderBy(F.xxhash64("embedding"), "embedding").limit(PIVOTS))
     return unit_vectors(rows["embedding"]) if len(rows) else np.zeros((0, 0))
 
 
@@ -70,60 +71,20 @@ def reporting_list(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return key
 
 
-def close_pairs(units: np.ndarray, lists: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers of all pairs within a list (equal, neighbouring values in ``lists``) with cosine ``least`` or more."""
-    starts = np.flatnonzero(np.diff(lists, prepend=lists[:1] - 1))
-    sizes = np.diff(starts, append=len(lists))
-    found = [(np.zeros(0, dtype=np.int64),) * 2]
-    short = np.repeat(sizes <= 32, sizes)
-    for step in range(1, min(32, int(sizes.max(initial=0)))):  # all short lists at once, by distance within the list
-        rows = np.flatnonzero((lists[:-step] == lists[step:]) & short[:-step])
-        rows = rows[np.einsum("ij,ij->i", units[rows], units[rows + step]) >= least]
-        found.append((rows, rows + step))
-    for start, size in zip(starts[sizes > 32], sizes[sizes > 32]):
-        own = units[start:start + size]
-        for at in range(0, size, CHUNK):
-            a, b = np.nonzero(own[at:at + CHUNK] @ own[at:].T >= least)
-            found.append((start + at + a[a < b], start + at + b[a < b]))
-    return tuple(np.concatenate(x) for x in zip(*found))
-
-
 def _link_lists(rows: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Links that the lists in ``rows`` (sorted, whole) report: ``id``, ``links`` and the ``root`` of its group."""
-    nearest = np.vstack(rows["nearest"].to_numpy())
-    chunk, piece = rows["chunk"].to_numpy(), rows["piece"].to_numpy()
-    key, ids, copies = rows["key"].to_numpy(), rows["id"].to_numpy(), rows["copies"].to_numpy()
-    lists = np.cumsum((np.diff(key, prepend=key[:1]) != 0) | (np.diff(piece, prepend=piece[:1]) != 0))
-    a, b = close_pairs(unit_vectors(rows["embedding"]), lists, least)
+    """Links that whole pieces of lists report: ``id``, ``links`` and the ``root`` of its group."""
+    units, nearest = unit_vectors(rows["embedding"]), np.vstack(rows["nearest"].to_numpy())
+    chunk, key = rows["chunk"].to_numpy(), rows["key"].to_numpy()
+    ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
+    a, b = pairs_within(piece_numbers(rows), lambda i, j: np.einsum("ij,ij->i", units[i], units[j]) >= least,
+                        lambda i, j: units[i] @ units[j].T >= least)
     # A piece between two chunks leaves pairs within either of them to other pieces.
     own = (rows["within"].to_numpy()[a] | (chunk[a] != chunk[b])) & (reporting_list(nearest[a], nearest[b]) == key[a])
     a, b = a[own], b[own]
     links = np.bincount(a, copies[b], len(rows)) + np.bincount(b, copies[a], len(rows))
-    root = ids.copy()
-    while True:  # spread the smallest id over the links until nothing changes
-        low = np.minimum(root[a], root[b])
-        if (low == root[a]).all() and (low == root[b]).all():
-            break
-        np.minimum.at(root, a, low)
-        np.minimum.at(root, b, low)
     linked = links > 0
-    return pd.DataFrame({"id": ids[linked], "links": links[linked].astype(np.int64), "root": root[linked]})
-
-
-def _whole_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Re-cut sorted batches so that no list is split between two of them."""
-    held: list[pd.DataFrame] = []
-    for batch in batches:
-        if batch.empty:
-            continue
-        last = batch.iloc[-1]
-        open_from = int(((batch["key"] != last["key"]) | (batch["piece"] != last["piece"])).sum())
-        if open_from:
-            yield pd.concat([*held, batch.iloc[:open_from]], ignore_index=True)
-            held = []
-        held.append(batch.iloc[open_from:])
-    if held:
-        yield pd.concat(held, ignore_index=True)
+    return pd.DataFrame({"id": ids[linked], "links": links[linked].astype(np.int64),
+                         "root": smallest_linked(ids, a, b)[linked]})
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -168,21 +129,13 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
         describe, f"id {id_type}, copies long, embedding array<double>, nearest array<smallint>, keys array<long>"),
         "described-vectors")
     entries = described.select("id", F.explode("keys").alias("key"))
-    chunks = stored(entries.groupBy("key").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"), F.count("*").alias("n"))
-                    .filter("n > 1").drop("n"), "lists")
-    chunk = F.pmod(F.xxhash64("id"), F.col("chunks"))
-    pieces = (stored(entries.join(chunks, "key"), "list-entries").withColumn("chunk", chunk)
-              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
-              .select("id", "key", "chunk", (F.col("chunk") == F.col("other")).alias("own"),
-                      (F.least("chunk", "other") * F.col("chunks") + F.greatest("chunk", "other")).alias("piece")))
-    # A chunk meets itself in the piece where both numbers are equal.
-    pieces = pieces.withColumnRenamed("own", "within").join(described.drop("keys"), "id")
+    pieces = into_pieces(entries, CHUNK, "list-entries").join(described.drop("keys"), "id")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for whole in _whole_lists(batches):
+        for whole in whole_pieces(batches):
             yield _link_lists(whole, least_cosine)
 
-    found = stored(pieces.repartition("key", "piece").sortWithinPartitions("key", "piece").mapInPandas(
+    found = stored(by_piece(pieces).mapInPandas(
         compare, f"id {id_type}, links long, root {id_type}"), "vector-links")
     groups = components(found.select(F.col("id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "first")
     links = found.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links"))
