@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .storage import stored
+from .storage import fetched, stored
 
 SHIPPED_WORDS = 100_000     # frequent words whose counts are shipped to every task
 OWN_SYMBOLS = 20_000        # of these, the ones that states emit as symbols of their own
@@ -32,7 +32,8 @@ END = OWN_SYMBOLS + ENDINGS  # the symbol that closes every text
 SYMBOLS = END + 1
 STATES = 12
 PIECE = 2048                # training handles longer texts piece by piece; scoring never cuts them
-BLOCK = 1 << 20             # symbols worked on at a time
+BLOCK = 1 << 19             # symbols worked on at a time
+ROWS = 1000                 # texts encoded at a time
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -71,7 +72,7 @@ def count_words(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for text in batch["text"]:
                 seen.update(tokens_of(text))
-                if len(seen) > 500_000:
+                if len(seen) > 250_000:
                     yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
                     seen.clear()
         yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
@@ -89,7 +90,7 @@ def build_vocabulary(counts: DataFrame, n_texts: int) -> Vocabulary:
         else:
             held = SHIPPED_WORDS + 1
         tokens, words = tokens + row["n"] * row["words"], words + row["words"]
-    top = counts.filter(F.col("n") >= max(least, 1)).toPandas() if least else pd.DataFrame({"word": [], "n": []})
+    top = fetched(counts.filter(F.col("n") >= max(least, 1))) if least else pd.DataFrame({"word": [], "n": []})
     top = top.assign(word=[bytes(w) for w in top["word"]]).sort_values(["n", "word"], ascending=[False, True])
     own = top["word"].iloc[:OWN_SYMBOLS]
     in_top = Counter(_ending(w) for w in own)
@@ -110,7 +111,7 @@ def encode_texts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         v = shared.value
-        for batch in batches:
+        for batch in (b.iloc[i:i + ROWS] for b in batches for i in range(0, max(1, len(b)), ROWS)):
             out = []
             for text in batch["text"]:
                 words = tokens_of(text)
@@ -235,7 +236,7 @@ def train_states(encoded: DataFrame, n_texts: int, rounds: int = 2, sample_texts
     """
     share = min(1.0, sample_texts / max(1, n_texts))
     sample = encoded.filter(F.pmod(F.xxhash64("symbols"), F.lit(1 << 20)) < share * (1 << 20)).select("symbols")
-    model = _first_model(sorted((np.asarray(s, dtype=np.int32) for s in sample.toPandas()["symbols"]),
+    model = _first_model(sorted((np.asarray(s, dtype=np.int32) for s in fetched(sample)["symbols"]),
                                 key=lambda s: s.tobytes()), sample_rounds)
     columns = [f"s{i}" for i in range(STATES)]
     schema = "symbol int, " + ", ".join(f"{c} double" for c in columns)
@@ -249,8 +250,8 @@ def train_states(encoded: DataFrame, n_texts: int, rounds: int = 2, sample_texts
             rows = np.flatnonzero(total.any(axis=1))
             yield pd.DataFrame(total[rows], columns=columns).assign(symbol=rows)
 
-        summed = (encoded.select("symbols").mapInPandas(gather, schema).groupBy("symbol")
-                  .agg(*[F.sum(c).alias(c) for c in columns]).toPandas())
+        summed = fetched(encoded.select("symbols").mapInPandas(gather, schema).groupBy("symbol")
+                         .agg(*[F.sum(c).alias(c) for c in columns]))
         counts = np.zeros((SYMBOLS + STATES + 1, STATES))
         counts[summed["symbol"]] = summed[columns]
         model = model_from_counts(counts)
