@@ -1,6 +1,7 @@
 """Near-duplicate embeddings by a pivot-permutation index.
 
-A bounded sample of the vectors serves as reference points, the *pivots*. A vector is
+A few vectors that lie well apart serve as reference points, the *pivots*: a large group of
+near copies supplies one of them, so its members agree on which pivots are near. A vector is
 described by its nearest pivots in order of closeness; like vectors see the same
 pivots. Every three of a vector's nearest pivots name an inverted list it is entered
 in, so vectors that share three pivots or more meet. Two vectors that share more than
@@ -26,6 +27,8 @@ from .pieces import by_piece, into_pieces, pairs_within, piece_numbers, smallest
 from .storage import fetched, stored
 
 PIVOTS = 128        # reference points, the only sample the index is fitted to
+CANDIDATES = 2048   # vectors they are chosen from
+APART = (0.8, 0.9)  # cosine that two pivots stay below; the second where all vectors are much alike
 NEAREST = 6         # pivots that describe a vector
 SHARED = 3          # pivots two vectors must share to meet
 CHUNK = 2048        # rows of a list compared with each other in one piece of work
@@ -39,10 +42,23 @@ def unit_vectors(embeddings: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def spread_out(units: np.ndarray) -> np.ndarray:
+    """Up to ``PIVOTS`` of the vectors, in their order, without those that are like one already taken."""
+    for limit in APART:
+        free, taken = np.ones(len(units), dtype=bool), []
+        while len(taken) < PIVOTS and free.any():
+            taken.append(int(np.argmax(free)))
+            free &= units @ units[taken[-1]] < limit
+            free[taken[-1]] = False
+        if len(taken) >= NEAREST:
+            break
+    return units[taken]
+
+
 def choose_pivots(vectors: DataFrame) -> np.ndarray:
-    """Reference points: distinct vectors, the first ``PIVOTS`` in the order of a hash of their values."""
-    rows = fetched(vectors.select("embedding").orderBy(F.xxhash64("embedding"), "embedding").limit(PIVOTS))
-    return unit_vectors(rows["embedding"]) if len(rows) else np.zeros((0, 0))
+    """Reference points that lie apart, from the first distinct vectors in the order of a hash of their values."""
+    rows = fetched(vectors.select("embedding").orderBy(F.xxhash64("embedding"), "embedding").limit(CANDIDATES))
+    return spread_out(unit_vectors(rows["embedding"])) if len(rows) else np.zeros((0, 0))
 
 
 def nearest_pivots(units: np.ndarray, pivots: np.ndarray) -> np.ndarray:

@@ -167,5 +167,26 @@ def test_vectors_equal_all_pairs(spark):
     assert all(found[i].component_id == want[i] for i in (700, 701, 716, 717))
 
 
+def links_and_recall(spark, rows: dict) -> tuple[dict, float]:
+    """The number of links of each vector at a cosine of 0.95, and the share of them that is found."""
+    links = {i: 0 for i in rows}
+    for length in {len(v) for v in rows.values()}:
+        ids = [i for i, v in rows.items() if len(v) == length]
+        units = np.array([rows[i] for i in ids])
+        units /= np.linalg.norm(units, axis=1, keepdims=True)
+        links.update(zip(ids, ((units @ units.T >= 0.95).sum(axis=1) - 1).tolist()))
+    found = near_duplicate_vectors(spark.createDataFrame(list(rows.items()), "vec_id long, embedding array<double>")).collect()
+    assert len(found) == len(rows) and all(r.n_links <= links[r.vec_id] for r in found)
+    return links, sum(r.n_links for r in found) / sum(links.values())
+
+
+def test_vectors_of_one_large_group_find_each_other(spark):
+    rng = np.random.default_rng(2)
+    centre = rng.normal(size=64)
+    rows = {i: (centre + 0.15 * rng.normal(size=64) if i % 3 == 0 else rng.normal(size=64)).tolist() for i in range(1500)}
+    links, recall = links_and_recall(spark, rows)
+    assert min(links[i] for i in range(0, 1500, 3)) > 400 and recall >= 0.97
+
+
 def test_no_vectors(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
