@@ -6,6 +6,7 @@ described by its nearest pivots in order of closeness; like vectors see the same
 pivots. Every three of a vector's nearest pivots name an inverted list it is entered
 in, so vectors that share three pivots or more meet. Two vectors that share more than
 three meet several times; the list of their three lowest shared pivots reports them.
+Vectors of each length have pivots and lists of their own.
 
 Lists are compared inside tasks, which return one row per vector (how many others it
 links to, and the smallest id of its group there), never the pairs. A long list is dealt
@@ -32,6 +33,7 @@ APART = (0.8, 0.9)  # cosine that two pivots stay below; the second where all ve
 NEAREST = 6         # pivots that describe a vector
 SHARED = 3          # pivots two vectors must share to meet
 CHUNK = 2048        # rows of a list compared with each other in one piece of work
+LISTS = PIVOTS ** SHARED  # numbers of lists for one length of vectors
 _PICKS = np.array(list(combinations(range(NEAREST), SHARED)))
 
 
@@ -55,10 +57,16 @@ def spread_out(units: np.ndarray) -> np.ndarray:
     return units[taken]
 
 
-def choose_pivots(vectors: DataFrame) -> np.ndarray:
-    """Reference points that lie apart, from the first distinct vectors in the order of a hash of their values."""
-    rows = fetched(vectors.select("embedding").orderBy(F.xxhash64("embedding"), "embedding").limit(CANDIDATES))
-    return spread_out(unit_vectors(rows["embedding"])) if len(rows) else np.zeros((0, 0))
+def choose_pivots(vectors: DataFrame) -> dict[int, np.ndarray]:
+    """Reference points that lie apart, for every length of which there are more vectors than ``PIVOTS``.
+
+    They come from the first distinct vectors of a length in the order of a hash of their values.
+    """
+    length = F.size("embedding")
+    common = fetched(vectors.groupBy(length.alias("length")).count().filter(F.col("count") > PIVOTS))["length"]
+    first = {int(n): vectors.filter(length == int(n)).select("embedding")
+             .orderBy(F.xxhash64("embedding"), "embedding").limit(CANDIDATES) for n in common}
+    return {n: spread_out(unit_vectors(fetched(rows)["embedding"])) for n, rows in first.items()}
 
 
 def nearest_pivots(units: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -88,14 +96,14 @@ def reporting_list(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _link_lists(rows: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Links that whole pieces of lists report: ``id``, ``links`` and the ``root`` of its group."""
+    """Links that whole pieces of lists report, for vectors of one length: ``id``, ``links`` and the ``root`` of its group."""
     units, nearest = unit_vectors(rows["embedding"]), np.vstack(rows["nearest"].to_numpy())
     chunk, key = rows["chunk"].to_numpy(), rows["key"].to_numpy()
     ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
     a, b = pairs_within(piece_numbers(rows), lambda i, j: np.einsum("ij,ij->i", units[i], units[j]) >= least,
                         lambda i, j: units[i] @ units[j].T >= least)
     # A piece between two chunks leaves pairs within either of them to other pieces.
-    own = (rows["within"].to_numpy()[a] | (chunk[a] != chunk[b])) & (reporting_list(nearest[a], nearest[b]) == key[a])
+    own = (rows["within"].to_numpy()[a] | (chunk[a] != chunk[b])) & (reporting_list(nearest[a], nearest[b]) == key[a] % LISTS)
     a, b = a[own], b[own]
     links = np.bincount(a, copies[b], len(rows)) + np.bincount(b, copies[a], len(rows))
     linked = links > 0
@@ -110,11 +118,11 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     Returns one row per input row: the id, ``n_links`` (other rows linked
     directly), ``component_id`` (the smallest id reachable, itself included)
     and ``kept`` (true for that smallest id). Only true links are returned; the
-    index finds nearly all of them (see the recall test).
+    index finds nearly all of them (see the recall tests).
 
     - Vectors that are null, empty, zero or hold null or non-finite components
       link with nothing.
-    - Vectors of another length than most link with exact copies only.
+    - Vectors of different lengths do not link.
     - Rows that repeat an id and its vector count as copies of each other.
       Other columns are ignored; an empty table gives an empty result.
     """
@@ -130,18 +138,16 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     distinct = stored(rows.filter("usable").groupBy(*same)
                       .agg(F.min("id").alias("first"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")),
                       "distinct-vectors")
-    lengths = distinct.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    index = distinct.filter(F.size("embedding") == (lengths["n"] if lengths else 0))
-    pivots = choose_pivots(index)
+    pivots = choose_pivots(distinct)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                nearest = nearest_pivots(unit_vectors(batch["embedding"]), pivots)
-                yield batch.assign(nearest=list(nearest.astype(np.int16)), keys=list(list_keys(nearest)))
+            for length, same in batch.groupby(batch["embedding"].map(len)):
+                nearest = nearest_pivots(unit_vectors(same["embedding"]), pivots.get(length, np.zeros((0, length))))
+                yield same.assign(nearest=list(nearest.astype(np.int16)), keys=list(list_keys(nearest) + length * LISTS))
 
     id_type = vectors.schema[id_col].dataType.simpleString()
-    described = stored(index.select(F.col("first").alias("id"), "copies", "embedding").mapInPandas(
+    described = stored(distinct.select(F.col("first").alias("id"), "copies", "embedding").mapInPandas(
         describe, f"id {id_type}, copies long, embedding array<double>, nearest array<smallint>, keys array<long>"),
         "described-vectors")
     entries = described.select("id", F.explode("keys").alias("key"))
@@ -149,7 +155,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for whole in whole_pieces(batches):
-            yield _link_lists(whole, least_cosine)
+            for _, same in whole.groupby(whole["key"] // LISTS):
+                yield _link_lists(same, least_cosine)
 
     found = stored(by_piece(pieces).mapInPandas(
         compare, f"id {id_type}, links long, root {id_type}"), "vector-links")

@@ -188,5 +188,16 @@ def test_vectors_of_one_large_group_find_each_other(spark):
     assert min(links[i] for i in range(0, 1500, 3)) > 400 and recall >= 0.97
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rng = np.random.default_rng(4)
+    rows = {}
+    for length, number in ((24, 400), (48, 300), (8, 20)):  # with pivots and, for the last, without
+        centres = rng.normal(size=(number // 4, length))
+        for i in range(number):
+            rows[len(rows)] = (centres[i % len(centres)] + 0.1 * rng.normal(size=length)).tolist()
+    links, recall = links_and_recall(spark, rows)
+    assert min(links.values()) >= 1 and recall >= 0.97
+
+
 def test_no_vectors(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
