@@ -97,6 +97,15 @@ def with_sizes(docs: DataFrame) -> DataFrame:
                        F.xxhash64(plain).alias("cluster"))
 
 
+def piece_texts(docs: DataFrame, capacity: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The text of every document in pieces of ``capacity`` words, as packing counts them, white space included."""
+    space, word = r"[\x20\x09-\x0D]*+", WORD_PATTERN + "+"
+    parts = F.regexp_extract_all("text", F.lit(f"(?:^{space})?(?:{word}{space}){{1,{capacity}}}+"), F.lit(0))
+    return (docs.select("doc_id", *keep, F.col("text").alias("whole"), F.posexplode_outer(parts).alias("at", "part"))
+            .select("doc_id", *keep, F.coalesce("at", F.lit(0)).cast("long").alias("piece"),
+                    F.coalesce("part", "whole").alias("text")))  # a text without words is one piece
+
+
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding with the number of others at a cosine of 0.95 or more, and its group."""
     return near_duplicate_vectors(corpus_table(spark, folder, "embeddings"), least_cosine=0.95)

@@ -56,6 +56,19 @@ def test_stages(spark, scratch):
         packed[r.doc_id] += r.n_words
     sizes = {r.doc_id: len(r.text.split()) for r in steps["source mixing"]}
     assert packed == Counter({i: n * sizes[i] for i, n in mixed.items()})
+    texts = {(r.doc_id, r.copy): r.text for r in steps["source mixing"]}
+    assert {(r.doc_id, r.copy): r.text for r in steps["sequence packing"]} == texts and len(texts) == sum(mixed.values())
+
+
+def test_pieces_hold_their_part_of_the_text(spark):
+    long = " \n" + "".join(f"w{i}{' ' if i % 7 else chr(10)}" for i in range(5000))
+    docs = [(1, long, None, "a", 0, 1), (1, long, None, "a", 0, 2), (1, "other text", None, "a", 0, 1),
+            (None, "no id", None, "b", 0, 1), (3, " ", None, "b", 0, 1), (4, None, None, "b", 0, 1)]
+    rows = corpus_pipeline.pack_sequences(spark, spark.createDataFrame(docs, COLUMNS + ", copy long"), "").collect()
+    assert all(len((r.text or "").split()) == r.n_words for r in rows) and len(rows) == 10
+    for copy in (1, 2):
+        pieces = sorted((r.piece, r.text) for r in rows if r.doc_id == 1 and r.copy == copy and r.text != "other text")
+        assert "".join(text for _, text in pieces) == long and len(pieces) == 3
 
 
 def test_stages_pass_an_empty_corpus(spark, scratch):
