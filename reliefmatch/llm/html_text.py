@@ -3,7 +3,8 @@
 Markup is stripped so that every block element starts a new line. Lines of menus,
 adverts, forms, comments and the like weigh nothing, as do lines made of links. Text
 lengths are summed over a sliding window of lines: the main text begins where the
-sums surge and ends where they dive, and what lies between is kept.
+sums surge and ends where they dive, and what lies between is kept. Text in an article
+element needs no surge and weighs more, but does not rule out longer text elsewhere.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 3          # lines per block of the distribution
-SURGE = 90          # characters in a window that start the main text of a page that marks no article
+SURGE = 90          # characters in a window that start the main text outside an article element
+ARTICLE_WEIGHT = 3  # a stretch in an article element counts as so many times its length
 
 # Elements whose content is never text of the page, skipped up to their end tag.
 OPAQUE = "script|style|noscript|template|svg|iframe|object|select|textarea|title|button|math|canvas|video|audio"
@@ -105,25 +107,26 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
 def main_text(page: str | None) -> str:
     """The main text of a page: its blocks, white space evened out, joined by blank lines."""
     lines = lines_of(page or "")
-    declared = any(inside and size for _, size, inside in lines)
-    sizes = np.array([size if inside or not declared else 0 for _, size, inside in lines], dtype=np.int64)
+    sizes = np.array([size for _, size, _ in lines], dtype=np.int64)
     if not sizes.any():
         return ""
     sums = np.convolve(sizes, np.ones(WINDOW, dtype=np.int64))  # of the window that ends at each line
     spans, start = [], None
     for i, ahead in enumerate(sums[WINDOW - 1:]):
-        if start is None and sizes[i] and ahead >= (1 if declared else SURGE):
-            start = i
-        elif start is not None and ahead == 0:
+        inside = lines[i][2]
+        if start is not None and (ahead == 0 or inside != lines[start][2]):
             spans.append((start, i))
             start = None
+        if start is None and sizes[i] and (inside or ahead >= SURGE):
+            start = i
     if start is not None:
         spans.append((start, len(sizes)))
-    weight = [int(sizes[a:b].sum()) for a, b in spans]
-    # Without a marked article, only stretches comparable to the longest one belong to it.
-    least = 1 if declared else max(weight, default=0) / 3
-    return "\n\n".join(lines[i][0] for (a, b), w in zip(spans, weight) if w >= least
-                       for i in range(a, b) if sizes[i])
+    # Length, and whether in an article. The longest stretch, so weighted, decides which others belong to it.
+    found = [(int(sizes[a:b].sum()), lines[a][2]) for a, b in spans]
+    longest, declared = max(found, key=lambda x: x[0] * (ARTICLE_WEIGHT if x[1] else 1), default=(0, False))
+    least = longest if declared else longest / 3
+    return "\n\n".join(lines[i][0] for (a, b), (size, inside) in zip(spans, found)
+                       if size >= least or declared and inside for i in range(a, b) if sizes[i])
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", keep: tuple[str, ...] = ()) -> DataFrame:

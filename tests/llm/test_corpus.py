@@ -121,6 +121,9 @@ PLAIN = "A long enough paragraph & with bold text, a second line é and more wor
      "<div class='cookie-notice'>We use cookies</div><script>var t='</p>';</script><!-- <p>no</p> --><p>", f"{PLAIN}\n\n{PLAIN}"),
     (f"<article><p>{ARTICLE}</p></article><footer>cut off &am", PLAIN),
     ("<article><p>a < b and 3 > 2</p></article>", "a < b and 3 > 2"),
+    # A story in a plain element beside the teaser of another one.
+    (f"<div class=story>{f'<p>{ARTICLE}</p>' * 9}</div><article class=card><p>Read this next.</p></article>",
+     "\n\n".join([PLAIN] * 9)),
 ])
 def test_main_text(page, text):
     assert main_text(page) == text
