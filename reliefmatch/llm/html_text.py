@@ -1,10 +1,12 @@
 """Main text of web pages by their line-block distribution.
 
 Markup is stripped so that every block element starts a new line. Lines of menus,
-adverts, forms, comments and the like weigh nothing, as do lines made of links. Text
-lengths are summed over a sliding window of lines: the main text begins where the
-sums surge and ends where they dive, and what lies between is kept. Text in an article
-element needs no surge and weighs more, but does not rule out longer text elsewhere.
+adverts, forms, comments and the like weigh nothing, as do lines made of links. A form
+or a class name that covers most of the page's text says nothing about it and is
+ignored. Text lengths are summed over a sliding window of lines: the main text begins
+where the sums surge and ends where they dive, and what lies between is kept. Text in
+an article element needs no surge and weighs more, but does not rule out longer text
+elsewhere.
 """
 
 from __future__ import annotations
@@ -30,7 +32,8 @@ thead tr ul""".split())
 # Elements that are closed explicitly, so that what they hold can be told from what follows.
 CONTAINERS = frozenset("""article aside blockquote body details dialog div dl fieldset figure footer form head header main
 menu nav ol section table ul""".split())
-BOILERPLATE = frozenset("aside dialog fieldset footer form head menu nav".split())
+BOILERPLATE = frozenset("aside dialog footer head menu nav".split())
+FORMS = frozenset(["fieldset", "form"])
 ARTICLE = frozenset(["article", "main"])
 # Words in class, id or role that mark a container as something other than the article.
 MARKERS = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
@@ -38,6 +41,9 @@ complementary consent contentinfo cookie cookies disqus footer gdpr masthead men
 notice notices notification outbrain pagination popup promo promotion recommended related search share sharing sidebar
 signup social sponsor sponsored subscribe subscription taboola toolbar widget widgets""".split())
 
+# Readers' comments are often longer than the article, so length does not make them the main text.
+COMMENTS = frozenset(["comment", "comments", "disqus"])
+
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({OPAQUE})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)|<[a-z][^>]*\Z",
@@ -50,28 +56,36 @@ _LAYOUT = re.compile(r"[\"']?(?:has|no|with|without)[-_]")
 
 
 def _is_boilerplate(name: str, attributes: str, in_article: bool) -> bool:
-    if name in BOILERPLATE or (name == "header" and not in_article):
-        return True
-    if name == "body" or not attributes:
-        return False
+    """Whether an element is never part of the main text, however long it is."""
+    return (name in BOILERPLATE or (name == "header" and not in_article)
+            or (name != "body" and _HIDDEN.search(attributes) is not None))
+
+
+def _doubts(name: str, attributes: str) -> frozenset[str]:
+    """What speaks against an element as part of the main text: that it is a form, and words of its names."""
+    if name == "body":
+        return frozenset()
     marked = {w for m in _MARKED.findall(attributes) for name in m.lower().split()
               for w in _WORD.findall(name) if not _LAYOUT.match(name)}
-    return not marked.isdisjoint(MARKERS) or _HIDDEN.search(attributes) is not None
+    return frozenset(marked & MARKERS | ({"<form>"} if name in FORMS else set()))
 
 
 def lines_of(page: str) -> list[tuple[str, int, bool]]:
     """The page's lines in order: text, its length outside links (0 for boilerplate), whether in an article."""
-    lines: list[tuple[str, int, bool]] = []
+    lines: list[tuple[str, int, bool, frozenset[str]]] = []
     text: list[str] = []
     linked: list[str] = []
-    stack: list[tuple[str, bool, bool]] = []  # open containers: name, in boilerplate, in article
+    # Open containers: name, in boilerplate, in article, doubts about it and those around it.
+    stack: list[tuple[str, bool, bool, frozenset[str]]] = []
     skipped = in_article = in_link = False
+    doubts: frozenset[str] = frozenset()
 
     def end_line() -> None:
         line = " ".join(html.unescape("".join(text)).split())
         if line:
             links = len(" ".join(html.unescape("".join(linked)).split()))
-            lines.append((line, 0 if skipped or 2 * links > len(line) and not in_article else len(line), in_article))
+            size = 0 if skipped or 2 * links > len(line) and not in_article else len(line)
+            lines.append((line, size, in_article, doubts))
         text.clear()
         linked.clear()
 
@@ -93,15 +107,28 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
                 continue
             if not token[2]:
                 skipped = skipped or _is_boilerplate(name, token[4], in_article)
+                doubts = doubts | _doubts(name, token[4])
                 in_article = in_article or (name in ARTICLE and not skipped)
-                stack.append((name, skipped, in_article))
-            elif any(name == opened for opened, _, _ in stack):
+                stack.append((name, skipped, in_article, doubts))
+            elif any(name == opened for opened, *_ in stack):
                 while stack.pop()[0] != name:
                     pass
-                _, skipped, in_article = stack[-1] if stack else ("", False, False)
+                _, skipped, in_article, doubts = stack[-1] if stack else ("", False, False, frozenset())
     text.append(page[at:])
     end_line()
-    return lines
+    ignored = _ignored_doubts([(size * (ARTICLE_WEIGHT if inside else 1), about) for _, size, inside, about in lines])
+    return [(line, size if about <= ignored else 0, inside) for line, size, inside, about in lines]
+
+
+def _ignored_doubts(sizes: list[tuple[int, frozenset[str]]]) -> set[str]:
+    """Doubts that hold for most of the running text; for comments, if hardly any text is left without them."""
+    total = sum(size for size, _ in sizes)
+    held: dict[str, int] = {}
+    for size, about in sizes:
+        for doubt in about:
+            held[doubt] = held.get(doubt, 0) + size
+    return {doubt for doubt, size in held.items()
+            if 2 * size > total and (doubt not in COMMENTS or total - size < SURGE)}
 
 
 def main_text(page: str | None) -> str:

@@ -124,6 +124,11 @@ PLAIN = "A long enough paragraph & with bold text, a second line é and more wor
     # A story in a plain element beside the teaser of another one.
     (f"<div class=story>{f'<p>{ARTICLE}</p>' * 9}</div><article class=card><p>Read this next.</p></article>",
      "\n\n".join([PLAIN] * 9)),
+    # Forms and marked elements around the whole story, and around each paragraph.
+    (f"<form id=aspnetForm><nav>Menu</nav><div><p>{ARTICLE}</p><p>{ARTICLE}</p></div></form>", f"{PLAIN}\n\n{PLAIN}"),
+    (f"<div class='elementor-widget text'><p>{ARTICLE}</p></div>" * 3 + "<div class=ad>Buy now</div>",
+     "\n\n".join([PLAIN] * 3)),
+    (f"<article><p>{ARTICLE}</p></article><div class=comments>{f'<p>{ARTICLE}</p>' * 5}</div>", PLAIN),
 ])
 def test_main_text(page, text):
     assert main_text(page) == text
