@@ -94,7 +94,7 @@ def repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          min_words: int = 10) -> DataFrame:
+                          min_words: int = 5) -> DataFrame:
     """All rows and columns of ``docs``, with later copies of repeated line runs deleted from the text.
 
     A run of lines is deleted where an equal run of at least ``min_words``

@@ -167,6 +167,13 @@ def test_vectors_equal_all_pairs(spark):
     assert all(found[i].component_id == want[i] for i in (700, 701, 716, 717))
 
 
+def test_a_short_common_line_goes_by_default(spark):
+    line = "all rights to these nine words are reserved here"
+    docs = spark.createDataFrame([(i, f"text {i}\n{line}\nof four words only") for i in range(3)], DOCS)
+    assert sorted(r.text for r in remove_repeated_lines(docs).collect()) == [
+        f"text 0\n{line}\nof four words only", "text 1", "text 2"]
+
+
 def links_and_recall(spark, rows: dict) -> tuple[dict, float]:
     """The number of links of each vector at a cosine of 0.95, and the share of them that is found."""
     links = {i: 0 for i in rows}
