@@ -1,4 +1,4 @@
-"""Reproducible position jitter for town-level points on the map."""
+"""Positions: reproducible jitter for town-level points on the map, and distances."""
 
 from __future__ import annotations
 
@@ -18,3 +18,11 @@ def jitter(centre: Column, record: Column, seed: int, axis: str, radius: float =
     """``centre`` plus a uniform offset in [-radius, radius), fixed by record, seed and axis."""
     u = unit_hash(record, F.lit(seed), F.lit(axis))
     return centre + (u * 2 - 1) * radius
+
+def great_circle_km(latitude: Column, longitude: Column, other_latitude: Column, other_longitude: Column,
+                    radius_km: float = 6371.0) -> Column:
+    """Distance between two points in degrees on a sphere (haversine formula)."""
+    up = F.sin(F.radians(other_latitude - latitude) / 2)
+    along = F.sin(F.radians(other_longitude - longitude) / 2)
+    h = up * up + F.cos(F.radians(latitude)) * F.cos(F.radians(other_latitude)) * along * along
+    return 2 * radius_km * F.asin(F.sqrt(F.least(h, F.lit(1.0))))

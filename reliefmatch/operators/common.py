@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from ..session import checkpoint_root
+from ..session import fresh_location
 
 
 def with_scalars(df: DataFrame, total: DataFrame) -> DataFrame:
@@ -20,13 +21,31 @@ def with_scalars(df: DataFrame, total: DataFrame) -> DataFrame:
     return df
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, purpose: str = "intermediate") -> DataFrame:
     """Compute ``df`` once and cut its lineage, for plans that read it more than once.
 
-    Uses a reliable checkpoint: the rows are written below the session's
-    checkpoint directory (``spark.checkpoint.dir``, a shared folder on a
-    cluster), so a lost executor costs a re-read, not a recomputation of the
-    decode and the replay.
+    The rows are written as Parquet below the session's checkpoint folder
+    (``spark.checkpoint.dir``, shared on a cluster) and read back: a lost
+    executor costs a re-read, each reader takes only the columns it uses, and
+    the compressed columns take less room than a checkpoint of whole rows.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_location(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(rows: DataFrame, group: list[str], order: list[str], number: str, parts: int = 64) -> DataFrame:
+    """Number the rows of each group from 0, with no task sorting a whole group.
+
+    Each group is dealt over ``parts`` by a hash of ``order``. Rows are
+    numbered within their part, after all rows of the parts before it. The
+    numbers are gapless and depend only on the rows, provided that ``order``
+    tells the rows of a group apart. ``rows`` is read twice, so it should be stored.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(parts)))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = dealt.groupBy(*group, "_part").agg(F.count(F.lit(1)).alias("_rows")).select(
+        *group, "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy(*group, "_part").orderBy(*order)) - 1
+    return (dealt.withColumn("_place", place).join(starts, [*group, "_part"])
+            .withColumn(number, F.col("_start") + F.col("_place")).drop("_part", "_place", "_start"))

@@ -1,6 +1,8 @@
 """Matching jobs over the stored feeds: one round per window, and replay with retries.
 
-Each function takes ``(spark, base_dir)`` and returns a lazy DataFrame.
+Each function takes ``(spark, base_dir)`` and returns a DataFrame. Functions
+whose plan would read decoded records or their outcomes more than once store
+them when called (``operators.common.materialize``); the rest is lazy.
 """
 
 from __future__ import annotations
@@ -11,9 +13,10 @@ from pyspark.sql import functions as F
 from .. import schemas as S
 from ..operators import retry, rounds
 from ..operators.common import materialize, with_scalars
+from ..operators.outreach import dispatch, help_from_neighbours
 from ..operators.windows import DEFAULT_MAX_ATTEMPTS, DEFAULT_WINDOW_SECONDS, window_index, window_start
 from ..functions.text import utc_day
-from ..sources.tables import read_feeds
+from ..sources.tables import read_feeds, read_table
 from .feeds import decoded_feeds, records, records_once
 
 K = S.MATCH_KEY
@@ -154,3 +157,15 @@ def outcome_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
         "side", "feed_rows", "rejected", records_n.alias("records"), matched_n.alias("matched"),
         expired_n.alias("expired"), (records_n - matched_n - expired_n).alias("unaccounted"),
         F.greatest(matched_n + expired_n - records_n, F.lit(0)).alias("both"))
+
+
+# What volunteers can do next --------------------------------------------------
+
+def dispatch_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A visiting list: one volunteer for every affected message that the replay matches, evenly spread."""
+    return dispatch(outcomes(spark, base_dir, ("msg_id", *FATE, "phone")))
+
+
+def neighbour_help(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nearest town whose unused offers could have met each expired request."""
+    return help_from_neighbours(outcomes(spark, base_dir, ("msg_id", *FATE)), read_table(spark, base_dir, "places"))

@@ -19,6 +19,7 @@ from ..operators.decode import decode_feeds, payload_column, records_of, rejects
 from ..operators.windows import window_end
 from ..session import fresh_location
 from ..sources import sinks
+from ..sources.archive import merge_into_archive, read_archive
 from ..sources.tables import read_feeds, read_path
 from .matching import replay_match, replay_unmatched
 
@@ -153,3 +154,10 @@ def matching_pipeline(spark: SparkSession, base_dir: str) -> DataFrame:
     parts = [spark.read.parquet(path).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"))
              for name, path in loc.items()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def archive_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The archive of both raw feeds after one load into an empty location."""
+    archive = f"{fresh_location(spark, 'archive_feeds')}/archive"
+    merge_into_archive(read_feeds(spark, base_dir), archive)
+    return read_archive(spark, archive)

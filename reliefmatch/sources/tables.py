@@ -7,6 +7,7 @@ the read instead of the results.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,16 @@ def read_path(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def read_if_stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path``, or no rows before anything was written there."""
+    try:
+        return read_path(spark, path, schema)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 # Session setting: deal the feeds over so many partitions before decoding. For feeds stored as a few
 # large files, which Parquet can only split by row group; feeds of many files need no such shuffle.
 FEED_PARTITIONS = "spark.reliefmatch.feedPartitions"
