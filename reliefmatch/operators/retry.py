@@ -56,6 +56,11 @@ def _as_col(value) -> Column:
     return F.lit(value)
 
 
+def last_window(w: Column, processed: Column, limit: Column) -> Column:
+    """The last window in which a record from window ``w`` with so many prior attempts can match."""
+    return w + F.greatest(F.lit(1).cast("bigint"), limit.cast("bigint") - processed) - 1
+
+
 def next_firing(da: list, dv: list, w: list, starts: list) -> list:
     """For rows sorted by (key, w), the first firing window ``>= w`` of the same key.
 
@@ -157,8 +162,7 @@ def replay_outcomes(records: DataFrame, window_seconds=DEFAULT_WINDOW_SECONDS,
     limit = _as_col(max_attempts)
     r = records if "w" in records.columns else records.withColumn("w", window_index(F.col("arrival_ts"), length))
     r = (r
-         .withColumn("deadline", F.col("w") + F.greatest(F.lit(1).cast("bigint"),
-                                                          limit.cast("bigint") - F.col("processed")) - 1))
+         .withColumn("deadline", last_window(F.col("w"), F.col("processed"), limit)))
 
     summary = r.groupBy(*gk, "w").agg(
         F.max(F.when(F.col("side") == S.AFFECTED, F.col("deadline"))).alias("da"),

@@ -16,10 +16,12 @@ from ..operators import retry
 from ..operators.registration import INTAKE_COLUMNS
 from ..operators.windows import window_start
 from ..session import fresh_location
-from ..sources.tables import read_table, table_path
+from ..sources.tables import read_if_stored, read_table, table_path
 from ..streaming import ingest, matching
 
 K = S.MATCH_KEY
+COUNTS = T.StructType([T.StructField("window_start", T.TimestampType()), *[T.StructField(c, T.StringType()) for c in K],
+                       T.StructField("side", T.StringType()), T.StructField("records", T.LongType())])
 
 
 def _feeds(base_dir: str) -> tuple[str, str]:
@@ -44,7 +46,7 @@ def _read_outputs(spark: SparkSession, path: str, columns) -> DataFrame:
 
 
 def _decided(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.schema(matching.DECIDED).parquet(location)
+    return read_if_stored(spark, location, matching.DECIDED)
 
 
 def stream_match(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,7 +72,7 @@ def _match_log(spark: SparkSession, base_dir: str, purpose: str) -> dict[str, st
 def stream_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deliveries that the live matching job set aside because they came behind its watermark."""
     late = _match_log(spark, base_dir, "stream_late_rows")["late"]
-    return spark.read.schema(matching.LATE).parquet(late).select(matching.LATE.names)
+    return read_if_stored(spark, late, matching.LATE)
 
 
 def live_matching(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,7 +90,7 @@ def live_matching(spark: SparkSession, base_dir: str) -> DataFrame:
         "delivery_id", "outcome", window_start(F.col("outcome_w")).alias("outcome_window"),
         F.when(F.col("outcome") == "matched", partners).otherwise(0).cast("long").alias("pairs"))
     for name, schema, outcome in (("late", matching.LATE, "late"), ("quarantine", matching.REFUSED, "rejected")):
-        settled = settled.unionByName(spark.read.schema(schema).parquet(loc[name]).select(
+        settled = settled.unionByName(read_if_stored(spark, loc[name], schema).select(
             "delivery_id", F.lit(outcome).alias("outcome")), allowMissingColumns=True)
     return (read_table(spark, base_dir, "live_deliveries").select("delivery_id").join(settled, "delivery_id", "left")
             .select("delivery_id", F.coalesce("outcome", F.lit("waiting")).alias("outcome"), "outcome_window",
@@ -99,7 +101,7 @@ def stream_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     root = fresh_location(spark, "stream_window_counts")
     a, v = _feeds(base_dir)
     loc = matching.run_stream_window_counts(spark, a, v, f"{root}/out", f"{root}/checkpoint")
-    return _read_outputs(spark, loc["counts"], ["window_start", *K, "side", "records"])
+    return read_if_stored(spark, loc["counts"], COUNTS)
 
 
 def stream_registration_intake(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,8 +18,8 @@ from ..operators.common import materialize, with_scalars
 from ..operators.decode import decode_feeds, payload_column, records_of, rejects_of
 from ..operators.windows import window_end
 from ..session import fresh_location
-from ..sources import sinks
 from ..sources.archive import merge_into_archive, read_archive
+from ..sources.results import Run, read_results
 from ..sources.tables import read_feeds, read_path
 from .matching import replay_match, replay_unmatched
 
@@ -30,56 +30,60 @@ def _need(**locations: str) -> None:
             raise ValueError(f"no {what} location given")
 
 
-def run_replay(spark: SparkSession, input_dir: str, matched_path: str, unmatched_path: str,
-               quarantine_path: str) -> dict[str, DataFrame]:
-    """Replay the stored feeds: quarantine rejects, append pairs and expiries to the result tables.
+def run_replay(spark: SparkSession, input_dir: str, out_dir: str, run_id: str) -> Run:
+    """Replay the stored feeds and store all it yields as the run ``run_id`` of the results in ``out_dir``.
 
-    Returns the refused rows of each table (rows without a required column).
+    The run holds the pairs (``matched``), the expiries (``unmatched``) and the
+    rejected rows (``quarantine``). They become visible together once all are
+    written. A run that is already stored adds nothing.
     """
-    _need(input=input_dir, matched=matched_path, unmatched=unmatched_path, quarantine=quarantine_path)
+    _need(input=input_dir, output=out_dir)
+    run = Run(spark, out_dir, run_id)
+    if run.stored:
+        return run
     decoded = materialize(decode_feeds(read_feeds(spark, input_dir)))
-    rejects_of(decoded).write.mode("append").parquet(quarantine_path)
+    run.write("quarantine", rejects_of(decoded))
     outcomes = materialize(retry.replay_outcomes(records_of(decoded)))
-    refused_pairs = sinks.append_matched(retry.replay_pairs(outcomes), matched_path)
-    refused_expired = sinks.append_unmatched(retry.replay_expired(outcomes), unmatched_path)
-    return {"matched": refused_pairs, "unmatched": refused_expired}
-
-
-ROUND_TABLES = ("matched", "unmatched", "quarantine", "feeds")
+    run.write_result("matched", retry.replay_pairs(outcomes))
+    run.write_result("unmatched", retry.replay_expired(outcomes))
+    run.publish()
+    return run
 
 
-def run_round(spark: SparkSession, input_dir: str, out_dir: str) -> dict[str, str]:
-    """One matching round over the stored feeds, with everything it yields.
+def run_round(spark: SparkSession, input_dir: str, out_dir: str, run_id: str) -> Run:
+    """One matching round over the stored feeds, stored as the run ``run_id`` of the results in ``out_dir``.
 
-    Appends pairs to ``<out_dir>/matched``, expired records to ``unmatched``
-    and rejects to ``quarantine``, and publishes the records with attempts left
-    to ``feeds/side=<side>`` in the feeds' own layout, where each reads back as
-    a feed. New message ids continue after the largest id of the input, so they
+    The run holds pairs (``matched``), expired records (``unmatched``) and
+    rejects (``quarantine``). The records with attempts left go to
+    ``feeds/side=<side>`` in the feeds' own layout, where each reads back as a
+    feed. New message ids continue after the largest id of the input, so they
     never collide with a delivered message. ``published`` keeps which message
-    each of them came from. Returns all locations.
+    each of them came from. A run that is already stored adds nothing.
     """
     _need(input=input_dir, output=out_dir)
-    loc = {name: f"{out_dir.rstrip('/')}/{name}" for name in (*ROUND_TABLES, "published")}
+    run = Run(spark, out_dir, run_id)
+    if run.stored:
+        return run
     feeds = read_feeds(spark, input_dir)
     decoded = materialize(decode_feeds(feeds))
-    rejects_of(decoded).write.mode("append").parquet(loc["quarantine"])
+    run.write("quarantine", rejects_of(decoded))
     flagged = materialize(rounds.with_partners(records_of(decoded)))
-    sinks.append_matched(rounds.paired_records(flagged), loc["matched"])
+    run.write_result("matched", rounds.paired_records(flagged))
     unpaired = rounds.unpaired_records(flagged)
-    expired = unpaired.where("outcome = 'expired'").withColumnsRenamed(
-        {"latitude": "affected_latitude", "longitude": "affected_longitude"}).withColumn("type", F.col("side"))
-    sinks.append_unmatched(expired, loc["unmatched"])
+    run.write_result("unmatched", unpaired.where("outcome = 'expired'").withColumnsRenamed(
+        {"latitude": "affected_latitude", "longitude": "affected_longitude"}).withColumn("type", F.col("side")))
 
     # The earliest a republished message can arrive is the end of the round's window.
     retries = unpaired.where("outcome = 'retry'").select(
         "side", F.col("msg_id").alias("source_msg_id"), payload_column().alias("payload"),
         window_end(F.col("w")).alias("arrival_ts"))
     last = feeds.agg(F.coalesce(F.max("msg_id"), F.lit(0)).alias("last_id"))
-    published = materialize(with_scalars(retries, last).withColumn(
-        "msg_id", F.col("last_id") + 1 + F.monotonically_increasing_id()))
-    published.select("side", "source_msg_id", "payload", "msg_id").write.mode("append").parquet(loc["published"])
-    sinks.publish_feed(published.withColumn("value", F.col("payload").cast("binary")), loc["feeds"], "side")
-    return loc
+    published = run.write("published", with_scalars(retries, last).withColumn(
+        "msg_id", F.col("last_id") + 1 + F.monotonically_increasing_id()).drop("last_id"))
+    run.write("feeds", published.select("side", "msg_id", "arrival_ts", F.col("payload").cast("binary").alias("value")),
+              partition_by=("side",))
+    run.publish()
+    return run
 
 
 def run_registration_intake(spark: SparkSession, registrations_path: str, out_dir: str,
@@ -102,34 +106,40 @@ def run_registration_intake(spark: SparkSession, registrations_path: str, out_di
 
 # Query functions: run a job into a fresh folder and read back what it stored.
 
+def _stored_once(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """The result table ``name`` after one run into an empty location."""
+    out = fresh_location(spark, f"{name}_sink")
+    run = Run(spark, out, "replay")
+    run.write_result(name, rows)
+    run.publish()
+    return read_results(spark, out, name)
+
+
 def matched_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """The matched table after one replay into an empty location."""
-    out = fresh_location(spark, "matched_sink")
-    sinks.append_matched(replay_match(spark, base_dir), f"{out}/matched")
-    return read_path(spark, f"{out}/matched", S.MATCHED)
+    return _stored_once(spark, "matched", replay_match(spark, base_dir))
 
 
 def unmatched_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """The unmatched table after one replay into an empty location."""
-    out = fresh_location(spark, "unmatched_sink")
-    sinks.append_unmatched(replay_unmatched(spark, base_dir), f"{out}/unmatched")
-    return read_path(spark, f"{out}/unmatched", S.UNMATCHED)
+    return _stored_once(spark, "unmatched", replay_unmatched(spark, base_dir))
 
 
 def republish_retries(spark: SparkSession, base_dir: str) -> DataFrame:
     """One round's retries as published, with the message each came from."""
-    loc = run_round(spark, base_dir, fresh_location(spark, "republish_retries"))
-    return spark.read.parquet(loc["published"]).select("side", "source_msg_id", "payload")
+    run = run_round(spark, base_dir, fresh_location(spark, "republish_retries"), "round")
+    return spark.read.parquet(f"{run.location}/published").select("side", "source_msg_id", "payload")
 
 
 def store_round(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All that one round stored in empty locations, read back: pairs, expiries and both feeds' retries."""
-    loc = run_round(spark, base_dir, fresh_location(spark, "store_round"))
-    pairs = read_path(spark, loc["matched"], S.MATCHED).withColumn("destination", F.lit("matched")).withColumn(
+    """All that one round stored in an empty location, read back: pairs, expiries and both feeds' retries."""
+    out = fresh_location(spark, "store_round")
+    run = run_round(spark, base_dir, out, "round")
+    pairs = read_results(spark, out, "matched").withColumn("destination", F.lit("matched")).withColumn(
         "processed", F.lit(None).cast("long"))
-    expired = read_path(spark, loc["unmatched"], S.UNMATCHED).withColumn("destination", F.lit("unmatched"))
+    expired = read_results(spark, out, "unmatched").withColumn("destination", F.lit("unmatched"))
     retried = records_of(decode_feeds(spark.read.schema(
-        T.StructType([*S.FEED.fields, T.StructField("side", T.StringType())])).parquet(loc["feeds"])))
+        T.StructType([*S.FEED.fields, T.StructField("side", T.StringType())])).parquet(f"{run.location}/feeds")))
     singles = expired.unionByName(retried.select(
         F.concat("side", F.lit("_feed")).alias("destination"), F.col("side").alias("type"),
         F.col("latitude").alias("affected_latitude"), F.col("longitude").alias("affected_longitude"),
@@ -148,11 +158,10 @@ def matching_pipeline(spark: SparkSession, base_dir: str) -> DataFrame:
     ``(table_name, rows)`` for the quarantine, the matched and the unmatched
     table, read back from what was written.
     """
-    out = fresh_location(spark, "matching_pipeline")
-    loc = {"quarantine": f"{out}/quarantine", "matched": f"{out}/matched", "unmatched": f"{out}/unmatched"}
-    run_replay(spark, base_dir, loc["matched"], loc["unmatched"], loc["quarantine"])
-    parts = [spark.read.parquet(path).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"))
-             for name, path in loc.items()]
+    run = run_replay(spark, base_dir, fresh_location(spark, "matching_pipeline"), "replay")
+    parts = [spark.read.parquet(f"{run.location}/{name}").agg(F.lit(name).alias("table_name"),
+                                                              F.count(F.lit(1)).alias("rows"))
+             for name in ("quarantine", "matched", "unmatched")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 

@@ -8,7 +8,7 @@ the read instead of the results.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas as S
@@ -44,10 +44,10 @@ def read_path(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def read_if_stored(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_if_stored(spark: SparkSession, path: str, schema, reader: DataFrameReader | None = None) -> DataFrame:
     """The table at ``path``, or no rows before anything was written there."""
     try:
-        return read_path(spark, path, schema)
+        return (reader or spark.read).schema(schema).parquet(path)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -59,13 +59,16 @@ def read_if_stored(spark: SparkSession, path: str, schema) -> DataFrame:
 FEED_PARTITIONS = "spark.reliefmatch.feedPartitions"
 
 
+def _dealt(feeds: DataFrame) -> DataFrame:
+    partitions = feeds.sparkSession.conf.get(FEED_PARTITIONS, None)
+    return feeds.repartition(int(partitions)) if partitions else feeds
+
+
 def read_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both raw feeds as one DataFrame ``(side, msg_id, arrival_ts, value)``."""
     parts = [read_table(spark, base_dir, table).select(F.lit(side).alias("side"), "*")
              for side, table in FEED_TABLES.items()]
-    feeds = parts[0].unionByName(parts[1])
-    partitions = spark.conf.get(FEED_PARTITIONS, None)
-    return feeds.repartition(int(partitions)) if partitions else feeds
+    return _dealt(parts[0].unionByName(parts[1]))
 
 
 def read_feed_paths(spark: SparkSession, affected_path: str, volunteer_path: str) -> DataFrame:
@@ -108,15 +111,9 @@ def stream_folder(spark: SparkSession, path: str, schema, max_files_per_trigger:
 
 
 def stream_feeds(spark: SparkSession, affected_path: str, volunteer_path: str,
-                 max_files_per_trigger: int | None = None, min_partitions: int | None = None) -> DataFrame:
-    """Both feeds as one stream ``(side, msg_id, arrival_ts, value)``.
-
-    ``min_partitions`` spreads each micro-batch round robin before decoding,
-    for feeds stored as a few large files; live feeds arriving as many files
-    need no spreading and leave it unset.
-    """
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Both feeds as one stream ``(side, msg_id, arrival_ts, value)``."""
     a = stream_table(spark, affected_path, S.FEED, max_files_per_trigger)
     v = stream_table(spark, volunteer_path, S.FEED, max_files_per_trigger)
-    both = (a.select(F.lit(S.AFFECTED).alias("side"), "*")
-            .unionByName(v.select(F.lit(S.VOLUNTEER).alias("side"), "*")))
-    return both.repartition(min_partitions) if min_partitions else both
+    return _dealt(a.select(F.lit(S.AFFECTED).alias("side"), "*")
+                  .unionByName(v.select(F.lit(S.VOLUNTEER).alias("side"), "*")))

@@ -12,7 +12,7 @@ from reliefmatch import schemas as S
 from reliefmatch.operators import retry, rounds
 from reliefmatch.operators.decode import decode_feeds, records_of
 from reliefmatch.plans import feeds, matching, pipeline, registration
-from reliefmatch.sources import sinks
+from reliefmatch.sources.results import Run, read_results, table_of
 from reliefmatch.sources.tables import read_feed_paths, read_feeds
 
 from conftest import data_dir
@@ -26,52 +26,83 @@ def _rows(df, cols=None):
 
 def test_replay_job_appends_and_accounts(spark, scratch):
     base = data_dir(SCALE)
-    out = {k: f"{scratch}/{k}" for k in ("matched", "unmatched", "quarantine")}
-    pipeline.run_replay(spark, base, out["matched"], out["unmatched"], out["quarantine"])
-    matched = spark.read.schema(S.MATCHED).parquet(out["matched"])
+    run = pipeline.run_replay(spark, base, scratch, "first")
+    # any reader gets exactly the declared columns
+    matched = spark.read.parquet(table_of(scratch, "matched"))
     pairs = matching.replay_match(spark, base)
-    assert _rows(matched) == _rows(pairs, [f.name for f in S.MATCHED.fields])
-    unmatched = spark.read.schema(S.UNMATCHED).parquet(out["unmatched"])
-    assert _rows(unmatched) == _rows(matching.replay_unmatched(spark, base), [f.name for f in S.UNMATCHED.fields])
-    assert spark.read.parquet(out["quarantine"]).count() == feeds.decode_rejects(spark, base).count()
-    # a second run appends the same rows again
-    pipeline.run_replay(spark, base, out["matched"], out["unmatched"], out["quarantine"])
-    assert spark.read.schema(S.MATCHED).parquet(out["matched"]).count() == 2 * pairs.count()
-
-
-def test_sink_refuses_rows_without_required_columns(spark, scratch):
-    # Pairs made up for the test, one of them without a town.
-    rows = spark.createDataFrame(
-        [("albal", "palas", "morning", "a", "1", "b", "2", 1.0, 2.0),
-         (None, "palas", "morning", "a", "1", "b", "2", None, None)],
-        S.MATCHED)
-    refused = sinks.append_matched(rows, f"{scratch}/m")
-    assert refused.count() == 1
-    assert spark.read.schema(S.MATCHED).parquet(f"{scratch}/m").count() == 1
+    assert matched.columns == S.MATCHED.names and _rows(matched) == _rows(pairs, S.MATCHED.names)
+    unmatched = spark.read.parquet(table_of(scratch, "unmatched"))
+    assert unmatched.columns == S.UNMATCHED.names
+    assert _rows(unmatched) == _rows(matching.replay_unmatched(spark, base), S.UNMATCHED.names)
+    assert spark.read.parquet(f"{run.location}/quarantine").count() == feeds.decode_rejects(spark, base).count()
+    # the same run again adds nothing; another run appends its rows
+    pipeline.run_replay(spark, base, scratch, "first")
+    assert read_results(spark, scratch, "matched").count() == pairs.count()
+    pipeline.run_replay(spark, base, scratch, "second")
+    assert read_results(spark, scratch, "matched").count() == 2 * pairs.count()
     with pytest.raises(ValueError):
-        sinks.append_matched(rows, "")
-    with pytest.raises(ValueError):
-        pipeline.run_replay(spark, data_dir(SCALE), "", f"{scratch}/u", f"{scratch}/q")
+        pipeline.run_replay(spark, base, "", "first")
+
+
+# Pairs made up for the tests, one of them without a town.
+PAIRS = [("albal", "palas", "morning", "a", "1", "b", "2", 1.0, 2.0), (None, "palas", "morning", "a", "1", "b", "2", None, None)]
+
+
+def test_rows_without_required_columns_are_refused(spark, scratch):
+    run = Run(spark, scratch, "r")
+    run.write_result("matched", spark.createDataFrame(PAIRS, S.MATCHED))
+    run.publish()
+    assert _rows(read_results(spark, scratch, "matched")) == PAIRS[:1]
+    assert _rows(spark.read.parquet(f"{run.location}/refused_matched")) == PAIRS[1:]
+    for out_dir, name in (("", "r"), (scratch, ""), (scratch, "a/b"), (scratch, "_r")):
+        with pytest.raises(ValueError):
+            Run(spark, out_dir, name)
+
+
+def test_a_run_shows_all_its_tables_or_none(spark, scratch, monkeypatch):
+    """The job is stopped after each of its writes in turn, then repeated."""
+    base = data_dir("sf0.001")
+    write = Run.write
+
+    def tables():
+        return [read_results(spark, scratch, name).count() for name in ("matched", "unmatched")]
+
+    for stop_after in (1, 2, 3):
+        writes = []
+
+        def stopping(self, name, *args, **kwargs):
+            write(self, name, *args, **kwargs)
+            writes.append(name)
+            if len(writes) == stop_after:
+                raise KeyboardInterrupt
+
+        monkeypatch.setattr(Run, "write", stopping)
+        with pytest.raises(KeyboardInterrupt):
+            pipeline.run_replay(spark, base, scratch, "night")
+        assert len(writes) == stop_after and tables() == [0, 0]
+    monkeypatch.setattr(Run, "write", write)
+    for _ in range(2):
+        pipeline.run_replay(spark, base, scratch, "night")
+        assert tables() == [matching.replay_match(spark, base).count(), matching.replay_unmatched(spark, base).count()]
 
 
 def test_one_round_stores_all_it_yields(spark, scratch):
     base = data_dir(SCALE)
-    loc = pipeline.run_round(spark, base, scratch)
+    run = pipeline.run_round(spark, base, scratch, "round")
     flagged = rounds.with_partners(feeds.records(spark, base))
     unpaired = rounds.unpaired_records(flagged)
     expired, retries = unpaired.where("outcome = 'expired'"), unpaired.where("outcome = 'retry'")
 
     # every record is in a pair, among the expired or among the retries
-    assert _rows(spark.read.schema(S.MATCHED).parquet(loc["matched"])) == _rows(
-        matching.window_match(spark, base), S.MATCHED.names)
-    assert spark.read.parquet(loc["unmatched"]).count() == expired.count()
-    assert spark.read.parquet(loc["quarantine"]).count() == feeds.decode_rejects(spark, base).count()
+    assert _rows(read_results(spark, scratch, "matched")) == _rows(matching.window_match(spark, base), S.MATCHED.names)
+    assert read_results(spark, scratch, "unmatched").count() == expired.count()
+    assert spark.read.parquet(f"{run.location}/quarantine").count() == feeds.decode_rejects(spark, base).count()
     assert flagged.where("paired").count() + unpaired.count() == feeds.records(spark, base).count()
 
     # retries read back as feeds, with the same fields, one more attempt and ids that no delivery has
-    folders = [f"{loc['feeds']}/side={side}" for side in S.SIDES]
+    folders = [f"{run.location}/feeds/side={side}" for side in S.SIDES]
     assert spark.read.parquet(folders[0]).columns == S.FEED.names
-    published = spark.read.parquet(loc["published"])
+    published = spark.read.parquet(f"{run.location}/published")
     again = records_of(decode_feeds(read_feed_paths(spark, *folders)))
     got = again.join(published.select("msg_id", "source_msg_id"), "msg_id")
     cols = [c for c in S.RECORD_COLUMNS if c not in ("msg_id", "arrival_ts")]

@@ -59,16 +59,16 @@ def test_stream_match_equals_batch_with_restart(spark, scratch):
 
     # first run sees half of the input, then the job stops; the restart sees the rest
     publish(0), publish(1)
-    loc = matching.run_stream_match(spark, a_in, v_in, f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
+    loc = matching.run_stream_match(spark, a_in, v_in, f"{scratch}/out", f"{scratch}/ck")
     publish(2), publish(3)
-    loc = matching.run_stream_match(spark, a_in, v_in, f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
+    loc = matching.run_stream_match(spark, a_in, v_in, f"{scratch}/out", f"{scratch}/ck")
 
     decided = spark.read.schema(matching.DECIDED).parquet(loc["decided"])
     got_pairs, got_expired = retry.replay_pairs(decided), retry.replay_expired(decided)
     assert spark.read.parquet(loc["late"]).count() == 0  # the stored order of these feeds never falls an hour behind
     # the result tables hold the same rows in their declared columns
     for name, schema, rows in (("matched", S.MATCHED, got_pairs), ("unmatched", S.UNMATCHED, got_expired)):
-        stored = spark.read.parquet(loc[name]).drop("batch_id")
+        stored = spark.read.parquet(loc[name])
         assert [(f.name, f.dataType) for f in stored.schema] == [(f.name, f.dataType) for f in schema]
         assert _rows(stored, schema.names) == _rows(rows, schema.names)
 
