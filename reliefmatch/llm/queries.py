@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .exact_dedup import exact_duplicates
+from .filter_audit import audit_steps, failure_cells
 from .html_text import extract_main_text
 from .language import identify_languages, train_language_model
 from .likelihood import score_texts
@@ -16,7 +17,9 @@ from .packing import pack_documents
 from .quality import score_quality, train_quality_model
 from .storage import stored
 from .tables import corpus_table
+from .url_rules import ALLOW, BLOCK, Rule, judge_pages
 from .vector_dedup import near_duplicate_vectors
+from .whitening import whiten
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,3 +122,38 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of texts that share 85 % of their three-word shingles."""
     return near_duplicates(corpus_table(spark, folder, "documents"), words=3, percent=85)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes from every language, in all orders in which they can run.
+
+    A: fewer than 100 words. B: under 80 % of the words are distinct. C: more
+    than 10 % capital letters. D: a character of ``#$%&*|``. E: a copy of an earlier document.
+    """
+    text = F.col("text")
+    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    capitals = F.length(text) - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
+    failures = {
+        "A": F.size(words) < 100,
+        "B": 100 * F.size(F.array_distinct(words)) < 80 * F.size(words),
+        "C": 100 * capitals > 10 * F.length(text),
+        "D": text.rlike(r"[#$%&*|]"),
+    }
+    cells = failure_cells(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "labels"), failures, "E")
+    return audit_steps(stored(cells, "failure-cells"), "ABCDE")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 32 strongest components of their covariance, each with variance 1."""
+    return whiten(corpus_table(spark, folder, "embeddings"), components=32)
+
+
+PAGE_RULES = (
+    Rule(ALLOW, "org", "/"), Rule(BLOCK, "example.org", "/es/"), Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"), Rule(BLOCK, "com", "/de/"),
+)
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each stored page may be used, by the rules for its address and those of its aliases."""
+    return judge_pages(corpus_table(spark, folder, "pages"), PAGE_RULES)
