@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -129,11 +130,36 @@ PLAIN = "A long enough paragraph & with bold text, a second line é and more wor
     (f"<div class='elementor-widget text'><p>{ARTICLE}</p></div>" * 3 + "<div class=ad>Buy now</div>",
      "\n\n".join([PLAIN] * 3)),
     (f"<article><p>{ARTICLE}</p></article><div class=comments>{f'<p>{ARTICLE}</p>' * 5}</div>", PLAIN),
+    # Short stories outside an article element.
+    ("<nav><a href=x>Home</a></nav><div><p>Rain is on its way.</p></div>", "Rain is on its way."),
+    ("<div><p>Rain comes.</p><p>Take an umbrella with you today.</p><p>Bye.</p></div><footer>Us</footer>",
+     "Rain comes.\n\nTake an umbrella with you today.\n\nBye."),
+    (f"<div><p>{ARTICLE}</p><p>{ARTICLE}</p><div class=ad>Buy</div><ul><li><a href=1>One</a></ul><p>The end.</p></div>",
+     f"{PLAIN}\n\n{PLAIN}\n\nThe end."),
+    # Sections of the story whose names are ordinary words, and boxes of the same names.
+    (f"<article><p>{ARTICLE}</p><div class=related-work><p>{ARTICLE}</p></div><div class=related><a href=1>Read {PLAIN}</a></div>"
+     f"<section id=social><p>{ARTICLE}</p></section><div class=share>Share this</div></article>", "\n\n".join([PLAIN] * 3)),
+    (f"<div class=story><p>{ARTICLE}</p><p>{ARTICLE}</p><p>{ARTICLE}</p><section id=social><p>{ARTICLE}</p></section></div>"
+     f"<div class=recommended><p>{ARTICLE}</p></div>", "\n\n".join([PLAIN] * 4)),
+    # Quotes that open no value, and formulas.
+    (f"<article><p title=it's>{ARTICLE}</p><p>It's late.</p><div class=\"a\"\">It's over.</div></article>",
+     f"{PLAIN}\n\nIt's late.\n\nIt's over."),
+    ("<article><p>So <math><mi>a</mi><mo>=</mo><mn>1</mn></math> holds.</p></article>", "So a=1 holds."),
+    # Teasers and comments in article elements of their own, and an article within an outer one.
+    (f"<main><h1>Title</h1><article><p>{ARTICLE}</p></article><article><p>Read this next.</p></article></main>",
+     f"Title\n\n{PLAIN}"),
+    (f"<article><h1>Title</h1><article><p>{ARTICLE}</p><article>First!</article></article></article>", f"Title\n\n{PLAIN}"),
 ])
 def test_main_text(page, text):
     assert main_text(page) == text
 
 
+def test_long_pages_of_unclosed_elements():
+    start = time.monotonic()
+    assert main_text("<ul><li>x" * 20_000 + "</div></ol>" * 20_000).count("x") == 20_000
+    assert time.monotonic() - start < 10
+
+
 def test_page_columns(spark):
     pages = spark.createDataFrame([(1, "u", f"<article><p>{ARTICLE}</p></article>", 5), (2, None, None, 6)],
                                   "page_id long, url string, html string, text int")
