@@ -158,8 +158,9 @@ def lines_of(page: str) -> tuple[list[Line], dict[int, int]]:
 def _undoubted(lines: list[Line]) -> list[Line]:
     """The lines left once the names of elements have been weighed.
 
-    A word that holds for most of the running text says nothing; one for
-    comments only if hardly any text is left without it. A doubtful word also
+    A word that holds for most of the running text says nothing, unless it
+    is a clear one and an article element has text without it; one for comments
+    only if hardly any text is left without it. A doubtful word also
     says nothing about an element that has running text of its own and
     stands among undoubted text.
     """
@@ -174,9 +175,11 @@ def _undoubted(lines: list[Line]) -> list[Line]:
             links[number] += line.linked
         if not line.within.doubts:
             beside[line.within.number] += line.size
+    article = any(line.within.article and not line.within.doubts for line in lines)
 
     def counts(word: str, number: int, parent: int) -> bool:
-        if 2 * held[word] > total and (word not in COMMENTS or total - held[word] < SURGE):
+        if 2 * held[word] > total and (word not in COMMENTS or total - held[word] < SURGE) and (
+                word in DOUBTFUL or not article):
             return False
         section = length[number] >= SECTION and 2 * links[number] <= length[number] and beside[parent] > 0
         return word not in DOUBTFUL or not section

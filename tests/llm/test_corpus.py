@@ -145,6 +145,8 @@ PLAIN = "A long enough paragraph & with bold text, a second line é and more wor
     (f"<article><p title=it's>{ARTICLE}</p><p>It's late.</p><div class=\"a\"\">It's over.</div></article>",
      f"{PLAIN}\n\nIt's late.\n\nIt's over."),
     ("<article><p>So <math><mi>a</mi><mo>=</mo><mn>1</mn></math> holds.</p></article>", "So a=1 holds."),
+    ("<div class=ad>Buy two of these and get the third one free, only today and only here.</div><article><h1>Rain</h1></article>",
+     "Rain"),
     # Teasers and comments in article elements of their own, and an article within an outer one.
     (f"<main><h1>Title</h1><article><p>{ARTICLE}</p></article><article><p>Read this next.</p></article></main>",
      f"Title\n\n{PLAIN}"),
