@@ -59,17 +59,23 @@ def _is_number(t: Column) -> Column:
     return t.isin(*_INTEGER_TYPES, *_FLOAT_TYPES) | t.startswith("DECIMAL")
 
 
+def json_type(t: Column) -> Column:
+    """The JSON name of a type that ``schema_of_variant`` gives."""
+    return (F.when(t == "STRING", "text").when(t == "BOOLEAN", "boolean").when(t == "VOID", "null")
+            .when(t.startswith("OBJECT"), "object").when(t.startswith("ARRAY"), "array").otherwise("number"))
+
+
 def _absent_or_null(t: Column) -> Column:
     return t.isNull() | (t == "VOID")
 
 
-def parse_stage(side: Column, value: Column) -> dict[str, Column]:
+def parse_stage(side: Column, value: Column, ddl: str = PAYLOAD_DDL) -> dict[str, Column]:
     """First stage: validate UTF-8 and parse once.
 
     The payload is parsed wrapped in ``[`` and ``]`` as an array of objects:
     text after a complete object then becomes a syntax error inside the
     array (Spark ignores text after the top-level value), and exactly one
-    JSON object gives an array of one non-null element. Fields are VARIANTs,
+    JSON object gives an array of one non-null element of type ``ddl``. Fields are VARIANTs,
     which tell an absent key (SQL null) from an explicit JSON null (a variant
     null); a repeated key keeps its last value.
 
@@ -85,7 +91,7 @@ def parse_stage(side: Column, value: Column) -> dict[str, Column]:
     as_member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "struct<v: string>", STRICT)
     whole = ~text.contains("]") | as_member["v"].isNotNull()
     return {"__utf8_ok": utf8_ok,
-            "__objects": F.when(utf8_ok & whole, F.from_json(wrapped, f"array<{PAYLOAD_DDL}>", STRICT))}
+            "__objects": F.when(utf8_ok & whole, F.from_json(wrapped, f"array<{ddl}>", STRICT))}
 
 
 def extract_stage() -> dict[str, Column]:

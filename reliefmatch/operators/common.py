@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JError
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -21,6 +22,18 @@ def with_scalars(df: DataFrame, total: DataFrame) -> DataFrame:
     return df
 
 
+def observed(seen: Observation, **without_rows) -> dict:
+    """What a finished query observed, or ``without_rows`` if it had no input.
+
+    Spark drops an observation together with a part of the plan that turns out
+    to be empty, and PySpark then fails to read it.
+    """
+    try:
+        return seen.get
+    except Py4JError:
+        return without_rows
+
+
 def materialize(df: DataFrame, purpose: str = "intermediate") -> DataFrame:
     """Compute ``df`` once and cut its lineage, for plans that read it more than once.
 

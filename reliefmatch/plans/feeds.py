@@ -13,8 +13,10 @@ from pyspark.sql.window import Window
 from .. import schemas as S
 from ..operators.classifier import consistent_per_id, fit_need_model, has_text, predict_need
 from ..operators.common import materialize, with_scalars
+from ..functions.json_codec import json_type, parse_stage
 from ..functions.text import format_utc_seconds, utc_day, utc_hour
 from ..operators.decode import decode_feeds, encode_records, records_of, rejects_of
+from ..operators.sessions import sessions
 from ..operators.windows import window_end, window_index, window_start
 from ..sources.tables import read_feeds
 
@@ -142,11 +144,14 @@ def need_classifier(spark: SparkSession, base_dir: str, holdout_modulus: int = 5
 
     Trained on simulator-made records (those with an id) whose msg_id is not
     a multiple of ``holdout_modulus``; the multiples are held out to measure
-    accuracy. Every record with a non-empty message is scored.
+    accuracy. Every record with a non-empty message is scored; without any to
+    train on there are no predictions.
     """
     r = materialize(records(spark, base_dir).where(has_text())
                     .select("msg_id", "side", "record_id", "message", "necessity"))
     training = r.where(F.col("record_id").isNotNull() & (F.col("msg_id") % holdout_modulus != 0))
+    if training.isEmpty():
+        return r.select("msg_id", "side", F.lit(None).cast("string").alias("predicted_necessity")).where(F.lit(False))
     model = fit_need_model(training)
     scored = predict_need(model, r).select("msg_id", "side", "predicted_necessity")
     return consistent_per_id(scored, "msg_id", "predicted_necessity")
@@ -166,3 +171,48 @@ def retry_inflow(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.count_if(retried & (F.col("side") == S.AFFECTED)).alias("retried_affected"),
                  F.count_if(retried & (F.col("side") == S.VOLUNTEER)).alias("retried_volunteers"))
             .withColumn("retried_share", F.col("retried_records") / (F.col("fresh_records") + F.col("retried_records"))))
+
+
+# What senders are expected to put into a payload, by JSON type.
+EXPECTED_FIELDS = {
+    "text": ("affected_id", "volunteer_id", "timestamp", "type", "name", "phone", "category", "message", "necessity",
+             "city", "disponibility"),
+    "number": ("latitude", "longitude", "processed"),
+}
+
+
+def payload_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day and feed, every unknown payload field and every known one that came with another type.
+
+    Covers all payloads that are one JSON object, usable or not. Each is read
+    once as a map of VARIANT values, so that fields nobody asked for show up
+    too. Of a repeated field the last value counts; null is a value that any
+    known field may have.
+    """
+    feeds = read_feeds(spark, base_dir)
+    parsed = feeds.select("side", "arrival_ts", *[c.alias(n) for n, c in parse_stage(
+        F.col("side"), F.col("value"), "map<string, variant>").items()])
+    first = F.when((F.size("__objects") == 1) & F.col("__utf8_ok"), F.try_element_at("__objects", F.lit(1)))
+    fields = parsed.select("side", "arrival_ts", F.map_entries(first).alias("fields"))
+    names = F.col("fields.key")
+    last = F.filter("fields", lambda field, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), field["key"]))
+    once = F.when(F.size(F.array_distinct(names)) == F.size(names), F.col("fields")).otherwise(last)
+    found = fields.select("side", "arrival_ts", F.explode(once).alias("field")).select(
+        "side", "arrival_ts", F.col("field.key").alias("field"),
+        json_type(F.coalesce(F.schema_of_variant("field.value"), F.lit("VOID"))).alias("json_type"))
+    expected = F.lit(None).cast("string")
+    for kind, known in EXPECTED_FIELDS.items():
+        expected = F.when(F.col("field").isin(*known), F.lit(kind)).otherwise(expected)
+    departs = F.col("expected_type").isNull() | ~F.col("json_type").isin("null") & (F.col("json_type") != F.col("expected_type"))
+    return (found.withColumn("expected_type", expected).where(departs)
+            .groupBy(utc_day(spark, F.col("arrival_ts")).alias("day"), "side", "field", "json_type", "expected_type")
+            .agg(F.count(F.lit(1)).alias("messages"), F.min("arrival_ts").alias("first_arrival")))
+
+
+SESSION_GAP_SECONDS = 420  # as long as a message stays in matching: seven windows of a minute
+
+
+def request_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages of one phone that follow each other within seven minutes, as one call for help or offer."""
+    deliveries = records(spark, base_dir, ("side", "msg_id", "arrival_ts", "phone", *K))
+    return sessions(deliveries.dropDuplicates(["side", "msg_id"]), SESSION_GAP_SECONDS)

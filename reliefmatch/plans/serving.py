@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from .. import schemas as S
 from ..functions.text import strip_ws
 from ..functions.text import ISO_SECONDS_Z
+from ..operators.common import materialize
+from ..operators.components import components
 from ..sources.tables import read_table
 from .registration import strip_sql
 
@@ -56,6 +58,31 @@ def alert_grid(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.count_distinct(_real_phone("phone")).alias("distinct_phones")))
 
 
+def alert_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where alerts gather: grid cells with alerts that touch, in any number of steps, with their common centre.
+
+    A cluster is named by its first cell, by latitude and then longitude. Alerts
+    outside the range of coordinates are left out. Only cells are linked, never
+    alerts, so the work depends on the area covered and not on how many alerts share a cell.
+    """
+    a = geolocated_alerts(spark, base_dir).where(
+        F.col("affected_latitude").between(-90, 90) & F.col("affected_longitude").between(-180, 180))
+    row, column = (F.floor(F.col(f"affected_{axis}") * 100) for axis in ("latitude", "longitude"))
+    # One number per cell, in the order of latitude and longitude: 100,000 numbers to a row.
+    cells = materialize(a.groupBy(((row + 9_000) * 100_000 + column + 18_000).cast("bigint").alias("cell")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("affected_latitude").alias("lat"), F.sum("affected_longitude").alias("lon")))
+    neighbours = cells.select("cell", F.explode(F.array(*[F.col("cell") + step for step in (1, 99_999, 100_000, 100_001)]))
+                              .alias("b"))
+    links = neighbours.join(cells.select(F.col("cell").alias("b")), "b").select(F.col("cell").alias("a"), "b")
+    roots = components(links).withColumnRenamed("node", "cell")
+    clusters = cells.join(roots, "cell", "left").groupBy(F.coalesce("root", "cell").alias("root")).agg(
+        F.count(F.lit(1)).alias("cells"), F.sum("n").alias("n_alerts"), F.sum("lat").alias("lat"), F.sum("lon").alias("lon"))
+    return clusters.select(
+        (F.floor(F.col("root") / 100_000) - 9_000).cast("bigint").alias("lat_cell"),
+        (F.col("root") % 100_000 - 18_000).cast("bigint").alias("lon_cell"), "cells", "n_alerts",
+        (F.col("lat") / F.col("n_alerts")).alias("center_latitude"), (F.col("lon") / F.col("n_alerts")).alias("center_longitude"))
+
+
 def geolocate_form_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Expired requests placed on the map, at their town's centre when they carry no position."""
     e = read_table(spark, base_dir, "expired_log").where(F.col("type") == S.AFFECTED)

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas as S
+from ..operators.common import observed
 from .tables import read_if_stored
 
 log = logging.getLogger(__name__)
@@ -87,8 +88,9 @@ class Run:
         complete = reduce(and_, (F.col(c).isNotNull() for c in required))
         seen = Observation()
         self.write(name, rows.observe(seen, F.count_if(~complete).alias("refused")).where(complete))
-        if seen.get["refused"]:
-            log.warning("refused %d rows without %s for %s", seen.get["refused"], ", ".join(required), self.location)
+        refused = observed(seen, refused=0)["refused"]
+        if refused:
+            log.warning("refused %d rows without %s for %s", refused, ", ".join(required), self.location)
             self.write(f"refused_{name}", rows.where(~complete))
 
     def publish(self) -> None:

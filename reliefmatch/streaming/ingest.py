@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from .. import schemas as S
 from ..operators import registration as R
 from ..operators.decode import decode_feeds, records_of, rejects_of
+from ..operators.sessions import closed_sessions
 from ..plans.serving import alert_center, search_counts
 from ..sources.tables import read_path, stream_feeds, stream_table
 from .runner import require, run_until_caught_up, start
@@ -35,6 +36,21 @@ def run_stream_decode(spark: SparkSession, affected_path: str, volunteer_path: s
     return loc
 
 
+def run_stream_sessions(spark: SparkSession, affected_path: str, volunteer_path: str, out_dir: str, checkpoint_dir: str,
+                        gap_seconds: int, delay: str = "1 hour", max_files_per_trigger: int | None = None,
+                        available_now: bool = True) -> str:
+    """Sessions of messages from one phone, appended to ``<out>/sessions`` once they have closed."""
+    require(affected_input=affected_path, volunteer_input=volunteer_path, output=out_dir, checkpoint=checkpoint_dir)
+    feeds = stream_feeds(spark, affected_path, volunteer_path, max_files_per_trigger)
+    messages = records_of(decode_feeds(feeds), ("side", "msg_id", "arrival_ts", "phone", *S.MATCH_KEY))
+    out = f"{out_dir.rstrip('/')}/sessions"
+    q = start(closed_sessions(messages, gap_seconds, delay), f"{checkpoint_dir.rstrip('/')}/sessions", path=out,
+              available_now=available_now)
+    if available_now:
+        run_until_caught_up(q)
+    return out
+
+
 def run_stream_registration_intake(spark: SparkSession, registrations_path: str, out_dir: str,
                                    checkpoint_dir: str, max_files_per_trigger: int | None = None,
                                    available_now: bool = True) -> dict[str, str]:

@@ -31,6 +31,7 @@ from pyspark.sql.window import Window
 
 from .. import schemas as S
 from ..operators import retry
+from ..operators.common import observed
 from ..operators.decode import decode_feeds
 from ..operators.windows import DEFAULT_MAX_ATTEMPTS, DEFAULT_WINDOW_SECONDS, window_index, window_start
 from ..sources.results import Run, conform, table_of
@@ -105,7 +106,7 @@ class Shelves:
                 .withColumn("value", F.when(F.col("shelf").isin("late", "rejected"), F.col("value"))))
         (conform(rows, SHELVED).hint("rebalance", "shelf").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("shelf", "batch").parquet(self.location))
-        return seen.get
+        return observed(seen, latest_us=None, late=False, rejected=False)
 
     def read(self, folders: str) -> DataFrame:
         """The shelved rows below the named folders; others are not even listed."""
@@ -169,7 +170,7 @@ def _settle_matches(window_seconds: int, max_attempts: int) -> Callable:
         outcomes = retry.replay_outcomes(pool, window_seconds, max_attempts).observe(
             waiting, F.min(F.when(~closed, F.col("w"))).alias("oldest_w"))
         decided = run.write("decided", conform(outcomes.where(closed), DECIDED))
-        oldest_w = waiting.get["oldest_w"]
+        oldest_w = observed(waiting, oldest_w=None)["oldest_w"]
         oldest_w = closed_w if oldest_w is None else oldest_w
         matched = decided.where("outcome = 'matched'").select(*K, F.col("outcome_w").alias("last_fired"))
         run.write("fired", matched.unionByName(fired).groupBy(*K).agg(F.max("last_fired").alias("last_fired"))
