@@ -16,6 +16,7 @@ from ..operators import retry
 from ..operators.registration import INTAKE_COLUMNS
 from ..operators.windows import window_start
 from ..session import fresh_location
+from ..sources.phone_files import file_by_phone
 from ..sources.tables import read_if_stored, read_table, table_path
 from ..streaming import ingest, matching
 
@@ -112,10 +113,12 @@ def stream_registration_intake(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_phone_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answers to the stored searches, read as a stream, from the result tables filed by phone."""
     root = fresh_location(spark, "stream_phone_search")
-    out = ingest.run_stream_phone_search(
-        spark, table_path(base_dir, "phone_lookups"), table_path(base_dir, "match_log"),
-        table_path(base_dir, "expired_log"), f"{root}/out", f"{root}/checkpoint")
+    file_by_phone(spark, f"{root}/filed", "logs", read_table(spark, base_dir, "match_log"),
+                  read_table(spark, base_dir, "expired_log"))
+    out = ingest.run_stream_phone_search(spark, table_path(base_dir, "phone_lookups"), f"{root}/filed", f"{root}/out",
+                                         f"{root}/checkpoint")
     return _read_outputs(spark, out, ["lookup_id", "phone_input", "status", "n_matched", "n_unmatched"])
 
 

@@ -125,16 +125,17 @@ def _matched_phones(match_log: DataFrame, keep: list[str]) -> DataFrame:
     return match_log.select(*keep, F.explode(phones).alias("__phone")).where(F.col("__phone").isNotNull())
 
 
-def search_counts(lookups: DataFrame, match_log: DataFrame, expired_log: DataFrame) -> DataFrame:
+def search_counts(lookups: DataFrame, matched_phones: DataFrame, expired_phones: DataFrame) -> DataFrame:
     """Per search: matched and expired row counts for the typed phone and a status.
 
-    The result tables are cut down to the searched phones before anything is
-    counted, so a few searches never aggregate a whole table.
+    The result tables come as one column ``__phone``, a row for each phone in
+    each of their rows. They are cut down to the searched phones before anything
+    is counted, so a few searches never aggregate a whole table.
     """
     wanted = lookups.select(F.col("phone_input").alias("__phone")).where("__phone != ''").distinct()
-    m = (_matched_phones(match_log, []).join(wanted, "__phone", "left_semi")
+    m = (matched_phones.join(wanted, "__phone", "left_semi")
          .groupBy("__phone").agg(F.count(F.lit(1)).alias("__nm")))
-    u = (expired_log.select(F.col("phone").alias("__phone")).join(wanted, "__phone", "left_semi")
+    u = (expired_phones.join(wanted, "__phone", "left_semi")
          .groupBy("__phone").agg(F.count(F.lit(1)).alias("__nu")))
     q = lookups.withColumn("__phone", F.col("phone_input"))
     j = q.join(m, "__phone", "left").join(u, "__phone", "left")
@@ -152,8 +153,8 @@ def search_counts(lookups: DataFrame, match_log: DataFrame, expired_log: DataFra
 
 def phone_search(spark: SparkSession, base_dir: str) -> DataFrame:
     return search_counts(read_table(spark, base_dir, "phone_lookups"),
-                         read_table(spark, base_dir, "match_log"),
-                         read_table(spark, base_dir, "expired_log"))
+                         _matched_phones(read_table(spark, base_dir, "match_log"), []),
+                         read_table(spark, base_dir, "expired_log").select(F.col("phone").alias("__phone")))
 
 
 def phone_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from ..operators import registration as R
 from ..operators.decode import decode_feeds, records_of, rejects_of
 from ..operators.sessions import closed_sessions
 from ..plans.serving import alert_center, search_counts
-from ..sources.tables import read_path, stream_feeds, stream_table
+from ..sources.phone_files import rows_of_phones
+from ..sources.tables import stream_feeds, stream_table
 from .runner import require, run_until_caught_up, start
 
 
@@ -77,20 +78,22 @@ def run_stream_registration_intake(spark: SparkSession, registrations_path: str,
     return loc
 
 
-def run_stream_phone_search(spark: SparkSession, lookups_path: str, match_log_path: str,
-                            expired_log_path: str, out_dir: str, checkpoint_dir: str,
+def run_stream_phone_search(spark: SparkSession, lookups_path: str, filed_dir: str, out_dir: str, checkpoint_dir: str,
                             max_files_per_trigger: int | None = None, available_now: bool = True) -> str:
-    """Answer phone searches as they arrive against the stored result tables.
+    """Answer phone searches as they arrive, from the result tables filed by phone (``sources.phone_files``).
 
     Each micro-batch of searches is answered like a stored table of searches,
-    into a folder named by its number, so a repeated batch replaces its answers.
+    but opens only the drawers of its phones. Runs filed in the meantime are
+    seen by the next batch. Answers go to a folder named by the batch's number, so
+    a repeated batch replaces its answers.
     """
-    require(input=lookups_path, matched=match_log_path, unmatched=expired_log_path, output=out_dir,
-            checkpoint=checkpoint_dir)
+    require(input=lookups_path, filed=filed_dir, output=out_dir, checkpoint=checkpoint_dir)
     lookups = stream_table(spark, lookups_path, S.PHONE_LOOKUPS, max_files_per_trigger)
-    matched, expired = read_path(spark, match_log_path, S.MATCHED), read_path(spark, expired_log_path, S.UNMATCHED)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
+        phones = batch.select("phone_input").where("phone_input != ''")
+        matched, expired = (rows_of_phones(spark, filed_dir, name, phones).select(F.col("filed_phone").alias("__phone"))
+                            for name in ("matched", "unmatched"))
         search_counts(batch, matched, expired).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch_id={batch_id}")
 
     q = start(lookups, f"{checkpoint_dir.rstrip('/')}/search", foreach_batch=answer, available_now=available_now)

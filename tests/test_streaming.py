@@ -14,7 +14,8 @@ from reliefmatch.operators import retry
 from reliefmatch.operators.rounds import PAIR_COLUMNS
 from reliefmatch.operators.windows import window_index
 from reliefmatch.plans import feeds, live, registration, serving, vocabulary
-from reliefmatch.sources.tables import read_feeds
+from reliefmatch.sources.phone_files import file_by_phone
+from reliefmatch.sources.tables import read_feeds, read_table
 from reliefmatch.streaming import ingest, matching
 
 from conftest import data_dir
@@ -122,8 +123,9 @@ def test_registration_intake_stream_equals_batch(spark, scratch):
 
 def test_phone_search_and_alert_centre_streams(spark, scratch):
     base = data_dir("sf0.001")
-    out = ingest.run_stream_phone_search(spark, f"{base}/phone_lookups.parquet", f"{base}/match_log.parquet",
-                                         f"{base}/expired_log.parquet", f"{scratch}/search", f"{scratch}/ck1")
+    file_by_phone(spark, f"{scratch}/filed", "logs", read_table(spark, base, "match_log"), read_table(spark, base, "expired_log"))
+    out = ingest.run_stream_phone_search(spark, f"{base}/phone_lookups.parquet", f"{scratch}/filed", f"{scratch}/search",
+                                         f"{scratch}/ck1")
     cols = ["lookup_id", "phone_input", "status", "n_matched", "n_unmatched"]
     assert _rows(spark.read.parquet(out), cols) == _rows(serving.phone_search(spark, base), cols)
     centre = ingest.run_stream_alert_center(spark, f"{base}/expired_log.parquet", f"{scratch}/centre",
