@@ -13,8 +13,10 @@ from reliefmatch import schemas as S
 from reliefmatch.operators import retry
 from reliefmatch.operators.rounds import PAIR_COLUMNS
 from reliefmatch.operators.windows import window_index
-from reliefmatch.plans import feeds, live, registration, serving, vocabulary
+from reliefmatch.plans import feeds, live, pipeline, registration, serving, vocabulary
+from reliefmatch.plans import matching as batch
 from reliefmatch.sources.phone_files import file_by_phone
+from reliefmatch.sources.results import read_results, table_of
 from reliefmatch.sources.tables import read_feeds, read_table
 from reliefmatch.streaming import ingest, matching
 
@@ -229,3 +231,30 @@ def test_delivery_log_accounts_for_every_delivery(spark):
         assert r.pairs == (n_pairs[r.delivery_id] if r.outcome == "matched" else 0)
     assert {r.delivery_id for r in vocabulary.late_arrivals(spark, base).collect()} == late
     assert {r.delivery_id for r in live.stream_late_rows(spark, base).collect()} == late
+
+
+def test_log_split_into_files_out_of_order(spark, scratch):
+    """The delivery log in one file, and in many whose order is not that of reception, give the same outcomes."""
+    base = data_dir("odd")
+    log = spark.read.schema(S.LIVE_DELIVERIES).parquet(f"{base}/live_deliveries.parquet")
+    log.orderBy(F.xxhash64("delivery_id")).repartition(7).write.parquet(f"{scratch}/live_deliveries.parquet")
+    assert sorted(map(tuple, live.live_matching(spark, scratch).collect()), key=repr) == sorted(
+        map(tuple, live.live_matching(spark, base).collect()), key=repr)
+
+
+def test_live_and_batch_jobs_share_tables_and_a_repeated_batch_adds_nothing(spark, scratch):
+    base = data_dir("sf0.01")
+    args = (spark, f"{base}/affected_feed.parquet", f"{base}/volunteer_feed.parquet", f"{scratch}/out", f"{scratch}/ck")
+    matching.run_stream_match(*args)
+    live_rows = read_results(spark, f"{scratch}/out", "matched").count()
+    assert live_rows > 0
+    # the job stops after it has stored a batch, but before Spark has noted that: the batch is run again
+    commits = f"{scratch}/ck/matching/commits"
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    os.remove(f"{commits}/{last}"), os.remove(f"{commits}/.{last}.crc")
+    matching.run_stream_match(*args)
+    assert read_results(spark, f"{scratch}/out", "matched").count() == live_rows
+    pipeline.run_replay(spark, base, f"{scratch}/out", "night")
+    together = spark.read.parquet(table_of(f"{scratch}/out", "matched"))
+    assert together.columns == S.MATCHED.names
+    assert together.count() == live_rows + batch.replay_match(spark, base).count()
