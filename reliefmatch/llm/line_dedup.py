@@ -99,7 +99,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     A run of lines is deleted where an equal run of at least ``min_words``
     words occurs earlier: in a text with a smaller id, or further up in the same
-    text. The first copy stays whole. Adds ``lines_removed``.
+    text. The first copy stays, but for what repeats something within it: of three
+    equal lines in a row the first is left. Adds ``lines_removed``.
 
     - Lines are compared as they are; lines without words neither count nor
       go. A null text stays null and an empty one empty.
@@ -109,12 +110,14 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     own = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     gone = (repeated_lines(own, min_words).groupBy("id", "check")
-            .agg(F.collect_set("line").alias("_gone")))
-    gone = gone.select(F.col("id").alias("_id"), F.col("check").alias("_check"), "_gone")
-    joined = docs.drop("lines_removed").join(
-        gone, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_check")), "left")
-    kept = F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains("_gone", i))
-    text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    return (joined.withColumn(text_col, text)
-            .withColumn("lines_removed", F.coalesce(F.size("_gone"), F.lit(0)))
-            .drop("_id", "_check", "_gone"))
+            .agg(F.collect_set("line").alias("gone")))
+    # The row travels as one column, so that none of its names can clash with those used here.
+    columns = [c for c in docs.columns if c != "lines_removed"]
+    rows = docs.select(F.col(id_col).alias("own_id"), F.xxhash64(text_col).alias("own_check"),
+                       F.struct(*columns).alias("row"))
+    joined = rows.join(gone, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_check") == F.col("check")), "left")
+    whole = F.col("row")[text_col]
+    kept = F.filter(F.split(whole, "\n"), lambda _, i: ~F.array_contains("gone", i))
+    text = F.when(F.col("gone").isNull(), whole).otherwise(F.array_join(kept, "\n"))
+    return joined.select(*[(text if c == text_col else F.col("row")[c]).alias(c) for c in columns],
+                         F.coalesce(F.size("gone"), F.lit(0)).alias("lines_removed"))

@@ -2,9 +2,12 @@
 
 Documents are visited from the longest down. Each goes into the open sequence with
 the least room that still holds it, unless that sequence already has a copy of the
-document or enough documents of its source; then the search moves on to the next
+document or its fill of the document's source; then the search moves on to the next
 tightest one. Sequences keep both facts as bitmaps, so a test is one ``and``.
 
+How much of a source fills a sequence follows the source's share of all words. Sources
+thus stay mixed, while a corpus of few sources, or of one, still packs tightly.
+
 Hashing deals the documents into blocks of a few thousand that are packed side by
 side. The last few sequences of a block stay part-filled, which costs well under one
 percent, and no block grows with the corpus.
@@ -20,39 +23,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_PIECES = 4096
+SPREAD = 2.0  # a sequence has its fill of a source at so many times the source's share of all words
 
 
 class Sequences:
     """The open sequences of a block, ordered by the room they have left."""
 
     def __init__(self, capacity: int, per_source: int):
-        self.capacity = capacity
-        self.by_room: list[tuple[int, int]] = []    # (room left, sequence number)
-        self.clusters: list[int] = []               # bitmap of duplicate clusters per sequence
-        self.sources: list[list[int]] = []          # bitmaps of sources seen once, twice, ... per sequence
-        self.per_source = per_source
+        self.capacity, self.per_source = capacity, per_source
+        self.by_room: list[tuple[int, int]] = []           # (room left, sequence number)
+        self.clusters: list[int] = []                      # bitmap of duplicate clusters per sequence
+        self.full_of: list[int] = []                       # bitmap of sources each sequence has its fill of
+        self.held: list[dict[int, tuple[int, int]]] = []   # pieces and words per source and sequence
 
-    def place(self, size: int, source: int, cluster: int) -> tuple[int, int]:
+    def place(self, size: int, source: int, cluster: int, fill: float) -> tuple[int, int]:
         """Put a piece into the tightest compatible sequence; ``source`` and ``cluster`` are single bits.
 
+        ``fill`` is how many words of the source are enough for a sequence.
         Returns the sequence's number and the offset of the piece in it.
         """
         at = bisect_left(self.by_room, (size, -1))
         while at < len(self.by_room):
             room, number = self.by_room[at]
-            if not (self.clusters[number] & cluster or self.sources[number][-1] & source):
+            if not (self.clusters[number] & cluster or self.full_of[number] & source):
                 del self.by_room[at]
                 break
             at += 1
         else:
             room, number = self.capacity, len(self.clusters)
             self.clusters.append(0)
-            self.sources.append([0] * self.per_source)
+            self.full_of.append(0)
+            self.held.append({})
         self.clusters[number] |= cluster
-        seen = self.sources[number]
-        level = next((i for i, bits in enumerate(seen) if not bits & source), None)
-        if level is not None:
-            seen[level] |= source
+        pieces, words = self.held[number].get(source, (0, 0))
+        self.held[number][source] = pieces + 1, words + size
+        if pieces + 1 >= self.per_source and words + size >= fill:
+            self.full_of[number] |= source
         insort(self.by_room, (room - size, number))
         return number, self.capacity - room
 
@@ -75,8 +81,9 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, per_source: int = 2, i
     document), ``n_words``, ``sequence_id`` and ``start``, the place of its
     first word in the sequence. A document longer than ``capacity`` fills
     sequences of its own and only its remainder shares one. No sequence
-    exceeds ``capacity``, holds two pieces of one duplicate cluster, or holds
-    more than ``per_source`` pieces of one source.
+    exceeds ``capacity`` or holds two pieces of one duplicate cluster. None takes
+    a further piece of a source of which it holds ``per_source`` pieces and
+    ``SPREAD`` times the source's share of the words in its block.
 
     - A null size counts as 0; such documents take a place but no room.
     - Null sources are one source. A null cluster means no known duplicates.
@@ -95,9 +102,12 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, per_source: int = 2, i
         block = block.sort_values(["n_words", "id", "piece"], ascending=[False, True, True], kind="stable")
         missing = block["cluster"].isna().to_numpy()
         clusters = _bits(block["cluster"], shared_only=True)
+        words = block.groupby("source", dropna=False)["n_words"].transform("sum")
+        fills = SPREAD * capacity * words / max(int(block["n_words"].sum()), 1)
         open_sequences = Sequences(capacity, per_source)
-        placed = [open_sequences.place(int(size), source, 0 if alone else cluster) for size, source, cluster, alone in
-                  zip(block["n_words"], _bits(block["source"], shared_only=False), clusters, missing)]
+        placed = [open_sequences.place(int(size), source, 0 if alone else cluster, fill)
+                  for size, source, cluster, alone, fill in
+                  zip(block["n_words"], _bits(block["source"], shared_only=False), clusters, missing, fills)]
         number, start = zip(*placed)
         return block[["id", "piece", "n_words"]].assign(
             sequence_id=np.array(number, dtype=np.int64) * blocks + key[0], start=np.array(start, dtype=np.int64))

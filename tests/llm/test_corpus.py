@@ -229,11 +229,41 @@ def test_packing_keeps_every_word_and_every_rule(spark):
         sequences[r.sequence_id].append(r)
     assert words == Counter({i: sum(d[1] or 0 for d in docs if d[0] == i) for i in {d[0] for d in docs}})
     facts = {d[0]: d for d in docs}
+    share = Counter()
+    for d in docs:
+        share[d[2]] += (d[1] or 0) / sum(e[1] or 0 for e in docs)
     for held in sequences.values():
         held.sort(key=lambda r: (r.start, r.n_words))
         assert held[0].start == 0 and all(b.start == a.start + a.n_words for a, b in zip(held, held[1:]))
         assert held[-1].start + held[-1].n_words <= 100
         clusters = [facts[r.doc_id][3] for r in held if facts[r.doc_id][3] is not None]
         assert len(clusters) == len(set(clusters))
-        assert max(Counter(facts[r.doc_id][2] for r in held).values()) <= 2
+        for i, r in enumerate(held):
+            source = facts[r.doc_id][2]
+            before = [h.n_words for h in held[:i] if facts[h.doc_id][2] == source]
+            assert len(before) < 2 or sum(before) < 2 * share[source] * 100
     assert pack_documents(frame.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("sources", [0, 1, 3, 20])
+def test_sequences_are_full_whatever_the_number_of_sources(spark, sources):
+    """Without sources (all null), with one, few and many: at least 95 % full."""
+    rng = random.Random(sources)
+    docs = [(i, rng.randrange(20, 601), f"s{rng.randrange(sources)}" if sources else None, None) for i in range(4096)]
+    rows = pack_documents(spark.createDataFrame(docs, "doc_id long, size long, source string, cluster long")).collect()
+    assert sum(d[1] for d in docs) >= 0.95 * 2048 * len({r.sequence_id for r in rows})
+
+
+def test_packing_is_nearly_as_tight_as_plain_best_fit(spark):
+    """One source holds two thirds of the words; plain best fit knows neither sources nor clusters."""
+    rng = random.Random(4)
+    docs = [(i, rng.randrange(1, 900), rng.choice("aaaabc"), i // 2) for i in range(3000)]
+    rows = pack_documents(spark.createDataFrame(docs, "doc_id long, size long, source string, cluster long")).collect()
+    rooms: list[int] = []
+    for size in sorted((d[1] for d in docs), reverse=True):
+        fitting = [room for room in rooms if room >= size]
+        room = min(fitting, default=2048)
+        if fitting:
+            rooms.remove(room)
+        rooms.append(room - size)
+    assert len({r.sequence_id for r in rows}) <= 1.03 * len(rooms)

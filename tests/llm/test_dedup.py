@@ -167,6 +167,14 @@ def test_vectors_equal_all_pairs(spark):
     assert all(found[i].component_id == want[i] for i in (700, 701, 716, 717))
 
 
+def test_columns_of_any_name_stay(spark):
+    line = "all rights to these nine words are reserved here"
+    docs = spark.createDataFrame([(i, line, *"abcdef") for i in range(2)],
+                                 "doc_id long, text string, _id string, _check string, id string, gone string, row string, own_id string")
+    rows = sorted(map(tuple, remove_repeated_lines(docs).collect()))
+    assert rows == [(0, line, *"abcdef", 0), (1, "", *"abcdef", 1)]
+
+
 def test_a_short_common_line_goes_by_default(spark):
     line = "all rights to these nine words are reserved here"
     docs = spark.createDataFrame([(i, f"text {i}\n{line}\nof four words only") for i in range(3)], DOCS)
