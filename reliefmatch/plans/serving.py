@@ -125,8 +125,13 @@ def _matched_phones(match_log: DataFrame, keep: list[str]) -> DataFrame:
     return match_log.select(*keep, F.explode(phones).alias("__phone")).where(F.col("__phone").isNotNull())
 
 
-def search_counts(lookups: DataFrame, matched_phones: DataFrame, expired_phones: DataFrame) -> DataFrame:
-    """Per search: matched and expired row counts for the typed phone and a status.
+def search_counts(lookups: DataFrame, match_log: DataFrame, expired_log: DataFrame) -> DataFrame:
+    """Per search: matched and expired row counts for the typed phone and a status."""
+    return phone_counts(lookups, _matched_phones(match_log, []), expired_log.select(F.col("phone").alias("__phone")))
+
+
+def phone_counts(lookups: DataFrame, matched_phones: DataFrame, expired_phones: DataFrame) -> DataFrame:
+    """The counts of ``search_counts`` from the phones of the result tables.
 
     The result tables come as one column ``__phone``, a row for each phone in
     each of their rows. They are cut down to the searched phones before anything
@@ -153,8 +158,8 @@ def search_counts(lookups: DataFrame, matched_phones: DataFrame, expired_phones:
 
 def phone_search(spark: SparkSession, base_dir: str) -> DataFrame:
     return search_counts(read_table(spark, base_dir, "phone_lookups"),
-                         _matched_phones(read_table(spark, base_dir, "match_log"), []),
-                         read_table(spark, base_dir, "expired_log").select(F.col("phone").alias("__phone")))
+                         read_table(spark, base_dir, "match_log"),
+                         read_table(spark, base_dir, "expired_log"))
 
 
 def phone_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:

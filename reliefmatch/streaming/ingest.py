@@ -9,7 +9,7 @@ from .. import schemas as S
 from ..operators import registration as R
 from ..operators.decode import decode_feeds, records_of, rejects_of
 from ..operators.sessions import closed_sessions
-from ..plans.serving import alert_center, search_counts
+from ..plans.serving import alert_center, phone_counts
 from ..sources.phone_files import rows_of_phones
 from ..sources.tables import stream_feeds, stream_table
 from .runner import require, run_until_caught_up, start
@@ -94,7 +94,7 @@ def run_stream_phone_search(spark: SparkSession, lookups_path: str, filed_dir: s
         phones = batch.select("phone_input").where("phone_input != ''")
         matched, expired = (rows_of_phones(spark, filed_dir, name, phones).select(F.col("filed_phone").alias("__phone"))
                             for name in ("matched", "unmatched"))
-        search_counts(batch, matched, expired).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch_id={batch_id}")
+        phone_counts(batch, matched, expired).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch_id={batch_id}")
 
     q = start(lookups, f"{checkpoint_dir.rstrip('/')}/search", foreach_batch=answer, available_now=available_now)
     if available_now:
