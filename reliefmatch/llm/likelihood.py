@@ -169,9 +169,13 @@ def log10_likelihood(model: StateModel, sequences: list[np.ndarray]) -> np.ndarr
 
 
 def expected_counts(model: StateModel, sequences: list[np.ndarray]) -> np.ndarray:
-    """Expected emissions (one row per symbol), then moves between states, then starts, summed over the texts."""
+    """Expected counts summed over the texts, and how likely the model finds them.
+
+    The rows are emissions (one per symbol), moves between states (one per
+    state), starts, and a last one that begins with the log10 likelihood.
+    """
     k = len(model.start)
-    counts = np.zeros((SYMBOLS + k + 1, k))
+    counts = np.zeros((SYMBOLS + k + 2, k))
     pieces = [s[i:i + PIECE] for s in sequences for i in range(0, len(s), PIECE)]
     first = np.array([i == 0 for s in sequences for i in range(0, len(s), PIECE)], dtype=bool)
     for rows, lengths, matrix in _blocks(pieces):
@@ -184,6 +188,7 @@ def expected_counts(model: StateModel, sequences: list[np.ndarray]) -> np.ndarra
             alpha = alpha / scale
             alphas.append(alpha.astype(np.float32))
             scales.append(scale)
+            counts[-1, 0] += np.log10(scale).sum()
         beta = np.ones((len(rows), k))
         moves = np.zeros((k, k))
         for t in range(len(active) - 1, -1, -1):
@@ -195,7 +200,7 @@ def expected_counts(model: StateModel, sequences: list[np.ndarray]) -> np.ndarra
                 beta[:m] = ahead @ model.move.T
             alphas[t] = alphas[t] * beta[:n]
         counts[SYMBOLS:SYMBOLS + k] += moves * model.move
-        counts[-1] += alphas[0][first[rows]].sum(axis=0)
+        counts[-2] += alphas[0][first[rows]].sum(axis=0)
         symbols = np.concatenate([matrix[t, :n] for t, n in enumerate(active)])
         weights = np.concatenate(alphas)
         for state in range(k):
@@ -211,7 +216,7 @@ def model_from_counts(counts: np.ndarray, prior: float = 50.0) -> StateModel:
     overall /= overall.sum()
     emit = (emissions + prior * overall[:, None]) / (emissions.sum(axis=0) + prior)
     move = counts[SYMBOLS:SYMBOLS + k] + 0.1
-    start = counts[-1] + 0.1
+    start = counts[SYMBOLS + k] + 0.1
     return StateModel(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit)
 
 
@@ -227,24 +232,37 @@ def _first_model(sequences: list[np.ndarray], rounds: int, seed: int = 11) -> St
     return model
 
 
-def train_states(encoded: DataFrame, n_texts: int, rounds: int = 2, sample_texts: int = 1500,
-                 sample_rounds: int = 25) -> StateModel:
+def _starting_sample(encoded: DataFrame, n_texts: int, pieces: int) -> list[np.ndarray]:
+    """At most ``pieces`` different stretches of text of at most ``PIECE`` symbols, picked by a hash.
+
+    Copies of a text count once, before anything reaches the driver.
+    """
+    share = min(1.0, 4 * pieces / max(1, n_texts))
+    chosen = (encoded.select("symbols", F.xxhash64("symbols").alias("hash"))
+              .filter(F.pmod("hash", F.lit(1 << 20)) < share * (1 << 20)).dropDuplicates(["hash"]))
+    starts = F.sequence(F.lit(1), F.size("symbols"), F.lit(PIECE))
+    cut = chosen.select(F.explode(F.transform(starts, lambda at: F.slice("symbols", at, PIECE))).alias("piece"))
+    sample = fetched(cut.orderBy(F.xxhash64("piece", F.lit(1))).limit(pieces))
+    return sorted((np.asarray(s, dtype=np.int32) for s in sample["piece"]), key=lambda s: s.tobytes())
+
+
+def train_states(encoded: DataFrame, n_texts: int, least_gain: float = 1e-3, most_rounds: int = 20,
+                 sample_pieces: int = 1500, sample_rounds: int = 25) -> StateModel:
     """Baum-Welch over all encoded training texts.
 
-    A sample of about ``sample_texts`` gives the starting point; each of the
-    ``rounds`` then passes over every text, one partial sum per task.
+    A bounded sample gives the starting point. Every further round passes over
+    all texts, one partial sum per task, until a round raises the log likelihood
+    by less than ``least_gain`` of its size.
     """
-    share = min(1.0, sample_texts / max(1, n_texts))
-    sample = encoded.filter(F.pmod(F.xxhash64("symbols"), F.lit(1 << 20)) < share * (1 << 20)).select("symbols")
-    model = _first_model(sorted((np.asarray(s, dtype=np.int32) for s in fetched(sample)["symbols"]),
-                                key=lambda s: s.tobytes()), sample_rounds)
+    model = _first_model(_starting_sample(encoded, n_texts, sample_pieces), sample_rounds)
     columns = [f"s{i}" for i in range(STATES)]
     schema = "symbol int, " + ", ".join(f"{c} double" for c in columns)
-    for _ in range(rounds):
+    before = -np.inf
+    for _ in range(most_rounds):
         shared = encoded.sparkSession.sparkContext.broadcast(model)
 
         def gather(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            total = np.zeros((SYMBOLS + STATES + 1, STATES))
+            total = np.zeros((SYMBOLS + STATES + 2, STATES))
             for batch in batches:
                 total += expected_counts(shared.value, list(batch["symbols"]))
             rows = np.flatnonzero(total.any(axis=1))
@@ -252,9 +270,12 @@ def train_states(encoded: DataFrame, n_texts: int, rounds: int = 2, sample_texts
 
         summed = fetched(encoded.select("symbols").mapInPandas(gather, schema).groupBy("symbol")
                          .agg(*[F.sum(c).alias(c) for c in columns]))
-        counts = np.zeros((SYMBOLS + STATES + 1, STATES))
+        counts = np.zeros((SYMBOLS + STATES + 2, STATES))
         counts[summed["symbol"]] = summed[columns]
-        model = model_from_counts(counts)
+        model, likelihood = model_from_counts(counts), counts[-1, 0]
+        if likelihood - before <= least_gain * abs(likelihood):
+            break
+        before = likelihood
     return model
 
 

@@ -78,31 +78,33 @@ def solve_tilts(classes: DataFrame, targets: DataFrame, max_repeat: float, toler
     return tilts.select("mix_group", "tilt")
 
 
-def round_classes(classes: DataFrame) -> DataFrame:
+def round_classes(classes: DataFrame, corrections: int = 6) -> DataFrame:
     """Whole copies per size class: every document gets ``whole``, and ``extra_docs`` of the class one more.
 
-    Within a group the classes are visited from the largest size down, and the
-    words that rounding left over or took too many are carried to the next
-    class. What remains at the end is about half the smallest document. One
-    row holds the classes of one group: as many entries as it has distinct
-    sizes and priors, however many documents it has.
+    Within a group the classes are visited from the largest size down, and each
+    takes what a running total of the fractions has gained by whole numbers.
+    That leaves a group at most about half its largest document away from its
+    target. Each correction then gives a copy to, or takes one from, documents
+    of the largest size that still fits into the words left over.
     """
-    rate = F.col("rate")
-    ordered = F.sort_array(F.collect_list(F.struct("size", "prior", "n", F.floor(rate).alias("whole"),
-                                                   (rate - F.floor(rate)).alias("part"))), asc=False)
-    start = F.struct(F.lit(0.0).alias("carry"), F.array().cast("array<long>").alias("extra"))
-
-    def visit(state, c):
-        wanted = state["carry"] + c["part"] * c["n"] * c["size"]
-        extra = F.when(c["size"] > 0, F.least(c["n"], F.greatest(F.lit(0), F.round(wanted / c["size"]).cast("long"))))
-        extra = F.when(c["part"] > 0, F.coalesce(extra, F.lit(0))).otherwise(0).cast("long")
-        return F.struct((wanted - extra * c["size"]).alias("carry"),
-                        F.concat(state["extra"], F.array(extra)).alias("extra"))
-
-    folded = (classes.groupBy("mix_group").agg(ordered.alias("classes"))
-              .withColumn("extra", F.aggregate("classes", start, visit, lambda s: s["extra"])))
-    return (folded.select("mix_group", F.explode(F.arrays_zip("classes", "extra")).alias("c"))
-            .select("mix_group", "c.classes.*", F.col("c.extra").alias("extra_docs")).drop("part"))
+    group = Window.partitionBy("mix_group")
+    order = group.orderBy(F.desc("size"), "prior")
+    fraction = F.col("part") * F.col("n")
+    upto = F.floor(F.sum(fraction).over(order) + 0.5)
+    planned = (classes.withColumn("whole", F.floor("rate")).withColumn("part", F.col("rate") - F.col("whole"))
+               .withColumn("upto", upto)
+               .withColumn("extra_docs", F.col("upto") - F.coalesce(F.lag("upto").over(order), F.lit(0)))
+               .withColumn("extra_docs", F.greatest(F.lit(0), F.least("n", "extra_docs"))))
+    left, size = F.col("left"), F.col("size")
+    room = F.when(left < 0, F.col("extra_docs")).when(F.col("part") > 0, F.col("n") - F.col("extra_docs")).otherwise(0)
+    this = F.struct("size", "prior")
+    for _ in range(corrections):
+        fits = (size > 0) & (size <= F.abs(left)) & (room > 0)
+        change = F.signum(left).cast("long") * F.least(room, F.floor(F.abs(left) / size))
+        planned = (planned.withColumn("left", F.sum((fraction - F.col("extra_docs")) * size).over(group))
+                   .withColumn("best", F.max(F.when(fits, this)).over(group))
+                   .withColumn("extra_docs", F.col("extra_docs") + F.when(this == F.col("best"), change).otherwise(0)))
+    return planned.select(*CLASS, "n", "rate", "whole", "extra_docs")
 
 
 def balanced_copies(docs: DataFrame, targets: DataFrame, id_col: str, group_col: str, size_col: str,
@@ -130,7 +132,7 @@ def balanced_copies(docs: DataFrame, targets: DataFrame, id_col: str, group_col:
     tilts = solve_tilts(classes, targets, max_repeat)
     rated = classes.join(tilts, "mix_group").withColumn(
         "rate", F.least(F.col("prior") * F.exp("tilt"), F.lit(float(max_repeat))))
-    plan = stored(round_classes(rated).join(rated.select(*CLASS, "rate"), CLASS), "mix-plan")
+    plan = stored(round_classes(rated), "mix-plan")
 
     # Choosing extra_docs of n like documents: hashed slots of about sqrt(n) documents share them out by
     # running totals, and a rank within the slot picks them, so no task ever ranks a whole class.

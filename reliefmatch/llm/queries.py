@@ -37,13 +37,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def copies_for_mix(docs: DataFrame) -> DataFrame:
-    """Size, source target and copies of every document in the mix; no document is taken more than twice."""
+    """Size, source target and copies of every document in the mix; no document is taken more than twice.
+
+    Copies of one text share the prior weight of a single document, so a source
+    is filled up with what it says once before what it repeats.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
-    sized = stored(docs.select("doc_id", "source", F.regexp_count(text, F.lit(WORD_PATTERN)).cast("long").alias("size")),
-                   "document-sizes")
+    sized = stored(docs.select("doc_id", "source", F.regexp_count(text, F.lit(WORD_PATTERN)).cast("long").alias("size"),
+                               F.xxhash64(text).alias("same")), "document-sizes")
+    repeated = sized.groupBy("same").agg(F.count(F.lit(1)).alias("times")).filter("times > 1")
+    weighted = sized.join(repeated, "same", "left").withColumn("prior", 1 / F.coalesce("times", F.lit(1)))
     totals = sized.groupBy(F.col("source").alias("mix_group")).agg(F.sum("size").alias("group_size"))
     targets = stored(proportional_targets(totals, weights=(5, 2, 1), share=1.5, max_repeat=2.0), "source-targets")
-    copies = balanced_copies(sized, targets, "doc_id", "source", "size", max_repeat=2.0)
+    copies = balanced_copies(weighted, targets, "doc_id", "source", "size", prior_col="prior", max_repeat=2.0)
     by_source = targets.withColumnRenamed("mix_group", "source").withColumnRenamed("group_size", "source_size")
     return (copies.join(by_source, copies["source"].eqNullSafe(by_source["source"]))
             .select("doc_id", copies["source"], "size", "source_size", "target",

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from reliefmatch.llm.html_text import extract_main_text, main_text
 from reliefmatch.llm.language import identify_languages, train_language_model
-from reliefmatch.llm.likelihood import (END, SYMBOLS, StateModel, expected_counts, log10_likelihood, model_from_counts,
-                                        score_texts)
+from reliefmatch.llm.likelihood import (END, PIECE, SYMBOLS, StateModel, _starting_sample, expected_counts,
+                                        log10_likelihood, model_from_counts, score_texts)
 from reliefmatch.llm.mixing import balanced_copies, proportional_targets
 from reliefmatch.llm.packing import pack_documents
 from reliefmatch.llm.quality import score_quality, train_quality_model
+from reliefmatch.llm.queries import copies_for_mix
 
 WORDS = {"one": "river water stone the of and bridge".split(), "two": "fluss wasser stein der und die brücke".split()}
 
@@ -86,9 +87,19 @@ def test_training_rounds_never_lower_the_likelihood():
         scores.append(log10_likelihood(model, texts).sum())
         counts = expected_counts(model, texts)
         assert counts[:SYMBOLS].sum() == pytest.approx(sum(map(len, texts)), rel=1e-4)
+        assert counts[-1, 0] == pytest.approx(scores[-1])
     assert all(b >= a - 0.5 for a, b in zip(scores[1:], scores[2:])) and scores[-1] > scores[0]
 
 
+def test_copies_of_a_text_enter_the_starting_sample_once(spark):
+    texts = [[1, 2, END]] * 500 + [[3] * 5000 + [END]] * 3 + [[n, END] for n in range(4, 9)]
+    encoded = spark.createDataFrame([(t,) for t in texts], "symbols array<int>")
+    sample = [s.tolist() for s in _starting_sample(encoded, len(texts), 1000)]
+    assert sorted(sample) == sorted([[1, 2, END], [3] * PIECE, [3] * PIECE, [3] * (5000 - 2 * PIECE) + [END],
+                                     *texts[-5:]])
+    assert len(_starting_sample(encoded, 1, 4)) == 4
+
+
 def test_likelihood_counts_and_base_score(spark):
     rng = random.Random(6)
     texts = {i: invented(rng, "one" if i % 2 else "two") for i in range(40)} | {50: None, 51: "", 52: "New words\x0bHERE", 53: "of"}
@@ -216,6 +227,15 @@ def test_mix_tilts_prior_rates(spark):
     assert balanced_copies(docs.limit(0), targets, "doc_id", "source", "size").collect() == []
 
 
+def test_mix_takes_unique_texts_before_repeated_ones(spark):
+    docs = [(i, "one text that many pages share", "a") for i in range(300)]
+    docs += [(i, f"text {i} of its own", "a") for i in range(300, 400)] + [(400, None, "a"), (401, "b only", "b")]
+    rows = copies_for_mix(spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()
+    rates = {r.doc_id: r.rate for r in rows}
+    assert rates[399] == pytest.approx(2.0) and rates[0] < 1.5
+    assert abs(sum(r.taken for r in rows if r.source == "a") - rows[0].target) <= 5
+
+
 def test_packing_keeps_every_word_and_every_rule(spark):
     rng = random.Random(9)
     docs = [(i, rng.choice([3, 40, 40, 90, rng.randrange(250)]), rng.choice(["a", "a", "a", "b", "c", None]),
