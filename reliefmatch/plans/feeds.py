@@ -16,6 +16,7 @@ from ..operators.common import materialize, with_scalars
 from ..functions.json_codec import json_type, parse_stage
 from ..functions.text import format_utc_seconds, utc_day, utc_hour
 from ..operators.decode import decode_feeds, encode_records, records_of, rejects_of
+from ..operators.forecast import forecast_by_mean
 from ..operators.sessions import sessions
 from ..operators.windows import window_end, window_index, window_start
 from ..sources.tables import read_feeds
@@ -95,6 +96,19 @@ def hourly_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.count_if(~valid).alias("rejected"), F.count_distinct(phone).alias("distinct_phones")))
 
 
+def demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests per town and need expected in each hour from the hours before it, and those that came.
+
+    The last rows are for the hour to come. Redeliveries count once: copies of a
+    message share its hour, town and need.
+    """
+    requests = records(spark, base_dir, ("side", "msg_id", "arrival_ts", "city", "necessity")).filter(
+        F.col("side") == S.AFFECTED)
+    hourly = requests.groupBy(utc_hour(F.col("arrival_ts")).alias("hour"), "city", "necessity").agg(
+        F.count_distinct("msg_id").alias("n"))
+    return forecast_by_mean(materialize(hourly, "hourly-requests"), ["city", "necessity"])
+
+
 def vocabulary_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every exact value of the three match fields with per-side counts.
 

@@ -8,7 +8,7 @@ phone is always a value in a join condition, never query text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas as S
@@ -16,6 +16,7 @@ from ..functions.text import strip_ws
 from ..functions.text import ISO_SECONDS_Z
 from ..operators.common import materialize
 from ..operators.components import components
+from ..operators.sharing import coded, grid_cell
 from ..sources.tables import read_table
 from .registration import strip_sql
 
@@ -224,6 +225,33 @@ def phone_history(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.count_distinct("key").alias("distinct_keys")))
 
 
+SHARING_SECRET = "spark.reliefmatch.sharingSecret"  # Spark hides settings with "secret" in their names in its logs
+
+
+def shareable_results(spark: SparkSession, base_dir: str, secret: str | None = None) -> DataFrame:
+    """Both result tables for people outside: no names, phones, messages or exact positions.
+
+    Phones become codes that are the same in both tables and in every run with
+    the same ``secret`` (by default the session's ``spark.reliefmatch.sharingSecret``); without one the
+    job refuses to start. Positions become cells of the alert grid. Identical rows are kept.
+    """
+    secret = secret or spark.conf.get(SHARING_SECRET, None)
+    if not secret:
+        raise ValueError(f"no secret for the phone codes: set {SHARING_SECRET}")
+    none = F.lit(None).cast("string")
+
+    def shared(table: str, kind: Column, affected: Column, volunteer: Column, person: Column) -> DataFrame:
+        return read_table(spark, base_dir, table).select(
+            F.lit(table).alias("table_name"), kind.alias("type"), *S.MATCH_KEY, affected.alias("affected_code"),
+            volunteer.alias("volunteer_code"), person.alias("person_code"),
+            grid_cell(F.col("affected_latitude"), 90).alias("lat_cell"),
+            grid_cell(F.col("affected_longitude"), 180).alias("lon_cell"))
+
+    matched = shared("match_log", none, coded(F.col("affected_phone"), secret),
+                     coded(F.col("volunteer_phone"), secret), none)
+    return matched.unionByName(shared("expired_log", F.col("type"), none, none, coded(F.col("phone"), secret)))
+
+
 def volunteer_load(spark: SparkSession, base_dir: str) -> DataFrame:
     m = read_table(spark, base_dir, "match_log").where(
         F.col("volunteer_phone").isNotNull() & (F.col("volunteer_phone") != ""))
