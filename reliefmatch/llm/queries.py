@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .exact_dedup import exact_duplicates
@@ -44,9 +44,12 @@ def copies_for_mix(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     sized = stored(docs.select("doc_id", "source", F.regexp_count(text, F.lit(WORD_PATTERN)).cast("long").alias("size"),
-                               F.xxhash64(text).alias("same")), "document-sizes")
-    repeated = sized.groupBy("same").agg(F.count(F.lit(1)).alias("times")).filter("times > 1")
-    weighted = sized.join(repeated, "same", "left").withColumn("prior", 1 / F.coalesce("times", F.lit(1)))
+                               F.xxhash64(text).alias("same"), F.pmod(F.xxhash64("doc_id"), F.lit(64)).alias("slot")),
+                   "document-sizes")
+    # Copies meet their number by slot, so that a text repeated all over the corpus is not joined in one task.
+    times = F.sum(F.count(F.lit(1))).over(Window.partitionBy("same"))
+    repeated = sized.groupBy("same", "slot").agg(times.alias("times")).filter("times > 1")
+    weighted = sized.join(repeated, ["same", "slot"], "left").withColumn("prior", 1 / F.coalesce("times", F.lit(1)))
     totals = sized.groupBy(F.col("source").alias("mix_group")).agg(F.sum("size").alias("group_size"))
     targets = stored(proportional_targets(totals, weights=(5, 2, 1), share=1.5, max_repeat=2.0), "source-targets")
     copies = balanced_copies(weighted, targets, "doc_id", "source", "size", prior_col="prior", max_repeat=2.0)
