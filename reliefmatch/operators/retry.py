@@ -24,7 +24,9 @@ the firing windows of each key:
    are bounded by the number of windows in the replayed span (43,200 per
    month of one-minute windows), never by the number of records.
 3. Join the next firing window back to the records on ``(key, w)`` and derive
-   each record's outcome with column arithmetic.
+   each record's outcome with column arithmetic. Several attempt limits share
+   these steps: the scan finds the firing windows of each, and records are
+   repeated per limit only after the join.
 4. Pairs are an equi-join of the matched affected and volunteer records on
    ``(key, m)``. The output is every pair by definition; adaptive execution
    splits skewed join partitions.
@@ -109,16 +111,20 @@ def _key_starts(tbl: pa.Table, keys: list[str]) -> np.ndarray:
     return starts
 
 
-def _scan(tbl: pa.Table, keys: list[str]) -> pa.Table:
-    w = tbl.column("w").to_pylist()
-    da = pc.fill_null(tbl.column("da"), _NONE).to_pylist()
-    dv = pc.fill_null(tbl.column("dv"), _NONE).to_pylist()
-    nxt = np.asarray(next_firing(da, dv, w, _key_starts(tbl, keys).tolist()), dtype=np.int64)
+def _scan(tbl: pa.Table, keys: list[str], fewer: list[int]) -> pa.Table:
+    """Next firing windows, one column for each number of attempts ``fewer`` than the deadlines allow."""
+    w = tbl.column("w").to_numpy()
+    da, dv = (pc.fill_null(tbl.column(c), _NONE).to_numpy() for c in ("da", "dv"))
+    windows, starts = w.tolist(), _key_starts(tbl, keys).tolist()
     out = tbl.select([*keys, "w"])
-    return out.append_column("next_fire", pa.array(nxt, type=pa.int64(), mask=nxt == _NONE))
+    for i, less in enumerate(fewer):
+        a, v = (np.where(d == _NONE, _NONE, np.maximum(w, d - less)).tolist() for d in (da, dv))
+        nxt = np.asarray(next_firing(a, v, windows, starts), dtype=np.int64)
+        out = out.append_column(f"next_fire_{i}", pa.array(nxt, type=pa.int64(), mask=nxt == _NONE))
+    return out
 
 
-def _scan_partitions(keys: list[str]):
+def _scan_partitions(keys: list[str], fewer: list[int]):
     """``mapInArrow`` function: rows arrive sorted by (key, w), in Arrow batches.
 
     A key's rows can straddle two batches, so the rows of the last key of a
@@ -137,9 +143,9 @@ def _scan_partitions(keys: list[str]):
             last = int(np.flatnonzero(_key_starts(tbl, keys))[-1])
             done, carry = tbl.slice(0, last), tbl.slice(last)
             if done.num_rows:
-                yield from _scan(done, keys).to_batches()
+                yield from _scan(done, keys, fewer).to_batches()
         if carry is not None and carry.num_rows:
-            yield from _scan(carry, keys).to_batches()
+            yield from _scan(carry, keys, fewer).to_batches()
     return run
 
 
@@ -149,9 +155,11 @@ def replay_outcomes(records: DataFrame, window_seconds=DEFAULT_WINDOW_SECONDS,
 
     ``window_seconds`` and ``max_attempts`` are numbers or column names (for
     sweeps, where ``scenario`` names the columns that tell runs apart and are
-    added to the grouping key). Input rows need ``side``, ``processed``, the
-    key and ``arrival_ts`` or a precomputed window number ``w``; they may be
-    cohorts of interchangeable records with a weight ``n``. Added columns: ``w`` (arrival window),
+    added to the grouping key). With a list of numbers as ``max_attempts``,
+    every record comes once per limit, given in the column ``max_attempts``.
+    Input rows need ``side``, ``processed``, the key and ``arrival_ts`` or a
+    precomputed window number ``w``; they may be cohorts of interchangeable
+    records with a weight ``n``. Added columns: ``w`` (arrival window),
     ``deadline`` (last live window), ``outcome`` (``matched`` / ``expired``),
     ``outcome_w`` (match or expiry window), ``attempts`` (attempts made) and
     ``final_processed`` (prior plus made).
@@ -159,7 +167,10 @@ def replay_outcomes(records: DataFrame, window_seconds=DEFAULT_WINDOW_SECONDS,
     scenario = list(scenario or [])
     gk = scenario + K
     length = _as_col(window_seconds)
-    limit = _as_col(max_attempts)
+    limits = max_attempts if isinstance(max_attempts, list) else None
+    highest = max(limits) if limits else max_attempts
+    fewer = [highest - a for a in limits] if limits else [0]
+    limit = _as_col(highest)
     r = records if "w" in records.columns else records.withColumn("w", window_index(F.col("arrival_ts"), length))
     r = (r
          .withColumn("deadline", last_window(F.col("w"), F.col("processed"), limit)))
@@ -168,12 +179,22 @@ def replay_outcomes(records: DataFrame, window_seconds=DEFAULT_WINDOW_SECONDS,
         F.max(F.when(F.col("side") == S.AFFECTED, F.col("deadline"))).alias("da"),
         F.max(F.when(F.col("side") == S.VOLUNTEER, F.col("deadline"))).alias("dv"))
     out_schema = T.StructType([summary.schema[c] for c in gk] + [
-        T.StructField("w", T.LongType()), T.StructField("next_fire", T.LongType())])
+        T.StructField("w", T.LongType()), *[T.StructField(f"next_fire_{i}", T.LongType()) for i in range(len(fewer))]])
     ship_to_workers(records.sparkSession)
     firing = (summary.repartition(*gk).sortWithinPartitions(*gk, "w")
-              .mapInArrow(_scan_partitions(gk), out_schema))
-
-    joined = r.join(firing, [*gk, "w"], "left")
+              .mapInArrow(_scan_partitions(gk, fewer), out_schema))
+
+    # Spark takes the firing windows to be as small as the compressed files they come from, and would
+    # collect them all in the driver for a broadcast; they grow with the records.
+    joined = r.join(firing.hint("merge"), [*gk, "w"], "left")
+    if limits:
+        runs = F.array(*[F.struct(F.lit(a).cast("bigint").alias("max_attempts"), F.lit(less).cast("bigint").alias("_fewer"),
+                                  F.col(f"next_fire_{i}").alias("next_fire"))
+                         for i, (a, less) in enumerate(zip(limits, fewer))])
+        joined = (joined.select(*r.columns, F.inline(runs))
+                  .withColumn("deadline", F.greatest("w", F.col("deadline") - F.col("_fewer"))).drop("_fewer"))
+    else:
+        joined = joined.withColumnRenamed("next_fire_0", "next_fire")
     matched = F.col("next_fire").isNotNull() & (F.col("next_fire") <= F.col("deadline"))
     outcome_w = F.when(matched, F.col("next_fire")).otherwise(F.col("deadline"))
     return (joined
@@ -231,15 +252,17 @@ def _weighted(cond: Column, weight: Column) -> Column:
 def side_totals(outcomes: DataFrame, group: list[str]) -> DataFrame:
     """Per group: pairs and matched / expired records per side, without materialising pairs.
 
-    One aggregate per (group, key, outcome window) gives each side's matched
-    and expired counts there; the pairs of a firing window are the product of
-    its two matched counts, so a second, small aggregate finishes the job.
+    One aggregate per (group, key, firing window) gives each side's matched
+    counts there; the pairs of a firing window are the product of its two
+    matched counts, so a second, small aggregate finishes the job. Expired
+    records form no pairs and are counted per group in the same aggregate.
     The outcomes are read once. Rows may be weighted cohorts (column ``n``).
     """
     weight = F.col("n") if "n" in outcomes.columns else F.lit(1)
     matched = F.col("outcome") == "matched"
     is_a, is_v = F.col("side") == S.AFFECTED, F.col("side") == S.VOLUNTEER
-    per_window = outcomes.groupBy(*dict.fromkeys([*group, *K, "outcome_w"])).agg(
+    firing = [F.when(matched, F.col(c)).alias(f"_{c}") for c in (*K, "outcome_w") if c not in group]
+    per_window = outcomes.groupBy(*group, *firing).agg(
         _weighted(matched & is_a, weight).alias("am"), _weighted(matched & is_v, weight).alias("vm"),
         _weighted(~matched & is_a, weight).alias("ae"), _weighted(~matched & is_v, weight).alias("ve"))
     return per_window.groupBy(*group).agg(

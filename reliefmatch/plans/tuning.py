@@ -22,11 +22,9 @@ WINDOW_LENGTHS = [30, 60, 120, 300]
 
 
 def attempt_limit_sweep(spark: SparkSession, base_dir: str, limits: list[int] = ATTEMPT_LIMITS) -> DataFrame:
-    """Replay under each attempt limit in one job: cohorts are replicated per limit, records are not."""
+    """Replay under each attempt limit in one job; what is shuffled for the replay does not grow with the limits."""
     c = materialize(retry.cohorts(records(spark, base_dir, FATE), window_index(F.col("arrival_ts"))))
-    c = c.withColumn("max_attempts", F.explode(F.array(*[F.lit(a).cast("bigint") for a in limits])))
-    o = retry.replay_outcomes(c, max_attempts="max_attempts", scenario=["max_attempts"])
-    return retry.side_totals(o, ["max_attempts"])
+    return retry.side_totals(retry.replay_outcomes(c, max_attempts=limits), ["max_attempts"])
 
 
 def window_length_sweep(spark: SparkSession, base_dir: str, lengths: list[int] = WINDOW_LENGTHS) -> DataFrame:

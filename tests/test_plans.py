@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from reliefmatch import schemas as S
 from reliefmatch.plans import feeds, matching, serving, tuning
 
 from conftest import data_dir
@@ -29,6 +32,17 @@ def test_replay_pairs_by_equi_join(spark):
     assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan or "ShuffledHashJoin" in plan
 
 
+@pytest.mark.parametrize("query", [tuning.attempt_limit_sweep, matching.match_rate_by_key], ids=lambda f: f.__name__)
+def test_firing_windows_stay_out_of_the_driver(spark, scratch, query):
+    """They grow with the records, however small the compressed files look that they come from."""
+    payload = b'{"city": "albal", "necessity": "palas", "disponibility": "morning"}'
+    for side in S.SIDES:
+        rows = [(i, dt.datetime(2026, 10, 28, 0, i), bytearray(payload)) for i in range(3)]
+        spark.createDataFrame(rows, S.FEED).write.parquet(f"{scratch}/{side}_feed.parquet")
+    plan = _plan(query(spark, scratch))
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     alerts = _plan(serving.geolocated_alerts(spark, data_dir("sf0.001")))
     assert "isnotnull(affected_latitude" in alerts.lower()

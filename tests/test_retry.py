@@ -100,6 +100,17 @@ def test_agrees_with_window_model(spark, events, limit):
     assert got_pairs == sorted((a, v) for _, a, v in pairs)
 
 
+def test_several_limits_at_once(spark):
+    """Each record comes once per limit, with the fate that a replay under that limit alone gives it."""
+    arrivals = [("A1", 0, 0), ("A2", 1, 6), ("V1", 3, 0), ("A3", 5, 2), ("V2", 9, 9), ("A4", 9, 0), ("V3", 15, 1), ("A5", 30, 0)]
+    df = _records(spark, arrivals)
+    fate = ("msg_id", "w", "deadline", "outcome", "outcome_w", "attempts", "final_processed")
+    limits = [7, 1, 12, 4]
+    together = retry.replay_outcomes(df, max_attempts=limits).select("max_attempts", *fate).collect()
+    alone = [(a, *r) for a in limits for r in retry.replay_outcomes(df, max_attempts=a).select(*fate).collect()]
+    assert sorted(map(tuple, together)) == sorted(alone)
+
+
 def test_stored_feeds_match_model(spark):
     recs = feeds.records(spark, data_dir("sf0.001"))
     o = retry.replay_outcomes(recs).select("side", "msg_id", "arrival_ts", "w", "outcome", "outcome_w",
